@@ -203,99 +203,37 @@ def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, ti
         else:
             tilde = dm.select(*keep_cols, *zc, *[F.col(f"d{j}").alias(f"x{j}") for j in range(nz)])
 
-        pairs = _pair_names(nz)
-        gram_rows = (tilde.groupBy("_m")
-                     .agg(F.count(F.lit(1)).alias("n"),
-                          *[F.sum(F.col(f"x{a}") * F.col(f"x{b}")).alias(f"g{a}_{b}") for a, b in pairs],
-                          *[F.sum(z).alias(f"s{j}") for j, z in enumerate(zc)],
-                          *[F.sum(F.col(z) * F.col(z)).alias(f"q{j}") for j, z in enumerate(zc)])
-                     .collect())
-
-        fits: dict[int, ModelFit] = {}
-        beta_rows = []
-        grams: dict[int, np.ndarray] = {}
-        kept_by: dict[int, list[int]] = {}
-        for r in gram_rows:
-            m = int(r["_m"])
-            n = int(r["n"])
-            g = np.zeros((nz, nz))
-            for a, b in pairs:
-                g[a, b] = g[b, a] = r[f"g{a}_{b}"]
-            raw_var = np.array([r[f"q{j}"] - r[f"s{j}"] ** 2 / n for j in range(nz)])
-            allowed = model_terms.get(m, xs) if model_terms else xs
-            cand = [i for i, x in enumerate(xs) if x in allowed]
-            sub = _select_terms(g[1:, 1:][np.ix_(cand, cand)], raw_var[1:][cand], tuple(xs[i] for i in cand))
-            kept_idx = [cand[i] for i in sub]
-            fit = ModelFit(model=m, terms=tuple(xs[i] for i in cand), n_obs=n,
-                           n_periods=len(periods.get(m, [])), tss=float(g[0, 0]),
-                           periods=tuple(int(t) for t in periods.get(m, [])))
-            fit.kept = tuple(xs[i] for i in kept_idx)
-            fit.omitted = tuple(x for x in fit.terms if x not in fit.kept)
-            beta = np.zeros(k)
-            if kept_idx:
-                gk = g[1:, 1:][np.ix_(kept_idx, kept_idx)]
-                beta[kept_idx] = np.linalg.solve(gk, g[1:, 0][kept_idx])
-            fit.beta = {xs[i]: float(beta[i]) for i in kept_idx}
-            grams[m], kept_by[m] = g, kept_idx
-            fits[m] = fit
-            beta_rows.append((m, *[float(v) for v in beta]))
-
-        # Residuals, cluster scores and the meat of the sandwich.
-        beta_schema = T.StructType([T.StructField("_m", T.LongType())]
-                                   + [T.StructField(f"c{j + 1}", T.DoubleType()) for j in range(k)])
-        betas = F.broadcast(small_table(spark, beta_rows, beta_schema))
-        resid = F.col("x0")
-        for j in range(1, nz):
-            resid = resid - F.col(f"c{j}") * F.col(f"x{j}")
-        scored = tilde.join(betas, "_m").withColumn("e", resid)
-        per_cluster = scored.groupBy(*cluster_cols).agg(
-            *[F.sum(F.col(f"x{j}") * F.col("e")).alias(f"s{j}") for j in range(1, nz)],
-            F.sum(F.col("e") * F.col("e")).alias("ee"))
-        spairs = _pair_names(k)
-        meat_rows = (per_cluster.groupBy("_m")
-                     .agg(F.count(F.lit(1)).alias("G"), F.sum("ee").alias("ssr"),
-                          *[F.sum(F.col(f"s{a + 1}") * F.col(f"s{b + 1}")).alias(f"m{a}_{b}") for a, b in spairs])
-                     .collect())
-        for r in meat_rows:
-            m = int(r["_m"])
-            fit = fits[m]
-            G = int(r["G"])
-            fit.n_clusters = G
-            fit.ssr = float(r["ssr"])
-            kept_idx = kept_by[m]
-            fit.n_params = len(kept_idx) + (fit.n_periods if time else 1)
-            if G < 2:
-                fit.error = f"model {m}: clustered errors need at least two clusters, the sample has {G}"
-                continue
-            if fit.n_obs <= fit.n_params:
-                fit.error = f"model {m}: {fit.n_obs} rows cannot identify {fit.n_params} parameters"
-                continue
-            if not kept_idx:
-                fit.vcov = np.zeros((0, 0))
-                continue
-            meat = np.zeros((k, k))
-            for a, b in spairs:
-                meat[a, b] = meat[b, a] = r[f"m{a}_{b}"]
-            g = grams[m][1:, 1:]
-            ginv = np.linalg.inv(g[np.ix_(kept_idx, kept_idx)])
-            q = G / (G - 1) * (fit.n_obs - 1) / (fit.n_obs - fit.n_params)
-            fit.vcov = q * ginv @ meat[np.ix_(kept_idx, kept_idx)] @ ginv
-        for fit in fits.values():
-            if fit.vcov is None and fit.error is None:
-                fit.error = f"model {fit.model}: no clusters in the sample"
-        return PanelFit(terms=xs, two_way=bool(time), models=fits)
+        return estimate(tilde, y_terms=xs, periods=periods, two_way=bool(time), model_terms=model_terms,
+                        cluster_cols=cluster_cols)
     finally:
         for d in to_release:
             d.unpersist()
 
 
 def _period_effects(dm: DataFrame, nz: int) -> tuple[dict[int, np.ndarray], DataFrame]:
-    """Solve for the period effects of the unit-demeaned columns; one Spark job.
+    """Solve for the period effects of the unit-demeaned columns; one Spark job."""
+    spark = dm.sparkSession
+    periods, nvec, bmat, smat = period_system(dm, nz)
+    lam_rows = []
+    for m, per in periods.items():
+        lam = _solve_period_effects(nvec[m], smat[m], bmat[m])
+        for i, t in enumerate(per):
+            lam_rows.append((m, int(t), *[float(v) for v in lam[i]]))
+    lam_schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("_t", T.LongType())]
+                              + [T.StructField(f"l{j}", T.DoubleType()) for j in range(nz)])
+    lam_df = small_table(spark, lam_rows, lam_schema)
+    if len(lam_rows) <= MAX_BROADCAST_PERIOD_ROWS:
+        lam_df = F.broadcast(lam_df)
+    return periods, lam_df
+
 
-    The job returns, in one union, the per-period sums ``B`` with period counts and
-    the summed pattern matrices ``sum_i w_i w_i' / n_i`` (upper triangle).
+def period_system(dm: DataFrame, nz: int):
+    """Per model: periods, period counts ``n_t``, sums ``B`` of the unit-demeaned
+    columns ``d0..`` per period, and ``S = sum_i w_i w_i' / n_i``; one Spark job.
+
+    The job returns, in one union, the per-period sums with counts and the summed
+    pattern matrices (upper triangle).
     """
-    spark = dm.sparkSession
     b_side = (dm.groupBy("_m", "_t")
               .agg(F.count(F.lit(1)).cast("double").alias("n"), *[F.sum(f"d{j}").alias(f"b{j}") for j in range(nz)]))
     pats = (dm.groupBy("_m", "_u").agg(F.sort_array(F.collect_list("_t")).alias("pat"))
@@ -327,14 +265,104 @@ def _period_effects(dm: DataFrame, nz: int) -> tuple[dict[int, np.ndarray], Data
         else:
             j = int(np.searchsorted(per, r["tj"]))
             smat[m][i, j] = smat[m][j, i] = r["n"]
-    lam_rows = []
-    for m, per in periods.items():
-        lam = _solve_period_effects(nvec[m], smat[m], bmat[m])
-        for i, t in enumerate(per):
-            lam_rows.append((m, int(t), *[float(v) for v in lam[i]]))
-    lam_schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("_t", T.LongType())]
-                              + [T.StructField(f"l{j}", T.DoubleType()) for j in range(nz)])
-    lam_df = small_table(spark, lam_rows, lam_schema)
-    if len(lam_rows) <= MAX_BROADCAST_PERIOD_ROWS:
-        lam_df = F.broadcast(lam_df)
-    return periods, lam_df
+    return periods, nvec, bmat, smat
+
+
+def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.ndarray], two_way: bool,
+             model_terms: dict[int, tuple[str, ...]] | None = None,
+             cluster_cols: list[str] | None = None) -> PanelFit:
+    """Coefficients and clustered covariance from rows whose effects are already removed.
+
+    ``tilde`` has ``_m``, the cluster columns, raw columns ``z0..zk`` (outcome
+    first) and effect-free columns ``x0..xk``; ``periods`` lists each model's
+    periods (empty for one-way fits).  Two Spark jobs: the Gram matrices, then
+    the cluster scores and their outer products.
+    """
+    xs = tuple(y_terms)
+    k = len(xs)
+    nz = k + 1
+    zc = [f"z{j}" for j in range(nz)]
+    cluster_cols = cluster_cols or ["_m", "_u"]
+    spark = tilde.sparkSession
+    time = two_way
+    pairs = _pair_names(nz)
+    gram_rows = (tilde.groupBy("_m")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      *[F.sum(F.col(f"x{a}") * F.col(f"x{b}")).alias(f"g{a}_{b}") for a, b in pairs],
+                      *[F.sum(z).alias(f"s{j}") for j, z in enumerate(zc)],
+                      *[F.sum(F.col(z) * F.col(z)).alias(f"q{j}") for j, z in enumerate(zc)])
+                 .collect())
+
+    fits: dict[int, ModelFit] = {}
+    beta_rows = []
+    grams: dict[int, np.ndarray] = {}
+    kept_by: dict[int, list[int]] = {}
+    for r in gram_rows:
+        m = int(r["_m"])
+        n = int(r["n"])
+        g = np.zeros((nz, nz))
+        for a, b in pairs:
+            g[a, b] = g[b, a] = r[f"g{a}_{b}"]
+        raw_var = np.array([r[f"q{j}"] - r[f"s{j}"] ** 2 / n for j in range(nz)])
+        allowed = model_terms.get(m, xs) if model_terms else xs
+        cand = [i for i, x in enumerate(xs) if x in allowed]
+        sub = _select_terms(g[1:, 1:][np.ix_(cand, cand)], raw_var[1:][cand], tuple(xs[i] for i in cand))
+        kept_idx = [cand[i] for i in sub]
+        fit = ModelFit(model=m, terms=tuple(xs[i] for i in cand), n_obs=n,
+                       n_periods=len(periods.get(m, [])), tss=float(g[0, 0]),
+                       periods=tuple(int(t) for t in periods.get(m, [])))
+        fit.kept = tuple(xs[i] for i in kept_idx)
+        fit.omitted = tuple(x for x in fit.terms if x not in fit.kept)
+        beta = np.zeros(k)
+        if kept_idx:
+            gk = g[1:, 1:][np.ix_(kept_idx, kept_idx)]
+            beta[kept_idx] = np.linalg.solve(gk, g[1:, 0][kept_idx])
+        fit.beta = {xs[i]: float(beta[i]) for i in kept_idx}
+        grams[m], kept_by[m] = g, kept_idx
+        fits[m] = fit
+        beta_rows.append((m, *[float(v) for v in beta]))
+
+    # Residuals, cluster scores and the meat of the sandwich.
+    beta_schema = T.StructType([T.StructField("_m", T.LongType())]
+                               + [T.StructField(f"c{j + 1}", T.DoubleType()) for j in range(k)])
+    betas = F.broadcast(small_table(spark, beta_rows, beta_schema))
+    resid = F.col("x0")
+    for j in range(1, nz):
+        resid = resid - F.col(f"c{j}") * F.col(f"x{j}")
+    scored = tilde.join(betas, "_m").withColumn("e", resid)
+    per_cluster = scored.groupBy(*cluster_cols).agg(
+        *[F.sum(F.col(f"x{j}") * F.col("e")).alias(f"s{j}") for j in range(1, nz)],
+        F.sum(F.col("e") * F.col("e")).alias("ee"))
+    spairs = _pair_names(k)
+    meat_rows = (per_cluster.groupBy("_m")
+                 .agg(F.count(F.lit(1)).alias("G"), F.sum("ee").alias("ssr"),
+                      *[F.sum(F.col(f"s{a + 1}") * F.col(f"s{b + 1}")).alias(f"m{a}_{b}") for a, b in spairs])
+                 .collect())
+    for r in meat_rows:
+        m = int(r["_m"])
+        fit = fits[m]
+        G = int(r["G"])
+        fit.n_clusters = G
+        fit.ssr = float(r["ssr"])
+        kept_idx = kept_by[m]
+        fit.n_params = len(kept_idx) + (fit.n_periods if time else 1)
+        if G < 2:
+            fit.error = f"model {m}: clustered errors need at least two clusters, the sample has {G}"
+            continue
+        if fit.n_obs <= fit.n_params:
+            fit.error = f"model {m}: {fit.n_obs} rows cannot identify {fit.n_params} parameters"
+            continue
+        if not kept_idx:
+            fit.vcov = np.zeros((0, 0))
+            continue
+        meat = np.zeros((k, k))
+        for a, b in spairs:
+            meat[a, b] = meat[b, a] = r[f"m{a}_{b}"]
+        g = grams[m][1:, 1:]
+        ginv = np.linalg.inv(g[np.ix_(kept_idx, kept_idx)])
+        q = G / (G - 1) * (fit.n_obs - 1) / (fit.n_obs - fit.n_params)
+        fit.vcov = q * ginv @ meat[np.ix_(kept_idx, kept_idx)] @ ginv
+    for fit in fits.values():
+        if fit.vcov is None and fit.error is None:
+            fit.error = f"model {fit.model}: no clusters in the sample"
+    return PanelFit(terms=xs, two_way=bool(time), models=fits)

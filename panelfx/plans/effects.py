@@ -14,7 +14,7 @@ from panelfx.functions.distributions import t_quantile
 from panelfx.operators.fixed_effects import ModelFit
 from panelfx.operators.inference import coefficient_records, wald_test
 from panelfx.plans import models as M
-from panelfx.plans.analyses import PLACEBO_DDL, placebo_records
+from panelfx.plans.analyses import placebo_records
 from panelfx.plans.results import records_frame
 from panelfx.plans.study import DEFAULT_STUDY, TREATED_GROUPS, Study, build_study_panel
 
@@ -152,5 +152,23 @@ def break_date_scan(spark: SparkSession, data_dir: str, study: str = DEFAULT_STU
     return records_frame(spark, recs, "reversal_month date, ssr double, rev_g1 double, rev_g2 double, rev_g3 double")
 
 
-__all__ = ["event_study", "pretrend_test", "event_study_chart_data", "validity_verdict", "placebo_grid",
-           "break_date_scan", "PLACEBO_DDL"]
+def cluster_jackknife(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
+    """Leave-one-zone-out refits of the main model: estimate without each zone and its shift."""
+    from panelfx.operators.jackknife import leave_one_out
+    from panelfx.session import workspace
+
+    sp = build_study_panel(spark, data_dir, study)
+    full = M.fit_trend_break(sp.panel)
+    return leave_one_out(M.trend_break_design(sp.panel), "ln_value", M.trend_break_terms(), "zone_id", "t",
+                         full.beta, f"{workspace(spark, 'jackknife')}/refits")
+
+
+def alternating_fe_fit(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY, tol: float = 1e-10) -> DataFrame:
+    """Main model on all zones of the study's state, fitted by alternating zone and month demeaning."""
+    from panelfx.operators.alternating import fit_fe_alternating
+
+    sp = build_study_panel(spark, data_dir, study, county_filter=False)
+    fit, sweeps = fit_fe_alternating(M.trend_break_design(sp.panel), "ln_value", M.trend_break_terms(), "zone_id", "t", tol)
+    recs = [dict(term=c["term"], estimate=c["estimate"], std_err=c["std_err"], iters=sweeps)
+            for c in coefficient_records(fit.one())]
+    return records_frame(spark, recs, "term string, estimate double, std_err double, iters int")

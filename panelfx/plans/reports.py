@@ -162,3 +162,10 @@ def approx_distinct_zones_by_vintage(spark: SparkSession, data_dir: str, rsd: fl
     feed = read_table(spark, data_dir, "value_feed")
     return feed.groupBy("vintage").agg(F.approx_count_distinct("zone_id", rsd).cast("long").alias("approx_zones"),
                                        F.count(F.lit(1)).alias("n_rows"))
+
+
+def study_panel_build(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
+    """The validated, stored zone-by-month study panel with groups, logs and design columns."""
+    from panelfx.plans.study import PANEL_COLUMNS
+
+    return build_study_panel(spark, data_dir, study).panel.select(*PANEL_COLUMNS)

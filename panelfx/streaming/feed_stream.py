@@ -200,3 +200,8 @@ def stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corrido
     latest_values_stream(spark, data_dir, job, zones=sp.panel.select("zone_id"), file_glob=FEED_FILE)
     return panel_with_feed(sp.panel, current_latest_values(spark, job))
 
+
+
+def feed_stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corridor") -> DataFrame:
+    """Streaming job keeping the study panel's values current from arriving releases."""
+    return stream_panel(spark, data_dir, study)
