@@ -1,0 +1,77 @@
+"""Column preparation: rename, convert, filter, select, derive, conditional
+replace, defaults for missing values and value labels.
+
+Thin, declarative helpers over the DataFrame API: each returns a new lazy
+DataFrame, so Catalyst prunes, pushes down and fuses them with the scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def to_numeric(df: DataFrame, col: str, to: str = "bigint", trim: bool = True) -> DataFrame:
+    """Convert a text column to numbers; fail, with the count of bad values, if any does not parse.
+
+    Nulls stay null.  The check is one aggregation (a Spark job).
+    """
+    src = F.trim(F.col(col)) if trim else F.col(col)
+    parsed = src.try_cast(to)
+    bad = df.select(F.count_if(F.col(col).isNotNull() & parsed.isNull()).alias("bad")).first()["bad"]
+    if bad:
+        raise ValueError(f"{bad} values of {col!r} are not {to} numbers")
+    return df.withColumn(col, parsed)
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    return df.where(predicate)
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] | None = None,
+                   keep_range: tuple[str, str] | None = None) -> DataFrame:
+    """Keep listed columns, or a positional range ``(first, last)`` of the current order, then drop."""
+    cols = list(df.columns)
+    chosen = list(keep) if keep is not None else cols
+    if keep_range is not None:
+        a, b = cols.index(keep_range[0]), cols.index(keep_range[1])
+        chosen = [c for c in chosen if c not in cols[a:b + 1]] + cols[a:b + 1] if keep is not None else cols[a:b + 1]
+    out = df.select(*[F.col(f"`{c}`") for c in chosen])
+    return out.drop(*drop) if drop else out
+
+
+def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add columns; a boolean expression becomes a 0/1 integer."""
+    out = {}
+    for name, e in exprs.items():
+        out[name] = e
+    typed = df.withColumns(out)
+    for name in exprs:
+        if dict(typed.dtypes)[name] == "boolean":
+            typed = typed.withColumn(name, F.col(name).cast("int"))
+    return typed
+
+
+def replace_where(df: DataFrame, col: str, expr: Column, cond: Column | None = None) -> DataFrame:
+    """Set ``col`` to ``expr`` where ``cond`` holds (everywhere without ``cond``); successive calls accumulate."""
+    return df.withColumn(col, expr if cond is None else F.when(cond, expr).otherwise(F.col(col)))
+
+
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def label_values(df: DataFrame, col: str, labels: Mapping[int, str], out: str | None = None,
+                 description: str | None = None) -> DataFrame:
+    """Add a label column for coded values (unknown codes get null) and describe ``col`` in its metadata."""
+    m = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
+    res = df.withColumn(out or f"{col}_label", F.try_element_at(m, F.col(col)))
+    if description:
+        res = res.withMetadata(col, {"comment": description})
+    return res
