@@ -76,13 +76,18 @@ def _signed_label(v: float) -> str:
     return f"{r:+.3f}"
 
 
-def event_study_chart_data(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
-    """Event-year effects with the baseline row, Student-t bounds and signed labels, ready to plot."""
+def event_study_chart_data(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY,
+                           critical: float | None = None) -> DataFrame:
+    """Event-year effects with the baseline row, bounds and signed labels, ready to plot.
+
+    Bounds use the Student t quantile with each arm's clusters minus one degrees of
+    freedom, or a fixed ``critical`` value (for example 1.96) when given.
+    """
     sp, fits = _event_fits(spark, data_dir, study)
     recs = []
     for g in TREATED_GROUPS:
         fit = fits[g]
-        crit = t_quantile(0.975, fit.n_clusters - 1) if fit.n_clusters > 1 else None
+        crit = critical if critical is not None else (t_quantile(0.975, fit.n_clusters - 1) if fit.n_clusters > 1 else None)
         rows = event_study_records(fit, sp.study, g) + [dict(grp=g, event_year=-1, estimate=0.0, std_err=0.0)]
         for r in rows:
             est, se = r["estimate"], r["std_err"]

@@ -169,5 +169,6 @@ def feed_merge_values(spark: SparkSession, data_dir: str, table_path: str | None
     """Batch upsert of the feed's newest values into the stored zone-month table."""
     table_path = table_path or f"{workspace(spark, 'zone-month-values')}/table"
     feed = read_table(spark, data_dir, "value_feed")
+    quarantine_rows(feed, zone_states(spark, data_dir)).write.mode("overwrite").parquet(f"{table_path}_quarantine")
     merged, _ = merge_into_table(spark, table_path, latest_values(feed), initial=wide_target(spark, data_dir))
     return merged

@@ -92,7 +92,7 @@ def load_study(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -
 
 def parse_zone_key(key) -> "F.Column":
     """Zone key text -> BIGINT: blanks trimmed, only ASCII digits accepted, else NULL."""
-    k = F.trim(F.col(key) if isinstance(key, str) else key)
+    k = F.regexp_replace(F.col(key) if isinstance(key, str) else key, r"^\s+|\s+$", "")
     return F.when(k.rlike("^[0-9]+$"), k.try_cast("bigint"))
 
 
@@ -100,7 +100,7 @@ def parse_zone_key(key) -> "F.Column":
 class CrosswalkBuild:
     table: DataFrame          # one row per zone: zone_id, grp, ambiguous, n_groups, n_rows
     quarantine: DataFrame     # raw rows whose key is not a zone number
-    conflicts: DataFrame      # (zone_id, grp, n_rows) of zones naming several groups
+    conflicts: DataFrame      # stored (zone_id, grp, n_rows) of zones naming several groups
     path: str
 
 
@@ -111,17 +111,18 @@ def valid_hits(hits: DataFrame) -> DataFrame:
 
 
 def build_crosswalk(spark: SparkSession, hits: DataFrame, out_dir: str | None = None) -> CrosswalkBuild:
-    """Resolve the raw crosswalk to one group per zone; store it and its quarantine.
+    """Resolve the raw crosswalk to one group per zone; store it, its quarantine and its conflicts.
 
     The quarantine holds rows whose key is blank, not all digits or too long for a
-    BIGINT.  The conflict listing is a lazy frame for review.
+    BIGINT; the conflict listing holds the rows of zones naming several groups.
     """
     out_dir = out_dir or workspace(spark, "crosswalk")
     parsed = hits.select("*", parse_zone_key("zone_key").alias("zone_id"))
     quarantine = save_table(parsed.where(F.col("zone_id").isNull()).drop("zone_id"), f"{out_dir}/quarantine")
     valid = parsed.where(F.col("zone_id").isNotNull()).select("zone_id", F.col("grp").cast("int").alias("grp"))
     table = save_table(resolve_crosswalk(valid, "zone_id", "grp"), f"{out_dir}/crosswalk")
-    return CrosswalkBuild(table=table, quarantine=quarantine, conflicts=conflicting_rows(valid), path=f"{out_dir}/crosswalk")
+    conflicts = save_table(conflicting_rows(valid), f"{out_dir}/conflicts")
+    return CrosswalkBuild(table=table, quarantine=quarantine, conflicts=conflicts, path=f"{out_dir}/crosswalk")
 
 
 def conflicting_rows(valid: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from panelfx.functions.dates import month_index
 from panelfx.functions.design import log_outcome
 from panelfx.plans.feed import is_valid
 from panelfx.session import workspace
+from panelfx.sources.sinks import append_version, read_latest_version
 
 FEED_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
@@ -198,7 +199,19 @@ def stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corrido
     sp = build_study_panel(spark, data_dir, study)
     job = StreamJob(job_dir or workspace(spark, f"panel-stream-{sp.study.study_id}"))
     latest_values_stream(spark, data_dir, job, zones=sp.panel.select("zone_id"), file_glob=FEED_FILE)
-    return panel_with_feed(sp.panel, current_latest_values(spark, job))
+    return upsert_panel(spark, f"{job.base}/panel", sp.panel, current_latest_values(spark, job))
+
+
+def upsert_panel(spark: SparkSession, path: str, base: DataFrame, latest: DataFrame) -> DataFrame:
+    """Commit the panel with the stream's current values as the next version of the stored panel.
+
+    Versions are copy-on-write (see ``panelfx.sources.sinks``): a rerun after a stop
+    commits the same rows again, and readers always see a complete version.
+    """
+    _, version = read_latest_version(spark, path)
+    append_version(panel_with_feed(base, latest), path, version + 1)
+    current, _ = read_latest_version(spark, path)
+    return current
 
 
 
