@@ -246,25 +246,22 @@ def period_system(dm: DataFrame, nz: int):
                           *[f"b{j}" for j in range(nz)])
             .unionByName(a_side.select("_m", "ti", "tj", F.col("v").alias("n"),
                                        *[F.lit(None).cast("double").alias(f"b{j}") for j in range(nz)]))
-            .collect())
-    per_sets: dict[int, list] = {}
-    for r in both:
-        if r["tj"] is None:
-            per_sets.setdefault(int(r["_m"]), []).append(int(r["ti"]))
-    periods = {m: np.array(sorted(v), dtype=np.int64) for m, v in per_sets.items()}
-    nvec = {m: np.zeros(len(p)) for m, p in periods.items()}
-    bmat = {m: np.zeros((len(p), nz)) for m, p in periods.items()}
-    smat = {m: np.zeros((len(p), len(p))) for m, p in periods.items()}
-    for r in both:
-        m = int(r["_m"])
-        per = periods[m]
-        i = int(np.searchsorted(per, r["ti"]))
-        if r["tj"] is None:
-            nvec[m][i] = r["n"]
-            bmat[m][i] = [r[f"b{j}"] for j in range(nz)]
-        else:
-            j = int(np.searchsorted(per, r["tj"]))
-            smat[m][i, j] = smat[m][j, i] = r["n"]
+            .toPandas())
+    periods, nvec, bmat, smat = {}, {}, {}, {}
+    for m, part in both.groupby("_m", sort=False):
+        m = int(m)
+        bp = part[part["tj"].isna()].sort_values("ti")
+        per = bp["ti"].to_numpy(dtype=np.int64)
+        periods[m] = per
+        nvec[m] = bp["n"].to_numpy(dtype=float)
+        bmat[m] = bp[[f"b{j}" for j in range(nz)]].to_numpy(dtype=float)
+        ap = part[part["tj"].notna()]
+        i = np.searchsorted(per, ap["ti"].to_numpy(dtype=np.int64))
+        j = np.searchsorted(per, ap["tj"].to_numpy(dtype=np.int64))
+        mat = np.zeros((len(per), len(per)))
+        mat[i, j] = ap["n"].to_numpy(dtype=float)
+        mat[j, i] = ap["n"].to_numpy(dtype=float)
+        smat[m] = mat
     return periods, nvec, bmat, smat
 
 
@@ -285,25 +282,14 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
     cluster_cols = cluster_cols or ["_m", "_u"]
     spark = tilde.sparkSession
     time = two_way
-    pairs = _pair_names(nz)
-    gram_rows = (tilde.groupBy("_m")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      *[F.sum(F.col(f"x{a}") * F.col(f"x{b}")).alias(f"g{a}_{b}") for a, b in pairs],
-                      *[F.sum(z).alias(f"s{j}") for j, z in enumerate(zc)],
-                      *[F.sum(F.col(z) * F.col(z)).alias(f"q{j}") for j, z in enumerate(zc)])
-                 .collect())
+    moments = _moments(tilde, [f"x{j}" for j in range(nz)], sums=zc, squares=zc)
 
     fits: dict[int, ModelFit] = {}
     beta_rows = []
     grams: dict[int, np.ndarray] = {}
     kept_by: dict[int, list[int]] = {}
-    for r in gram_rows:
-        m = int(r["_m"])
-        n = int(r["n"])
-        g = np.zeros((nz, nz))
-        for a, b in pairs:
-            g[a, b] = g[b, a] = r[f"g{a}_{b}"]
-        raw_var = np.array([r[f"q{j}"] - r[f"s{j}"] ** 2 / n for j in range(nz)])
+    for m, (n, g, sums, squares) in moments.items():
+        raw_var = squares - sums ** 2 / n
         allowed = model_terms.get(m, xs) if model_terms else xs
         cand = [i for i, x in enumerate(xs) if x in allowed]
         sub = _select_terms(g[1:, 1:][np.ix_(cand, cand)], raw_var[1:][cand], tuple(xs[i] for i in cand))
@@ -333,17 +319,11 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
     per_cluster = scored.groupBy(*cluster_cols).agg(
         *[F.sum(F.col(f"x{j}") * F.col("e")).alias(f"s{j}") for j in range(1, nz)],
         F.sum(F.col("e") * F.col("e")).alias("ee"))
-    spairs = _pair_names(k)
-    meat_rows = (per_cluster.groupBy("_m")
-                 .agg(F.count(F.lit(1)).alias("G"), F.sum("ee").alias("ssr"),
-                      *[F.sum(F.col(f"s{a + 1}") * F.col(f"s{b + 1}")).alias(f"m{a}_{b}") for a, b in spairs])
-                 .collect())
-    for r in meat_rows:
-        m = int(r["_m"])
+    meats = _moments(per_cluster, [f"s{j}" for j in range(1, nz)], sums=["ee"], squares=[])
+    for m, (G, meat, sums, _) in meats.items():
         fit = fits[m]
-        G = int(r["G"])
         fit.n_clusters = G
-        fit.ssr = float(r["ssr"])
+        fit.ssr = float(sums[0])
         kept_idx = kept_by[m]
         fit.n_params = len(kept_idx) + (fit.n_periods if time else 1)
         if G < 2:
@@ -355,9 +335,6 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
         if not kept_idx:
             fit.vcov = np.zeros((0, 0))
             continue
-        meat = np.zeros((k, k))
-        for a, b in spairs:
-            meat[a, b] = meat[b, a] = r[f"m{a}_{b}"]
         g = grams[m][1:, 1:]
         ginv = np.linalg.inv(g[np.ix_(kept_idx, kept_idx)])
         q = G / (G - 1) * (fit.n_obs - 1) / (fit.n_obs - fit.n_params)
@@ -366,3 +343,76 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
         if fit.vcov is None and fit.error is None:
             fit.error = f"model {fit.model}: no clusters in the sample"
     return PanelFit(terms=xs, two_way=bool(time), models=fits)
+
+
+# Above this many columns, cross products are summed as partial matrices in
+# mapInPandas tasks instead of one SQL aggregate expression per pair.
+WIDE_DESIGN = 12
+
+
+def _moments(df: DataFrame, cross: list[str], sums: list[str], squares: list[str]) -> dict[int, tuple]:
+    """Per model ``_m``: row count, the cross-product matrix of ``cross``, column sums
+    of ``sums`` and sums of squares of ``squares``; one Spark job, one small result
+    row (or a few hundred entries) per model."""
+    c = len(cross)
+    if c <= WIDE_DESIGN:
+        pairs = _pair_names(c)
+        agg = (df.groupBy("_m")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    *[F.sum(F.col(cross[a]) * F.col(cross[b])).alias(f"g{a}_{b}") for a, b in pairs],
+                    *[F.sum(x).alias(f"s{j}") for j, x in enumerate(sums)],
+                    *[F.sum(F.col(x) * F.col(x)).alias(f"q{j}") for j, x in enumerate(squares)])
+               .toPandas())
+        out = {}
+        for _, r in agg.iterrows():
+            g = np.zeros((c, c))
+            for a, b in pairs:
+                g[a, b] = g[b, a] = r[f"g{a}_{b}"]
+            out[int(r["_m"])] = (int(r["n"]), g, np.array([r[f"s{j}"] for j in range(len(sums))], dtype=float),
+                                 np.array([r[f"q{j}"] for j in range(len(squares))], dtype=float))
+        return out
+    schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("kind", T.IntegerType()),
+                           T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
+                           T.StructField("v", T.DoubleType())])
+
+    def partial(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            for m, part in pdf.groupby("_m", sort=False):
+                x = part[cross].to_numpy(dtype=float)
+                st = acc.setdefault(int(m), [0, np.zeros((c, c)), np.zeros(len(sums)), np.zeros(len(squares))])
+                st[0] += len(part)
+                st[1] += x.T @ x
+                if sums:
+                    st[2] += part[sums].to_numpy(dtype=float).sum(axis=0)
+                if squares:
+                    st[3] += (part[squares].to_numpy(dtype=float) ** 2).sum(axis=0)
+        for m, (n, g, sv, qv) in acc.items():
+            ia, ib = np.triu_indices(c)
+            rows = [pd.DataFrame({"kind": 0, "a": ia, "b": ib, "v": g[ia, ib]}),
+                    pd.DataFrame({"kind": 1, "a": np.arange(len(sums)), "b": 0, "v": sv}),
+                    pd.DataFrame({"kind": 2, "a": np.arange(len(squares)), "b": 0, "v": qv}),
+                    pd.DataFrame({"kind": [3], "a": [0], "b": [0], "v": [float(n)]})]
+            frame = pd.concat(rows, ignore_index=True)
+            frame.insert(0, "_m", m)
+            yield frame.astype({"_m": "int64", "kind": "int32", "a": "int32", "b": "int32", "v": "float64"})
+
+    cols = ["_m", *dict.fromkeys(cross + sums + squares)]
+    ent = (df.select(*cols).mapInPandas(partial, schema)
+           .groupBy("_m", "kind", "a", "b").agg(F.sum("v").alias("v")).toPandas())
+    out = {}
+    for m, part in ent.groupby("_m"):
+        g = np.zeros((c, c))
+        sv, qv = np.zeros(len(sums)), np.zeros(len(squares))
+        n = 0
+        for kind, a, b, v in part[["kind", "a", "b", "v"]].itertuples(index=False):
+            if kind == 0:
+                g[a, b] = g[b, a] = v
+            elif kind == 1:
+                sv[a] = v
+            elif kind == 2:
+                qv[a] = v
+            else:
+                n = int(round(v))
+        out[int(m)] = (n, g, sv, qv)
+    return out

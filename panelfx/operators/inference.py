@@ -87,3 +87,16 @@ def equality_test(fit: ModelFit, a: str, b: str) -> dict:
 def vcov_records(fit: ModelFit) -> list[dict]:
     """Long covariance table over kept terms, both orders of each pair."""
     return [dict(term_a=a, term_b=b, cov=fit.cov(a, b)) for a in fit.kept for b in fit.kept]
+
+
+def stack_estimates(fits: dict[str, ModelFit], pattern: str | None = None, level: float = 0.95) -> list[dict]:
+    """Named fits as one list of ``(model, term, ...)`` records, optionally only terms matching ``pattern``."""
+    import re
+
+    rx = re.compile(pattern) if pattern else None
+    out = []
+    for name, fit in fits.items():
+        for rec in coefficient_records(fit, level):
+            if rx is None or rx.search(rec["term"]):
+                out.append(dict(model=name, **rec))
+    return out

@@ -96,3 +96,16 @@ def test_stacked_models_equal_separate_fits(spark):
     assert math.isclose(fits[0].beta["x"], 3.0, rel_tol=1e-12)
     assert math.isclose(fits[1].beta["x"], alone.beta["x"], rel_tol=1e-12)
     assert math.isclose(fits[1].vcov[0, 0], alone.vcov[0, 0], rel_tol=1e-10)
+
+
+def test_wide_design_path_gives_the_same_fit(spark, monkeypatch):
+    import panelfx.operators.fixed_effects as fe
+
+    df = spark.createDataFrame(_fixture_rows(), "unit long, t int, y double, x double")
+    narrow = fit_fe(df, "y", ["x"], unit="unit", time="t").one()
+    monkeypatch.setattr(fe, "WIDE_DESIGN", 0)
+    wide = fit_fe(df, "y", ["x"], unit="unit", time="t").one()
+    assert math.isclose(wide.beta["x"], narrow.beta["x"], rel_tol=1e-12)
+    assert math.isclose(wide.vcov[0, 0], narrow.vcov[0, 0], rel_tol=1e-10)
+    assert (wide.n_obs, wide.n_clusters, wide.ssr is not None) == (narrow.n_obs, narrow.n_clusters, True)
+    assert math.isclose(wide.ssr, narrow.ssr, rel_tol=1e-10)

@@ -63,3 +63,20 @@ def test_wide_to_long_keeps_null_cells(spark):
     long = wide_to_long(wide, cols, ["id"], j="vnum")
     assert sorted(tuple(r) for r in long.collect()) == sorted([(1, 10, 1.0), (1, 11, None), (2, 10, None), (2, 11, 4.0)],
                                                               key=lambda x: (x[0], x[1]))
+
+
+def test_wide_csv_round_trip(spark, tmp_path):
+    from panelfx.sources.text import csv_scan, wide_csv_scan
+
+    path = str(tmp_path / "wide")
+    # Made-up wide file: an id column and two columns headed by month-end dates.
+    spark.createDataFrame([(1, "x", 1.5, None), (2, "y", None, 4.0)], "Unit long, Name string, a double, b double") \
+        .toDF("Unit", "Name", "1995-01-31", "1995-02-28").coalesce(1).write.option("header", True).csv(path)
+    plain = csv_scan(spark, path)
+    assert plain.columns == ["unit", "name", "1995-01-31", "1995-02-28"]
+    wide = wide_csv_scan(spark, path)
+    assert wide.columns == ["unit", "name", "v3", "v4"]
+    assert wide.schema["v3"].metadata["header"] == "1995-01-31"
+    long = wide_to_long(wide, stub_columns(wide.columns, "v"), ["unit"], j="vnum")
+    assert sorted((r.unit, r.vnum, r.value) for r in long.collect() if r.value is not None) == [(1, 3, 1.5), (2, 4, 4.0)]
+    assert long.count() == 4
