@@ -161,9 +161,12 @@ def _select_terms(g: np.ndarray, raw_var: np.ndarray, terms: tuple[str, ...]) ->
 
 def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, time: str | None = None,
            cluster: str | None = None, model: str | None = None,
-           model_terms: dict[int, tuple[str, ...]] | None = None) -> PanelFit:
+           model_terms: dict[int, tuple[str, ...]] | None = None, same_rows: int | None = None) -> PanelFit:
     """Fit fixed-effects least squares with cluster-robust covariance (see module doc).
 
+    ``same_rows`` names a model whose (unit, period) rows every model shares (as in
+    a scan over break dates); the period pattern matrix is then summed once.
+
     Rows with a null in any model column leave the sample before any mean is taken;
     single-row units stay (they carry no information but count in N).  With
     ``model``, ``model_terms`` may restrict each model to a subset of ``xs`` (the
@@ -194,7 +197,7 @@ def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, ti
     try:
         periods: dict[int, np.ndarray] = {}
         if time:
-            periods, lam_df = _period_effects(dm, nz)
+            periods, lam_df = _period_effects(dm, nz, same_rows)
             tilde = (dm.join(lam_df, ["_m", "_t"])
                      .select(*keep_cols, *zc, *[(F.col(f"d{j}") - F.col(f"l{j}") + F.avg(f"l{j}").over(w_unit)).alias(f"x{j}")
                                                 for j in range(nz)]))
@@ -210,10 +213,10 @@ def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, ti
             d.unpersist()
 
 
-def _period_effects(dm: DataFrame, nz: int) -> tuple[dict[int, np.ndarray], DataFrame]:
+def _period_effects(dm: DataFrame, nz: int, same_rows: int | None = None) -> tuple[dict[int, np.ndarray], DataFrame]:
     """Solve for the period effects of the unit-demeaned columns; one Spark job."""
     spark = dm.sparkSession
-    periods, nvec, bmat, smat = period_system(dm, nz)
+    periods, nvec, bmat, smat = period_system(dm, nz, same_rows)
     lam_rows = []
     for m, per in periods.items():
         lam = _solve_period_effects(nvec[m], smat[m], bmat[m])
@@ -227,7 +230,7 @@ def _period_effects(dm: DataFrame, nz: int) -> tuple[dict[int, np.ndarray], Data
     return periods, lam_df
 
 
-def period_system(dm: DataFrame, nz: int):
+def period_system(dm: DataFrame, nz: int, same_rows: int | None = None):
     """Per model: periods, period counts ``n_t``, sums ``B`` of the unit-demeaned
     columns ``d0..`` per period, and ``S = sum_i w_i w_i' / n_i``; one Spark job.
 
@@ -236,7 +239,8 @@ def period_system(dm: DataFrame, nz: int):
     """
     b_side = (dm.groupBy("_m", "_t")
               .agg(F.count(F.lit(1)).cast("double").alias("n"), *[F.sum(f"d{j}").alias(f"b{j}") for j in range(nz)]))
-    pats = (dm.groupBy("_m", "_u").agg(F.sort_array(F.collect_list("_t")).alias("pat"))
+    pat_rows = dm if same_rows is None else dm.where(F.col("_m") == same_rows)
+    pats = (pat_rows.groupBy("_m", "_u").agg(F.sort_array(F.collect_list("_t")).alias("pat"))
             .groupBy("_m", "pat").agg(F.count(F.lit(1)).alias("cnt")))
     schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("ti", T.LongType()),
                            T.StructField("tj", T.LongType()), T.StructField("v", T.DoubleType())])
@@ -256,6 +260,8 @@ def period_system(dm: DataFrame, nz: int):
         nvec[m] = bp["n"].to_numpy(dtype=float)
         bmat[m] = bp[[f"b{j}" for j in range(nz)]].to_numpy(dtype=float)
         ap = part[part["tj"].notna()]
+        if same_rows is not None:
+            ap = both[(both["_m"] == same_rows) & both["tj"].notna()]
         i = np.searchsorted(per, ap["ti"].to_numpy(dtype=np.int64))
         j = np.searchsorted(per, ap["tj"].to_numpy(dtype=np.int64))
         mat = np.zeros((len(per), len(per)))

@@ -140,7 +140,7 @@ def alt_break_date(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUD
     months = reversal_months or [sp.study.alt_reversal]
     parts = [M.Part(i, M.trend_break_design(sp.panel, reversal=r), "ln_value", M.trend_break_terms())
              for i, r in enumerate(months)]
-    fits = M.fit_parts(parts).models
+    fits = M.fit_parts(parts, same_rows=True).models
     recs = []
     for i, r in enumerate(months):
         for c in coefficient_records(fits[i].require_ok()):
@@ -197,7 +197,7 @@ def planted_effect_check(spark: SparkSession, data_dir: str, study: str = DEFAUL
     base = M.trend_break_design(sp.panel)
     built = M.trend_break_design(M.planted_panel(sp.panel, group, post_slope, rev_slope))
     terms = M.trend_break_terms()
-    fits = M.fit_parts([M.Part(0, base, "ln_value", terms), M.Part(1, built, "ln_value", terms)]).models
+    fits = M.fit_parts([M.Part(0, base, "ln_value", terms), M.Part(1, built, "ln_value", terms)], same_rows=True).models
     f0, f1 = fits[0].require_ok(), fits[1].require_ok()
     c0 = {r["term"]: r for r in coefficient_records(f0)}
     c1 = {r["term"]: r for r in coefficient_records(f1)}

@@ -132,7 +132,7 @@ def placebo_grid(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY)
     for i, f in enumerate(months):
         frame, terms = M.placebo_design(sp.panel, st, f)
         parts.append(M.Part(i, frame, "ln_value", terms))
-    fits = M.fit_parts(parts).models if parts else {}
+    fits = M.fit_parts(parts, same_rows=True).models if parts else {}
     recs = []
     for i, f in enumerate(months):
         for c in coefficient_records(fits[i].require_ok()):
@@ -148,7 +148,7 @@ def break_date_scan(spark: SparkSession, data_dir: str, study: str = DEFAULT_STU
     months = list(range(st.shock + 6, st.window_end - 6 + 1))
     parts = [M.Part(i, M.trend_break_design(sp.panel, reversal=r), "ln_value", M.trend_break_terms())
              for i, r in enumerate(months)]
-    fits = M.fit_parts(parts).models if parts else {}
+    fits = M.fit_parts(parts, same_rows=True).models if parts else {}
     recs = []
     for i, r in enumerate(months):
         fit = fits[i].require_ok()

@@ -125,11 +125,15 @@ def stack(parts: list[Part]) -> tuple[DataFrame, list[str], dict[int, tuple[str,
     return out, all_terms, {p.model: tuple(p.terms) for p in parts}
 
 
-def fit_parts(parts: list[Part], two_way: bool = True) -> PanelFit:
-    """Fit several designs in one estimation pass (zone-clustered)."""
+def fit_parts(parts: list[Part], two_way: bool = True, same_rows: bool = False) -> PanelFit:
+    """Fit several designs in one estimation pass (zone-clustered).
+
+    ``same_rows``: every part has the same (zone, month) rows, so the month-effect
+    system is built once from the first part.
+    """
     frame, terms, model_terms = stack(parts)
     return fit_fe(frame, "_y", terms, unit=UNIT, time=TIME if two_way else None, model="_model",
-                  model_terms=model_terms)
+                  model_terms=model_terms, same_rows=parts[0].model if same_rows else None)
 
 
 def fit_one(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) -> ModelFit:

@@ -85,7 +85,7 @@ def multi_study_trend_break(spark: SparkSession, data_dir: str) -> DataFrame:
     A study whose panel has fewer than two zones, or no treated zone, yields no rows.
     """
     studies = sorted(load_studies(spark, data_dir).values(), key=lambda s: s.study_id)
-    xw = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits")).table
+    xw = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), reports=False).table
     wide, months = read_wide_values(spark, data_dir)
     parts = [M.Part(i, M.trend_break_design(panel_frame(wide, months, xw, st)), "ln_value", M.trend_break_terms())
              for i, st in enumerate(studies)]
@@ -143,7 +143,7 @@ def permutation_inference(spark: SparkSession, data_dir: str, study: str = DEFAU
         for g, c in reversed(cuts):
             new = F.lit(g) if new is None else F.when(u < F.lit(c), F.lit(g)).otherwise(new)
         parts.append(M.Part(d, M.trend_break_design(panel.withColumn("grp", new.cast("int"))), "ln_value", tb))
-    fits = M.fit_parts(parts).models
+    fits = M.fit_parts(parts, same_rows=True).models
     real = fits[0].require_ok()
     recs = []
     for t in tb:

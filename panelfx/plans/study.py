@@ -110,18 +110,22 @@ def valid_hits(hits: DataFrame) -> DataFrame:
         .where(F.col("zone_id").isNotNull())
 
 
-def build_crosswalk(spark: SparkSession, hits: DataFrame, out_dir: str | None = None) -> CrosswalkBuild:
+def build_crosswalk(spark: SparkSession, hits: DataFrame, out_dir: str | None = None, reports: bool = True) -> CrosswalkBuild:
     """Resolve the raw crosswalk to one group per zone; store it, its quarantine and its conflicts.
 
     The quarantine holds rows whose key is blank, not all digits or too long for a
     BIGINT; the conflict listing holds the rows of zones naming several groups.
+    Without ``reports`` only the resolved table is stored (the others stay lazy).
     """
     out_dir = out_dir or workspace(spark, "crosswalk")
     parsed = hits.select("*", parse_zone_key("zone_key").alias("zone_id"))
-    quarantine = save_table(parsed.where(F.col("zone_id").isNull()).drop("zone_id"), f"{out_dir}/quarantine")
+    quarantine = parsed.where(F.col("zone_id").isNull()).drop("zone_id")
     valid = parsed.where(F.col("zone_id").isNotNull()).select("zone_id", F.col("grp").cast("int").alias("grp"))
     table = save_table(resolve_crosswalk(valid, "zone_id", "grp"), f"{out_dir}/crosswalk")
-    conflicts = save_table(conflicting_rows(valid), f"{out_dir}/conflicts")
+    conflicts = conflicting_rows(valid)
+    if reports:
+        quarantine = save_table(quarantine, f"{out_dir}/quarantine")
+        conflicts = save_table(conflicts, f"{out_dir}/conflicts")
     return CrosswalkBuild(table=table, quarantine=quarantine, conflicts=conflicts, path=f"{out_dir}/crosswalk")
 
 
@@ -213,7 +217,7 @@ def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = D
         return _PANELS[key]
     out = workspace(spark, f"panel-{st.study_id}")
     if crosswalk is None:
-        crosswalk = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), f"{out}/xw").table
+        crosswalk = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), f"{out}/xw", reports=False).table
     wide, months = read_wide_values(spark, data_dir)
     zones = study_zones(wide, st) if county_filter else wide.where(F.col("state") == F.lit(st.state))
     assert_unique_keys({"study zones": zones, "crosswalk": crosswalk}, ["zone_id"])
