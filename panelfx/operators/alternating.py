@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelfx.operators.fixed_effects import PanelFit, estimate
 from panelfx.session import ensure_checkpoint_dir
-from panelfx.sources.literal import small_table
+from panelfx.sources.literal import driver_table
 
 
 def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: str, tol: float = 1e-10,
@@ -52,7 +52,7 @@ def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: st
         if worst <= tol or sweeps >= max_sweeps:
             break
         sweeps += 1
-        tbl = F.broadcast(small_table(spark, [tuple(r) for r in means], schema))
+        tbl = F.broadcast(driver_table(spark, [tuple(r) for r in means], schema))
         step = cur.join(tbl, ["_m", "_t"]).select("_m", "_u", "_t", *zc,
                                                  *[(F.col(f"x{j}") - F.col(f"mt{j}")).alias(f"x{j}") for j in range(nz)])
         nxt = step.select("_m", "_u", "_t", *zc,

@@ -45,7 +45,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfx.sources.literal import small_table
+from panelfx.sources.literal import driver_table
 
 # Largest period-effect table broadcast back to the rows (rows = models x periods).
 MAX_BROADCAST_PERIOD_ROWS = 2_000_000
@@ -224,7 +224,7 @@ def _period_effects(dm: DataFrame, nz: int, same_rows: int | None = None) -> tup
             lam_rows.append((m, int(t), *[float(v) for v in lam[i]]))
     lam_schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("_t", T.LongType())]
                               + [T.StructField(f"l{j}", T.DoubleType()) for j in range(nz)])
-    lam_df = small_table(spark, lam_rows, lam_schema)
+    lam_df = driver_table(spark, lam_rows, lam_schema)
     if len(lam_rows) <= MAX_BROADCAST_PERIOD_ROWS:
         lam_df = F.broadcast(lam_df)
     return periods, lam_df
@@ -317,7 +317,7 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
     # Residuals, cluster scores and the meat of the sandwich.
     beta_schema = T.StructType([T.StructField("_m", T.LongType())]
                                + [T.StructField(f"c{j + 1}", T.DoubleType()) for j in range(k)])
-    betas = F.broadcast(small_table(spark, beta_rows, beta_schema))
+    betas = F.broadcast(driver_table(spark, beta_rows, beta_schema))
     resid = F.col("x0")
     for j in range(1, nz):
         resid = resid - F.col(f"c{j}") * F.col(f"x{j}")

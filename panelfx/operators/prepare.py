@@ -38,10 +38,13 @@ def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Seque
                    keep_range: tuple[str, str] | None = None) -> DataFrame:
     """Keep listed columns, or a positional range ``(first, last)`` of the current order, then drop."""
     cols = list(df.columns)
-    chosen = list(keep) if keep is not None else cols
-    if keep_range is not None:
-        a, b = cols.index(keep_range[0]), cols.index(keep_range[1])
-        chosen = [c for c in chosen if c not in cols[a:b + 1]] + cols[a:b + 1] if keep is not None else cols[a:b + 1]
+    if keep is None and keep_range is None:
+        chosen = cols
+    else:
+        chosen = list(keep or [])
+        if keep_range is not None:
+            a, b = cols.index(keep_range[0]), cols.index(keep_range[1])
+            chosen += [c for c in cols[a:b + 1] if c not in chosen]
     out = df.select(*[F.col(f"`{c}`") for c in chosen])
     return out.drop(*drop) if drop else out
 

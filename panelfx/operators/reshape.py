@@ -38,10 +38,11 @@ def declare_panel(df: DataFrame, unit: str, time: str) -> DataFrame:
     keyed = df.select(F.col(unit).alias("_u"), F.col(time).alias("_t"))
     per_key = keyed.groupBy("_u", "_t").agg(F.count(F.lit(1)).alias("n"))
     per_unit = per_key.groupBy("_u").agg(
-        F.count(F.lit(1)).alias("n_t"), F.min("_t").alias("lo"), F.max("_t").alias("hi"), F.max("n").alias("rep"),
+        F.count(F.lit(1)).alias("n_t"), F.sum("n").alias("n_rows"), F.min("_t").alias("lo"), F.max("_t").alias("hi"),
+        F.max("n").alias("rep"),
         F.max(F.col("_t").isNull().cast("int")).alias("null_t"))
     summary = per_unit.agg(
-        F.count(F.lit(1)).alias("units"), F.sum("n_t").alias("rows"), F.min("lo").alias("first"),
+        F.count(F.lit(1)).alias("units"), F.sum("n_rows").alias("rows"), F.min("lo").alias("first"),
         F.max("hi").alias("last"), F.max("rep").alias("max_rep"), F.max("null_t").alias("null_t"),
         F.sum((F.col("hi") - F.col("lo") + 1 == F.col("n_t")).cast("int")).alias("units_without_gaps"),
         F.max(F.col("_u").isNull().cast("int")).alias("null_u"))

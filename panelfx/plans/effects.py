@@ -70,10 +70,9 @@ def pretrend_test(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY
 
 
 def _signed_label(v: float) -> str:
-    r = round(v, 3)
-    if r == 0:
-        r = 0.0
-    return f"{r:+.3f}"
+    """Three decimals with an explicit sign; a value that rounds to zero reads +0.000."""
+    text = f"{v:+.3f}"
+    return "+0.000" if text == "-0.000" else text
 
 
 def event_study_chart_data(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY,

@@ -30,8 +30,12 @@ DEFAULT_STUDY = "metro_corridor"
 GROUP_LABELS = {0: "Control", 1: "Newly affected", 2: "Lost noise", 3: "Always affected"}
 TREATED_GROUPS = (1, 2, 3)
 
-# Buckets of the stored panel; a cluster sizes this to its executors.
-PANEL_BUCKETS = 8
+
+
+def panel_buckets(spark: SparkSession) -> int:
+    """Buckets of the stored panel: the session's shuffle partitions, so fits keyed by
+    zone read co-partitioned data without a shuffle."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 @dataclass(frozen=True)
@@ -222,7 +226,7 @@ def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = D
     zones = study_zones(wide, st) if county_filter else wide.where(F.col("state") == F.lit(st.state))
     assert_unique_keys({"study zones": zones, "crosswalk": crosswalk}, ["zone_id"])
     frame = panel_frame(wide, months, crosswalk, st, county_filter=county_filter)
-    panel = save_bucketed(frame, f"{out}/panel", "zone_id", PANEL_BUCKETS, sort_by=["zone_id", "t"])
+    panel = save_bucketed(frame, f"{out}/panel", "zone_id", panel_buckets(spark), sort_by=["zone_id", "t"])
     sp = StudyPanel(study=st, panel=panel, crosswalk=crosswalk, path=f"{out}/panel")
     if reuse:
         _PANELS[key] = sp

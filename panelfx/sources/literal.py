@@ -34,3 +34,16 @@ def small_table(spark: SparkSession, rows: list[dict] | list[tuple], schema: T.S
     payload = json.dumps(recs, allow_nan=False)
     arr = F.from_json(F.lit(payload), T.ArrayType(schema))
     return spark.range(1).select(F.inline(arr)).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Largest table shipped as a literal inside the plan; larger ones go through Arrow.
+MAX_LITERAL_ROWS = 20_000
+
+
+def driver_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A driver-computed table: a plan literal when small, else an Arrow-backed DataFrame."""
+    if len(rows) <= MAX_LITERAL_ROWS:
+        return small_table(spark, rows, schema)
+    import pandas as pd
+
+    return spark.createDataFrame(pd.DataFrame(rows, columns=schema.fieldNames()), schema)

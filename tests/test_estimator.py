@@ -109,3 +109,12 @@ def test_wide_design_path_gives_the_same_fit(spark, monkeypatch):
     assert math.isclose(wide.vcov[0, 0], narrow.vcov[0, 0], rel_tol=1e-10)
     assert (wide.n_obs, wide.n_clusters, wide.ssr is not None) == (narrow.n_obs, narrow.n_clusters, True)
     assert math.isclose(wide.ssr, narrow.ssr, rel_tol=1e-10)
+
+
+def test_large_period_tables_go_through_arrow(spark, monkeypatch):
+    import panelfx.sources.literal as lit
+
+    df = spark.createDataFrame(_fixture_rows(), "unit long, t int, y double, x double")
+    monkeypatch.setattr(lit, "MAX_LITERAL_ROWS", 0)
+    fit = fit_fe(df, "y", ["x"], unit="unit", time="t").one()
+    assert math.isclose(fit.beta["x"], 3.0, rel_tol=1e-12)
