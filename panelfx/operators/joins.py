@@ -10,23 +10,32 @@ class KeyError_(ValueError):
     """A key that must be unique repeats, or is null."""
 
 
-def assert_unique_keys(frames: dict[str, DataFrame], keys: list[str]) -> None:
-    """Fail if any frame has a null or repeated key; one Spark job for all frames.
+def assert_unique_keys(frames: dict[str, DataFrame], keys: list[str]) -> dict[str, int]:
+    """Fail if any frame has a null or repeated key; return each frame's row count.
 
-    Each frame is reduced to its offending keys (map-side combined counts), and
-    only the first offender reaches the driver.
+    One Spark job for all frames: each is reduced to one summary row (counts per
+    key are combined map-side).  Only when a check fails does a second job fetch
+    one offending key for the message.
     """
-    bad = None
+    summaries = None
     for name, df in frames.items():
         k = df.select(*keys)
-        nulls = k.where(" OR ".join(f"`{c}` IS NULL" for c in keys)).select(F.lit(name).alias("frame"), F.lit("null key").alias("problem"))
-        dups = (k.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                .select(F.lit(name).alias("frame"), F.concat(F.lit("repeated key "), F.to_json(F.struct(*keys))).alias("problem")))
-        part = nulls.unionByName(dups)
-        bad = part if bad is None else bad.unionByName(part)
-    first = bad.limit(1).collect()
-    if first:
-        raise KeyError_(f"{first[0]['frame']}: {first[0]['problem']}")
+        null_key = F.greatest(*[F.col(c).isNull() for c in keys]) if len(keys) > 1 else F.col(keys[0]).isNull()
+        per_key = k.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        row = per_key.agg(F.lit(name).alias("frame"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                          F.coalesce(F.max("n"), F.lit(0)).alias("max_rep"),
+                          F.coalesce(F.max(null_key.cast("int")), F.lit(0)).alias("nulls"))
+        summaries = row if summaries is None else summaries.unionByName(row)
+    counts = {}
+    for r in summaries.collect():
+        if r["nulls"]:
+            raise KeyError_(f"{r['frame']}: null key in {keys}")
+        if r["max_rep"] > 1:
+            bad = (frames[r["frame"]].groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                   .limit(1).collect()[0])
+            raise KeyError_(f"{r['frame']}: repeated key {dict((c, bad[c]) for c in keys)}")
+        counts[r["frame"]] = int(r["rows"])
+    return counts
 
 
 def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str, check: bool = True) -> DataFrame:

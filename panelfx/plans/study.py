@@ -32,10 +32,16 @@ TREATED_GROUPS = (1, 2, 3)
 
 
 
-def panel_buckets(spark: SparkSession) -> int:
-    """Buckets of the stored panel: the session's shuffle partitions, so fits keyed by
-    zone read co-partitioned data without a shuffle."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+# Panel rows per bucket of the stored panel (about 100 MB of rows).
+ROWS_PER_BUCKET = 1_000_000
+
+
+def panel_buckets(spark: SparkSession, rows: int) -> int:
+    """Buckets of the stored panel: enough for about a million rows each, at most the
+    session's shuffle partitions.  Fits keyed by zone then read co-partitioned data
+    without a shuffle."""
+    limit = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(1, min(limit, -(-rows // ROWS_PER_BUCKET)))
 
 
 @dataclass(frozen=True)
@@ -224,9 +230,11 @@ def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = D
         crosswalk = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), f"{out}/xw", reports=False).table
     wide, months = read_wide_values(spark, data_dir)
     zones = study_zones(wide, st) if county_filter else wide.where(F.col("state") == F.lit(st.state))
-    assert_unique_keys({"study zones": zones, "crosswalk": crosswalk}, ["zone_id"])
+    counts = assert_unique_keys({"study zones": zones, "crosswalk": crosswalk}, ["zone_id"])
     frame = panel_frame(wide, months, crosswalk, st, county_filter=county_filter)
-    panel = save_bucketed(frame, f"{out}/panel", "zone_id", panel_buckets(spark), sort_by=["zone_id", "t"])
+    panel = save_bucketed(frame, f"{out}/panel", "zone_id",
+                          panel_buckets(spark, counts["study zones"] * (st.window_end - st.window_start + 1)),
+                          sort_by=["zone_id", "t"])
     sp = StudyPanel(study=st, panel=panel, crosswalk=crosswalk, path=f"{out}/panel")
     if reuse:
         _PANELS[key] = sp

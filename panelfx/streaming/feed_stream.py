@@ -149,9 +149,14 @@ def feed_latest_values(spark: SparkSession, data_dir: str, job_dir: str | None =
     return current_latest_values(spark, job)
 
 
+def utc_day(ts: str) -> "F.Column":
+    """Calendar day (UTC) of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(F.col(ts)) / 86400).cast("int"))
+
+
 def _arrival_partials(batch: DataFrame) -> DataFrame:
     """Partial counts of one micro-batch per (UTC day, state, zone)."""
-    return (batch.groupBy(F.to_date("received_at").alias("day"), "state", "zone_id")
+    return (batch.groupBy(utc_day("received_at").alias("day"), "state", "zone_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("value").isNull(), 1)).alias("n_null")))
 
 

@@ -57,3 +57,18 @@ def test_merge_is_idempotent(spark, sf001):
     first = feed.feed_merge_values(spark, sf001, table_path=path).collect()
     again = feed.feed_merge_values(spark, sf001, table_path=path).collect()
     assert_same_rows([tuple(r) for r in first], [tuple(r) for r in again])
+
+
+def test_arrival_day_is_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(dt.datetime(2020, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(fs.utc_day("ts")).first()[0] == dt.date(2020, 1, 1)
+        assert df.select(F.to_date("ts")).first()[0] == dt.date(2020, 1, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
