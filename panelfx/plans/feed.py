@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelfx.operators.reshape import wide_to_long as reshape_long
 from panelfx.session import workspace
-from panelfx.sources.sinks import append_version, read_latest_version
+from panelfx.sources.sinks import append_version, read_latest_version, read_version
 from panelfx.sources.tables import read_table
 from panelfx.sources.wide import read_wide_values
 
@@ -159,10 +159,9 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, i
         if initial is None:
             raise ValueError(f"no table at {table_path} and no initial rows")
         append_version(initial.select(*MERGED_COLUMNS), table_path, 1)
-        current, version = read_latest_version(spark, table_path)
+        current, version = read_version(spark, table_path, 1), 1
     append_version(merge_values(current, updates).select(*MERGED_COLUMNS), table_path, version + 1)
-    merged, v = read_latest_version(spark, table_path)
-    return merged, v
+    return read_version(spark, table_path, version + 1), version + 1
 
 
 def feed_merge_values(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

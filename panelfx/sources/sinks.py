@@ -54,3 +54,8 @@ def read_latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | Non
         return None, 0
     v = int(row[0])
     return allv.filter(F.col("version") == v).drop("version"), v
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One committed version of a versioned table (partition pruning reads only it)."""
+    return spark.read.parquet(path).where(F.col("version") == version).drop("version")

@@ -28,7 +28,7 @@ from panelfx.functions.dates import month_index
 from panelfx.functions.design import log_outcome
 from panelfx.plans.feed import is_valid
 from panelfx.session import workspace
-from panelfx.sources.sinks import append_version, read_latest_version
+from panelfx.sources.sinks import append_version, read_latest_version, read_version
 
 FEED_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
@@ -215,8 +215,7 @@ def upsert_panel(spark: SparkSession, path: str, base: DataFrame, latest: DataFr
     """
     _, version = read_latest_version(spark, path)
     append_version(panel_with_feed(base, latest), path, version + 1)
-    current, _ = read_latest_version(spark, path)
-    return current
+    return read_version(spark, path, version + 1)
 
 
 
