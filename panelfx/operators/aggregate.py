@@ -3,7 +3,7 @@ crosswalk resolution."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,10 +24,18 @@ def collapse_mean(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
     return df.groupBy(*by).agg(*[F.avg(c).alias(c) for c in cols])
 
 
-def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[Column | str]) -> DataFrame:
-    """Keep the first row per key under an explicit order."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[str], descending: bool = False) -> DataFrame:
+    """Keep the first row per key under an explicit order (columns ``order_by``, then the
+    remaining columns as tie-breakers, so the choice is deterministic).
+
+    One aggregation with map-side combine: a key repeated across a third of the
+    table costs each task one partial row, not one task the whole key.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    row = F.struct(*[F.col(c) for c in order_by + rest])
+    pick = F.max(row) if descending else F.min(row)
+    return df.groupBy(*keys).agg(pick.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by + rest]) \
+        .select(*df.columns)
 
 
 def resolve_crosswalk(df: DataFrame, unit: str, group: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfx.functions.dates import month_index, month_index_of, month_start
+from panelfx.functions.dates import month_index_of, month_start
 from panelfx.functions.design import event_time, hinge_trend, log_outcome, step_indicator
 from panelfx.operators.aggregate import resolve_crosswalk
 from panelfx.operators.joins import assert_unique_keys

@@ -52,8 +52,10 @@ def test_windows_and_aggregates(spark, rows):
     assert tab == [(1, 2, 50.0, 50.0), (2, 1, 25.0, 75.0), (3, 1, 25.0, 100.0)]
     means = {r.k: r.v for r in collapse_mean(rows, ["v"], ["k"]).collect()}
     assert means == {"a": 10.0, "b": 6.0, "c": 1.0}
-    assert sorted((r.k, r.g) for r in dedup_by_key(rows, ["k"], [F.col("g").desc_nulls_last()]).collect()) == [
+    assert sorted((r.k, r.g) for r in dedup_by_key(rows, ["k"], ["g"], descending=True).collect()) == [
         ("a", 2), ("b", 3), ("c", None)]
+    assert sorted((r.k, r.g, r.v) for r in dedup_by_key(rows, ["k"], ["g"]).collect()) == [
+        ("a", 1, 10.0), ("b", 1, 5.0), ("c", None, 1.0)]
     assert [r.k for r in list_rows(rows, ["k"], "g > 1", ["k"]).collect()] == ["a", "b"]
 
 
