@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.functions.dates import month_index
+from panelfx.operators.fixed_effects import fit_fe
 from panelfx.operators.inference import coefficient_records
+from panelfx.operators.permute import permute_labels
 from panelfx.plans import models as M
 from panelfx.plans.analyses import placebo_records
 from panelfx.plans.effects import event_study_parts, event_study_records, pretrend_records
@@ -121,29 +123,25 @@ def permutation_inference(spark: SparkSession, data_dir: str, study: str = DEFAU
                           seed: int = 20150401) -> DataFrame:
     """Randomization inference for the main model's slopes.
 
-    Each draw reassigns every zone a group at random with the observed group
-    shares (a hash of zone, draw and seed, so draws are reproducible and need no
-    global ordering), refits the main model, and the real estimate is compared
-    with the draws: ``p_value = (1 + #{|draw| >= |real|}) / (1 + draws)``.
-    All draws and the real fit run as one stacked estimation pass.
+    Each draw shuffles the zones' groups among the zones (a random permutation,
+    so every group keeps its exact number of zones; reproducible for a seed),
+    refits the main model, and the real estimate is compared with the draws:
+    ``p_value = (1 + #{|draw| >= |real|}) / (1 + draws)``.  The real fit and all
+    draws run as one stacked estimation pass: the panel is joined once with the
+    (draw, zone, group) table, so the draws never multiply the number of jobs.
     """
     sp = build_study_panel(spark, data_dir, study)
     panel = sp.panel
-    shares = panel.select("zone_id", "grp").distinct().groupBy("grp").count().orderBy("grp").collect()
-    total = sum(r["count"] for r in shares)
-    cuts, acc = [], 0
-    for r in shares:
-        acc += r["count"]
-        cuts.append((r["grp"], acc / total))
     tb = M.trend_break_terms()
-    parts = [M.Part(0, M.trend_break_design(panel), "ln_value", tb)]
-    for d in range(1, draws + 1):
-        u = (F.abs(F.xxhash64(F.col("zone_id"), F.lit(d), F.lit(seed))) % F.lit(1_000_000)) / F.lit(1_000_000.0)
-        new = None
-        for g, c in reversed(cuts):
-            new = F.lit(g) if new is None else F.when(u < F.lit(c), F.lit(g)).otherwise(new)
-        parts.append(M.Part(d, M.trend_break_design(panel.withColumn("grp", new.cast("int"))), "ln_value", tb))
-    fits = M.fit_parts(parts, same_rows=True).models
+    perm = permute_labels(panel.select("zone_id", "grp").distinct(), "zone_id", "grp", draws, seed, draw_col="_draw")
+    real = M.Part(0, M.trend_break_design(panel), "ln_value", tb)
+    drawn = M.trend_break_design(panel.drop("grp").join(perm, "zone_id"))
+    frame, terms, _ = M.stack([real])
+    cols = [F.col("_draw").cast("int").alias("_model"), F.col(M.UNIT), F.col(M.TIME),
+            F.col("ln_value").cast("double").alias("_y")] + [F.col(t).cast("double") for t in terms]
+    frame = frame.unionByName(drawn.select(*cols))
+    fits = fit_fe(frame, "_y", terms, unit=M.UNIT, time=M.TIME, model="_model",
+                  model_terms={m: tuple(tb) for m in range(draws + 1)}, same_rows=0).models
     real = fits[0].require_ok()
     recs = []
     for t in tb:
