@@ -1,15 +1,19 @@
 """Data-preparation reports: the crosswalk and its problems, the wide table's
 coverage, the study panel's balance and simple descriptive tables.
 
-Aggregations over the wide table run on the wide rows (one partial aggregate per
-month column, combined map-side) and only the small result is reshaped to long,
-so a country-sized table is never exploded to zone-months just to be counted.
+Aggregations over the wide table reshape each row to its month cells in the
+scan's own stage (a ``Generate`` feeding a map-side partial aggregate keyed by
+month), so only partial counts per (key, month) are shuffled.  This keeps the
+aggregate to a handful of buffers whatever the number of month columns; one
+aggregate with two buffers per month column grows past what whole-stage code
+generation compiles well and measured twice as slow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfx.functions.dates import format_month, month_start
 from panelfx.operators.aggregate import tabulate
@@ -27,6 +31,7 @@ from panelfx.plans.study import (
 )
 from panelfx.session import workspace
 from panelfx.sources.sinks import save_table
+from panelfx.sources.literal import small_table
 from panelfx.sources.tables import read_table
 from panelfx.sources.wide import read_wide_values
 
@@ -70,28 +75,25 @@ def wide_to_long(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def zone_counts_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones with a usable (non-null, positive) value and their mean, per state and month."""
     wide, months = read_wide_values(spark, data_dir)
-    aggs = []
-    for c, t, _ in months:
-        ok = F.col(c) > 0
-        aggs += [F.count(F.when(ok, 1)).alias(f"n_{t}"), F.avg(F.when(ok, F.col(c))).alias(f"a_{t}")]
-    per_state = wide.groupBy("state").agg(*aggs)
-    cells = F.inline(F.array(*[F.struct(F.lit(t).alias("t"), F.col(f"n_{t}").alias("n_zones"),
-                                        F.col(f"a_{t}").alias("mean_value")) for _, t, _ in months]))
-    return per_state.select("state", cells).select("state", F.col("t").cast("int").alias("t"),
-                                                   F.col("n_zones").cast("long").alias("n_zones"), "mean_value")
+    cells = reshape_long(wide, [(c, t) for c, t, _ in months], ["state"])
+    ok = F.col("value") > 0
+    return cells.groupBy("state", "t").agg(F.count(F.when(ok, 1)).alias("n_zones"),
+                                           F.avg(F.when(ok, F.col("value"))).alias("mean_value"))
 
 
 def wide_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month column: missing cells, cells not positive, and rows of the table."""
     wide, months = read_wide_values(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c, t, _ in months:
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"z_{t}"), F.count(F.when(F.col(c) <= 0, 1)).alias(f"p_{t}")]
-    totals = wide.agg(*aggs)
-    cells = F.inline(F.array(*[F.struct(F.lit(d).alias("month"), F.col(f"z_{t}").alias("n_null"),
-                                        F.col(f"p_{t}").alias("n_nonpos")) for _, t, d in months]))
-    return totals.select(cells, F.col("rows").alias("n_zones")).select(
-        "month", F.col("n_null").cast("long"), F.col("n_nonpos").cast("long"), F.col("n_zones").cast("long"))
+    cells = reshape_long(wide, [(c, t) for c, t, _ in months], [])
+    counts = cells.groupBy("t").agg(
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
+        F.count(F.when(F.col("value") <= 0, 1)).alias("n_nonpos"),
+        F.count(F.lit(1)).alias("n_zones"))
+    # one row per month column, also when the table has no rows (one row per column: a plan literal)
+    columns = small_table(spark, [(t, d) for _, t, d in months],
+                          T.StructType([T.StructField("t", T.IntegerType()), T.StructField("month", T.DateType())]))
+    return columns.join(counts, "t", "left").select(
+        "month", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_null", "n_nonpos", "n_zones")])
 
 
 def month_labels(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
