@@ -54,6 +54,20 @@ def event_study(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY)
     return records_frame(spark, recs, EVENT_DDL)
 
 
+def event_study_pooled(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
+    """Event-year effects of all treated zones together against control, one fit.
+
+    Same zone and month effects and zone-clustered errors as the per-group arms;
+    comparing the two shows whether pooling the groups hides diverging paths.
+    """
+    sp = build_study_panel(spark, data_dir, study)
+    M.require_control(sp.panel)
+    frame, terms = M.pooled_event_study_design(sp.panel, sp.study)
+    fit = M.fit_one(frame, "ln_value", terms).require_ok()
+    recs = [{k: v for k, v in r.items() if k != "grp"} for r in event_study_records(fit, sp.study, 0)]
+    return records_frame(spark, recs, EVENT_DDL.split(", ", 1)[1])
+
+
 def pretrend_records(fits: dict[int, ModelFit], study: Study) -> list[dict]:
     out = []
     for g, fit in fits.items():

@@ -9,7 +9,8 @@ Designs (all with zone effects; month effects unless noted):
   group-specific ``shock_g``, ``rev_g`` on the value in dollars;
 * one-way trend: common ``post_t``, ``rev_t`` (zone effects only);
 * event study: per treated group, indicators of each event year (except -1)
-  times the group, fitted against control only;
+  times the group, fitted against control only; the pooled variant fits one
+  set of indicators for all treated zones together against control;
 * placebo: ``fake_g = h(t, f) [grp=g]`` on months before the shock.
 
 ``stack`` puts several designs in one frame keyed by an integer model id, so one
@@ -92,6 +93,18 @@ def event_study_design(panel: DataFrame, study: Study, g: int, base: int = -1) -
     return arm.select("*", *cols), [event_year_term(k, g) for k in years]
 
 
+def pooled_event_year_term(k: int) -> str:
+    return f"ey_{'m' if k < 0 else 'p'}{abs(k)}_treated"
+
+
+def pooled_event_study_design(panel: DataFrame, study: Study, base: int = -1) -> tuple[DataFrame, list[str]]:
+    """All zones: one indicator per event year (except ``base``) for zones of any treated group."""
+    years = event_years_of(study, base)
+    treated = F.col("grp").isin(*TREATED_GROUPS)
+    cols = [((F.col("event_year") == k) & treated).cast("int").alias(pooled_event_year_term(k)) for k in years]
+    return panel.select("*", *cols), [pooled_event_year_term(k) for k in years]
+
+
 @dataclass
 class Part:
     """One model of a stacked pass: its rows, outcome column and regressors."""

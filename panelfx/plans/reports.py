@@ -81,6 +81,36 @@ def zone_counts_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                            F.avg(F.when(ok, F.col("value"))).alias("mean_value"))
 
 
+def study_diagnostics_by_state(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY) -> DataFrame:
+    """Per state of the wide table, how well the study window's months are covered.
+
+    Vets a state before a study is defined there: zones, window months, missing
+    and non-positive cells, the share of cells a log model cannot use, and zones
+    with every window month usable or none.  Each wide row is scored on its own
+    (array filters over the window's columns), then rows combine map-side by state.
+    """
+    st = load_study(spark, data_dir, study)
+    wide, months = read_wide_values(spark, data_dir)
+    window = [c for c, t, _ in months if st.window_start <= t <= st.window_end]
+    cells = F.array(*[F.col(c) for c in window]) if window else F.array().cast("array<double>")
+    n = F.lit(len(window)).cast("long")
+    scored = wide.select("state", F.size(F.filter(cells, lambda v: v.isNull())).cast("long").alias("miss"),
+                         F.size(F.filter(cells, lambda v: v <= 0)).cast("long").alias("nonpos"))
+    bad = F.col("miss") + F.col("nonpos")
+    return scored.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_zones"),
+        F.sum("miss").alias("n_missing"),
+        F.sum("nonpos").alias("n_nonpos"),
+        F.count(F.when(bad == 0, 1)).alias("zones_complete"),
+        F.count(F.when(bad == n, 1)).alias("zones_empty"),
+    ).select("state", month_start(F.lit(st.window_start)).alias("window_start"),
+             month_start(F.lit(st.window_end)).alias("window_end"), n.alias("n_months"), "n_zones",
+             "n_missing", "n_nonpos",
+             F.try_divide((F.col("n_missing") + F.col("n_nonpos")).cast("double"),
+                          (F.col("n_zones") * n).cast("double")).alias("share_unusable"),
+             "zones_complete", "zones_empty")
+
+
 def wide_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month column: missing cells, cells not positive, and rows of the table."""
     wide, months = read_wide_values(spark, data_dir)

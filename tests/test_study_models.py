@@ -81,6 +81,21 @@ def test_event_study_arm_matches_dummy_regression(spark, sf001, panel_np):
     assert st.shock > 0
 
 
+def test_pooled_event_study_matches_dummy_regression(spark, sf001, panel_np):
+    s = _sample(panel_np, "ln_value")
+    treated = s["grp"].astype(int) > 0
+    ey = s["event_year"].astype(int)
+    years = [k for k in sorted(set(ey)) if k != -1]
+    X = np.column_stack([((ey == k) & treated).astype(float) for k in years])
+    b, se = _oracle(s["zone_id"].astype(float), s["t"].astype(float), s["ln_value"].astype(float), X)
+    got = {r["event_year"]: r for r in effects.event_study_pooled(spark, sf001).collect()}
+    assert sorted(got) == years
+    for i, k in enumerate(years):
+        assert math.isclose(got[k]["estimate"], b[i], rel_tol=1e-7, abs_tol=1e-12)
+        assert math.isclose(got[k]["std_err"], se[i], rel_tol=1e-7)
+        assert got[k]["n_obs"] == len(ey)
+
+
 def test_planted_slopes_are_recovered_exactly(spark, sf001):
     got = _records(analyses.planted_effect_check(spark, sf001))
     for term, r in got.items():
