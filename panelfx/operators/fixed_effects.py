@@ -186,6 +186,11 @@ def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, ti
     cols.append(F.col(y).cast("double").alias("z0"))
     cols += [F.col(x).cast("double").alias(f"z{j + 1}") for j, x in enumerate(xs)]
     data = df.select(*cols).dropna()
+    if model:
+        # Stacked models multiply the rows: spread them by (model, unit), once, so the
+        # per-unit windows and cluster sums of all models run in parallel rather than
+        # inside the buckets of a panel stored for single fits.
+        data = data.repartition("_m", "_u")
     zc = [f"z{j}" for j in range(nz)]
     cluster_cols = ["_m", "_u"] if same_cluster else ["_m", "_c"]
 

@@ -8,6 +8,7 @@ estimation pass keyed by model id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelfx.functions.dates import month_of_index
 from panelfx.functions.distributions import t_quantile
@@ -141,11 +142,10 @@ def placebo_grid(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY)
     sp = build_study_panel(spark, data_dir, study)
     st = sp.study
     months = list(range(st.window_start + 12, st.shock - 12 + 1))
-    parts = []
-    for i, f in enumerate(months):
-        frame, terms = M.placebo_design(sp.panel, st, f)
-        parts.append(M.Part(i, frame, "ln_value", terms))
-    fits = M.fit_parts(parts, same_rows=True).models if parts else {}
+    fits = {}
+    if months:
+        frame, terms = M.placebo_design(M.scan_frame(sp.panel, months), st, F.col("_at"))
+        fits = M.fit_scan(frame, "ln_value", terms).models
     recs = []
     for i, f in enumerate(months):
         for c in coefficient_records(fits[i].require_ok()):
@@ -159,9 +159,10 @@ def break_date_scan(spark: SparkSession, data_dir: str, study: str = DEFAULT_STU
     sp = build_study_panel(spark, data_dir, study)
     st = sp.study
     months = list(range(st.shock + 6, st.window_end - 6 + 1))
-    parts = [M.Part(i, M.trend_break_design(sp.panel, reversal=r), "ln_value", M.trend_break_terms())
-             for i, r in enumerate(months)]
-    fits = M.fit_parts(parts, same_rows=True).models if parts else {}
+    fits = {}
+    if months:
+        frame = M.trend_break_design(M.scan_frame(sp.panel, months), reversal=F.col("_at"))
+        fits = M.fit_scan(frame, "ln_value", M.trend_break_terms()).models
     recs = []
     for i, r in enumerate(months):
         fit = fits[i].require_ok()

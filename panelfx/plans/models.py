@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfx.functions.design import hinge_trend, log_outcome
@@ -43,7 +43,7 @@ def trend_break_terms(groups=TREATED_GROUPS) -> list[str]:
     return post_terms(groups) + rev_terms(groups)
 
 
-def trend_break_design(panel: DataFrame, groups=TREATED_GROUPS, reversal: int | None = None) -> DataFrame:
+def trend_break_design(panel: DataFrame, groups=TREATED_GROUPS, reversal: int | Column | None = None) -> DataFrame:
     """Add ``post_g`` and ``rev_g`` columns; ``reversal`` rebuilds the reversal hinge at another month."""
     rev = hinge_trend(TIME, reversal) if reversal is not None else F.col("rev_t")
     cols = [(F.col("post_t") * (F.col("grp") == g).cast("int")).alias(f"post_g{g}") for g in groups]
@@ -68,7 +68,7 @@ def levels_step_design(panel: DataFrame, groups=TREATED_GROUPS) -> tuple[DataFra
     return panel.select("*", *cols), names
 
 
-def placebo_design(panel: DataFrame, study: Study, fake: int, groups=TREATED_GROUPS) -> tuple[DataFrame, list[str]]:
+def placebo_design(panel: DataFrame, study: Study, fake: int | Column, groups=TREATED_GROUPS) -> tuple[DataFrame, list[str]]:
     h = hinge_trend(TIME, fake)
     cols = [(h * (F.col("grp") == g).cast("int")).alias(f"fake_g{g}") for g in groups]
     return panel.where(F.col(TIME) < study.shock).select("*", *cols), [f"fake_g{g}" for g in groups]
@@ -149,6 +149,22 @@ def fit_parts(parts: list[Part], two_way: bool = True, same_rows: bool = False)
                   model_terms=model_terms, same_rows=parts[0].model if same_rows else None)
 
 
+def scan_frame(panel: DataFrame, months: list[int], at: str = "_at") -> DataFrame:
+    """One copy of every panel row per candidate month, keyed ``_model`` = 0, 1, ... with the month in ``at``.
+
+    The copies come from a ``Generate`` in the rows' own stage, so a scan over many
+    months is one plan branch (designs take ``F.col(at)`` as their break month)
+    instead of a union with one branch per month.
+    """
+    arr = F.array(*[F.struct(F.lit(i).alias("_model"), F.lit(m).alias(at)) for i, m in enumerate(months)])
+    return panel.select("*", F.inline(arr))
+
+
+def fit_scan(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) -> PanelFit:
+    """Fit every ``_model`` copy of a ``scan_frame`` design in one pass; the copies share their rows."""
+    return fit_fe(frame, y, terms, unit=UNIT, time=TIME if two_way else None, model="_model", same_rows=0)
+
+
 def fit_one(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) -> ModelFit:
     return fit_fe(frame, y, terms, unit=UNIT, time=TIME if two_way else None).one()
 
