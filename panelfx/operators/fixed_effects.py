@@ -12,9 +12,9 @@ panels too:
    ``B = sum over rows of period t`` of the demeaned columns and
    ``A = diag(n_t) - sum_i w_i w_i' / n_i`` (``w_i`` marks the periods unit ``i``
    has).  ``A`` is summed per distinct period pattern, so a balanced panel costs
-   one pattern whatever its number of units, and partial matrices are added up in
-   ``mapInPandas`` tasks.  Only ``A`` (periods x periods) and ``B`` reach the
-   Spark driver.
+   one pattern whatever its number of units; each pattern spells out its period
+   pairs and the pairs are summed with a map-side combine.  Only ``A`` (periods x
+   periods) and ``B`` reach the Spark driver.
 3. The solution ``L`` is broadcast back on period (its size is bounded by the
    number of periods and checked), and each row gets
    ``z~ = z_demeaned - (L_t - mean of L over the unit's rows)``.
@@ -113,26 +113,6 @@ def _pair_names(n: int) -> list[tuple[int, int]]:
     return [(a, b) for a in range(n) for b in range(a, n)]
 
 
-def _pattern_matrices(batches):
-    """mapInPandas body: sum ``cnt * w w' / n`` per model over the partition's patterns.
-
-    Periods are indexed locally (the union of periods seen in the partition), and
-    entries are emitted with their period values, upper triangle only.
-    """
-    by_model: dict[int, list] = {}
-    for pdf in batches:
-        for m, pat, cnt in zip(pdf["_m"].to_numpy(), pdf["pat"], pdf["cnt"].to_numpy()):
-            by_model.setdefault(int(m), []).append((np.asarray(pat, dtype=np.int64), float(cnt)))
-    for m, items in by_model.items():
-        per = np.unique(np.concatenate([p for p, _ in items]))
-        mat = np.zeros((len(per), len(per)))
-        for pat, cnt in items:
-            idx = np.searchsorted(per, pat)
-            mat[np.ix_(idx, idx)] += cnt / len(idx)
-        ti, tj = np.nonzero(np.triu(mat))
-        yield pd.DataFrame({"_m": np.full(len(ti), m, dtype=np.int64), "ti": per[ti], "tj": per[tj], "v": mat[ti, tj]})
-
-
 def _solve_period_effects(n_t: np.ndarray, s: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Least-squares period effects from ``A = diag(n_t) - S`` and right-hand sides ``b``."""
     a = np.diag(n_t) - s
@@ -247,10 +227,13 @@ def period_system(dm: DataFrame, nz: int, same_rows: int | None = None):
     pat_rows = dm if same_rows is None else dm.where(F.col("_m") == same_rows)
     pats = (pat_rows.groupBy("_m", "_u").agg(F.sort_array(F.collect_list("_t")).alias("pat"))
             .groupBy("_m", "pat").agg(F.count(F.lit(1)).alias("cnt")))
-    schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("ti", T.LongType()),
-                           T.StructField("tj", T.LongType()), T.StructField("v", T.DoubleType())])
-    a_side = (pats.mapInPandas(_pattern_matrices, schema)
-              .groupBy("_m", "ti", "tj").agg(F.sum("v").alias("v")))
+    # Upper triangle of cnt * w w' / n per pattern: each distinct pattern spells out its
+    # period pairs (a Generate, JVM-side) and pairs are summed with a map-side combine.
+    a_side = (pats.select("_m", "pat", (F.col("cnt") / F.size("pat")).alias("w"))
+              .select("_m", "pat", "w", F.explode("pat").alias("ti"))
+              .select("_m", "w", "ti", F.explode("pat").alias("tj"))
+              .where(F.col("ti") <= F.col("tj"))
+              .groupBy("_m", "ti", "tj").agg(F.sum("w").alias("v")))
     both = (b_side.select("_m", F.col("_t").alias("ti"), F.lit(None).cast("long").alias("tj"), "n",
                           *[f"b{j}" for j in range(nz)])
             .unionByName(a_side.select("_m", "ti", "tj", F.col("v").alias("n"),
