@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfx.operators.fixed_effects import PanelFit, estimate
+from panelfx.operators.fixed_effects import MAX_BROADCAST_PERIOD_ROWS, PanelFit, estimate
 from panelfx.session import ensure_checkpoint_dir
 from panelfx.sources.literal import driver_table
 
@@ -45,14 +45,22 @@ def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: st
                           + [T.StructField(f"mt{j}", T.DoubleType()) for j in range(nz)])
     sweeps = 0
     periods: list[int] = []
+    prev = None
     while True:
         means = cur.groupBy("_m", "_t").agg(*[F.avg(f"x{j}").alias(f"mt{j}") for j in range(nz)]).collect()
+        if prev is not None:
+            # ``cur`` is cached now (the job above computed every partition); only
+            # then may the sweep it was derived from be released.
+            prev.unpersist()
+            prev = None
         periods = sorted(int(r["_t"]) for r in means)
         worst = max((abs(r[f"mt{j}"]) / scale[j] for r in means for j in range(nz)), default=0.0)
         if worst <= tol or sweeps >= max_sweeps:
             break
         sweeps += 1
-        tbl = F.broadcast(driver_table(spark, [tuple(r) for r in means], schema))
+        tbl = driver_table(spark, [tuple(r) for r in means], schema)
+        if len(means) <= MAX_BROADCAST_PERIOD_ROWS:
+            tbl = F.broadcast(tbl)
         step = cur.join(tbl, ["_m", "_t"]).select("_m", "_u", "_t", *zc,
                                                  *[(F.col(f"x{j}") - F.col(f"mt{j}")).alias(f"x{j}") for j in range(nz)])
         nxt = step.select("_m", "_u", "_t", *zc,
@@ -60,10 +68,11 @@ def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: st
         if sweeps % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        cur.unpersist()
-        cur = nxt
+        prev, cur = cur, nxt
     try:
         fit = estimate(cur, xs, {0: np.array(periods, dtype=np.int64)}, two_way=True)
     finally:
         cur.unpersist()
+        if prev is not None:
+            prev.unpersist()
     return fit, max(sweeps, 1)

@@ -49,3 +49,21 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: list[str] | str, check: bool
     if check:
         assert_unique_keys({"lookup table": dim}, on)
     return df.join(dim, on, "left")
+
+
+# Most keys broadcast to every task when restricting rows to a key set (about 8 MB of BIGINT keys).
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, on: list[str] | str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``df`` (batch or streaming) whose key is in ``keys``.
+
+    The distinct keys are counted first (one small job); a set of at most
+    ``max_broadcast`` keys is broadcast, so the rows never shuffle for it, and a
+    larger set is joined with a shuffle on the key instead of filling every task's memory.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    distinct = keys.select(*on).distinct()
+    n = distinct.count()
+    side = F.broadcast(distinct) if n <= max_broadcast else distinct
+    return df.join(side, on, "left_semi")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from panelfx.functions.dates import month_index
 from panelfx.functions.design import log_outcome
+from panelfx.operators.joins import restrict_to_keys
 from panelfx.plans.feed import is_valid
 from panelfx.session import workspace
 from panelfx.sources.sinks import append_version, read_latest_version, read_version
@@ -106,7 +107,7 @@ def latest_values_stream(spark: SparkSession, source: str, job: StreamJob, *, zo
     """
     rows = feed_stream(spark, source, max_files_per_trigger, file_glob)
     if zones is not None:
-        rows = rows.join(F.broadcast(zones.select("zone_id").distinct()), "zone_id")
+        rows = restrict_to_keys(rows, zones, "zone_id")
     bad = rows.where(~is_valid() | F.col("value").isNull())
     qq = (bad.writeStream.format("parquet").option("path", job.quarantine)
           .option("checkpointLocation", job.quarantine_checkpoint).outputMode("append"))
