@@ -22,7 +22,7 @@ def log_outcome(y: Column | str) -> Column:
     return F.when(c > 0, F.log(c))
 
 
-def step_indicator(t: Column | str, at: int) -> Column:
+def step_indicator(t: Column | str, at: int | Column) -> Column:
     """1 from month ``at`` on (the break month counts as post), else 0."""
     return (_col(t) >= F.lit(at)).cast("int")
 
@@ -34,7 +34,7 @@ def hinge_trend(t: Column | str, at: int | Column) -> Column:
     return F.greatest(F.lit(0), _col(t) - F.lit(at) + 1).cast("int")
 
 
-def event_time(t: Column | str, at: int, width: int = 12) -> Column:
+def event_time(t: Column | str, at: int | Column, width: int = 12) -> Column:
     """``floor((t - at) / width)``: event year relative to the break (floor, not truncation)."""
     return F.floor((_col(t) - F.lit(at)) / F.lit(width)).cast("int")
 

@@ -28,7 +28,7 @@ from panelfx.plans.study import (
     build_crosswalk,
     build_study_panel,
     load_studies,
-    panel_frame,
+    studies_panel_frame,
 )
 from panelfx.operators.inference import linear_combination
 from panelfx.session import workspace
@@ -82,16 +82,18 @@ def revised_study_run(spark: SparkSession, data_dir: str, study: str = DEFAULT_S
 
 
 def multi_study_trend_break(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main model for every study of the parameter tables, all fitted in one pass.
+    """The main model for every study of the parameter tables, all fitted in one pass
+    over one scan of the wide table.
 
     A study whose panel has fewer than two zones, or no treated zone, yields no rows.
     """
     studies = sorted(load_studies(spark, data_dir).values(), key=lambda s: s.study_id)
     xw = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), reports=False).table
     wide, months = read_wide_values(spark, data_dir)
-    parts = [M.Part(i, M.trend_break_design(panel_frame(wide, months, xw, st)), "ln_value", M.trend_break_terms())
-             for i, st in enumerate(studies)]
-    fits = M.fit_parts(parts).models if parts else {}
+    fits = {}
+    if studies:
+        frame = M.trend_break_design(studies_panel_frame(spark, wide, months, xw, studies))
+        fits = fit_fe(frame, "ln_value", M.trend_break_terms(), unit=M.UNIT, time=M.TIME, model="_model").models
     recs = []
     for i, st in enumerate(studies):
         fit = fits.get(i)

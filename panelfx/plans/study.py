@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfx.functions.dates import month_index_of, month_start
 from panelfx.functions.design import event_time, hinge_trend, log_outcome, step_indicator
 from panelfx.operators.aggregate import resolve_crosswalk
 from panelfx.operators.joins import assert_unique_keys
 from panelfx.session import workspace
+from panelfx.sources.literal import MAX_LITERAL_ROWS, small_table
 from panelfx.sources.sinks import save_bucketed, save_table
 from panelfx.sources.tables import read_table
 from panelfx.sources.wide import read_wide_values
@@ -154,15 +156,22 @@ def study_zones(wide: DataFrame, study: Study) -> DataFrame:
                       & F.lower(F.trim(F.col("county_name"))).isin(study.counties_key))
 
 
-def design_columns(study: Study, t: str = "t", value: str = "value") -> list:
-    """Log value, break indicators, hinges and event year of a panel row."""
+def design_columns(study: Study | None, t: str = "t", value: str = "value", *,
+                   shock: "F.Column | None" = None, reversal: "F.Column | None" = None) -> list:
+    """Log value, break indicators, hinges and event year of a panel row.
+
+    The break months come from ``study``, or from columns ``shock`` and
+    ``reversal`` when rows of several studies share one frame.
+    """
+    shock = F.lit(study.shock) if shock is None else shock
+    reversal = F.lit(study.reversal) if reversal is None else reversal
     return [
         log_outcome(value).alias("ln_value"),
-        step_indicator(t, study.shock).alias("post_shock"),
-        step_indicator(t, study.reversal).alias("post_reversal"),
-        hinge_trend(t, study.shock).alias("post_t"),
-        hinge_trend(t, study.reversal).alias("rev_t"),
-        event_time(t, study.shock).alias("event_year"),
+        step_indicator(t, shock).alias("post_shock"),
+        step_indicator(t, reversal).alias("post_reversal"),
+        hinge_trend(t, shock).alias("post_t"),
+        hinge_trend(t, reversal).alias("rev_t"),
+        event_time(t, shock).alias("event_year"),
     ]
 
 
@@ -195,6 +204,44 @@ def panel_frame(wide: DataFrame, months, crosswalk: DataFrame, study: Study, *,
                        *design_columns(study))
 
 
+STUDY_AREA_SCHEMA = T.StructType([
+    T.StructField("_model", T.IntegerType()), T.StructField("_state", T.StringType()),
+    T.StructField("_county", T.StringType()), T.StructField("_ws", T.IntegerType()),
+    T.StructField("_we", T.IntegerType()), T.StructField("_shock", T.IntegerType()),
+    T.StructField("_rev", T.IntegerType()),
+])
+
+
+def studies_panel_frame(spark: SparkSession, wide: DataFrame, months, crosswalk: DataFrame,
+                        studies: list[Study]) -> DataFrame:
+    """Lazy panels of several studies from one scan of the wide table, keyed ``_model`` (index in ``studies``).
+
+    The studies' counties and dates are a small table (one row per study county,
+    from the parameter tables) joined to the zones, so the wide table is read and
+    reshaped once whatever the number of studies; each zone-month is kept for
+    every study whose area and window hold it.
+    """
+    rows = [(i, st.state, c, st.window_start, st.window_end, st.shock, st.reversal)
+            for i, st in enumerate(studies) for c in st.counties_key]
+    areas = small_table(spark, rows, STUDY_AREA_SCHEMA)
+    if len(rows) <= MAX_LITERAL_ROWS:
+        areas = F.broadcast(areas)
+    in_any = [(c, t) for c, t, _ in months if any(st.window_start <= t <= st.window_end for st in studies)]
+    zones = wide.select("zone_id", "city", "county_name", "state",
+                        F.lower(F.trim(F.col("county_name"))).alias("_ck"), *[c for c, _ in in_any])
+    zones = zones.join(areas, (F.col("state") == F.col("_state")) & (F.col("_ck") == F.col("_county")))
+    xw = crosswalk.select("zone_id", F.col("grp").alias("_grp"), F.col("ambiguous").alias("_amb"))
+    joined = zones.join(xw, "zone_id", "left")
+    cells = F.inline(F.array(*[F.struct(F.lit(t).alias("t"), F.col(c).alias("value")) for c, t in in_any]))
+    long = joined.select("_model", "_ws", "_we", "_shock", "_rev", "zone_id", "city", "county_name",
+                         F.coalesce(F.col("_grp"), F.lit(0)).cast("int").alias("grp"),
+                         F.coalesce(F.col("_amb"), F.lit(0)).cast("int").alias("ambiguous"), cells)
+    long = long.where(F.col("t").between(F.col("_ws"), F.col("_we")))
+    return long.select("_model", "zone_id", F.col("t").cast("int").alias("t"), month_start("t").alias("month"), "city",
+                       "county_name", "grp", group_label("grp").alias("grp_label"), "ambiguous", "value",
+                       *design_columns(None, shock=F.col("_shock"), reversal=F.col("_rev")))
+
+
 @dataclass
 class StudyPanel:
     study: Study
