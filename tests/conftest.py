@@ -10,9 +10,12 @@ import math
 import os
 import tempfile
 
+import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
+from panelfx.plans.sql import reference_sql
 from panelfx.session import local_session
 
 
@@ -63,3 +66,32 @@ def assert_same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-9, a
                 assert math.isclose(va, vb, rel_tol=rel, abs_tol=abs_tol), (ra, rb)
             else:
                 assert va == vb, (ra, rb)
+
+
+TABLES = ["zone_values_wide", "value_feed", "corridor_hits", "study_areas", "study_dates", "zone_shapes", "flight_tracks"]
+
+
+def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+    """Rows of ``sql`` run by DuckDB over the input tables of ``data_dir``, registered as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con.execute(sql).fetchall()
+
+
+PANEL_COLUMNS = ["zone_id", "t", "month", "city", "county_name", "grp", "grp_label", "ambiguous", "value", "ln_value",
+                 "post_shock", "post_reversal", "post_t", "rev_t", "event_year"]
+
+
+@pytest.fixture(scope="session")
+def panel_np(sf001):
+    """The study panel built by the reference SQL, as NumPy object columns."""
+    rows = duck_rows(sf001, reference_sql("study_panel_build"))
+    return {c: np.array([r[i] for r in rows], dtype=object) for i, c in enumerate(PANEL_COLUMNS)}
+
+
+def sample_of(p, y):
+    """Panel rows where column ``y`` is not null."""
+    keep = np.array([v is not None for v in p[y]])
+    return {k: v[keep] for k, v in p.items()}

@@ -12,21 +12,7 @@ from panelfx.plans import analyses, effects, original
 from panelfx.plans import models as M
 from panelfx.plans.study import build_study_panel, load_study
 from tests.test_estimator import _oracle
-from tests.test_reference_sql import duck_rows
-from panelfx.plans.sql import reference_sql
-
-
-@pytest.fixture(scope="module")
-def panel_np(sf001):
-    rows = duck_rows(sf001, reference_sql("study_panel_build"))
-    cols = ["zone_id", "t", "month", "city", "county_name", "grp", "grp_label", "ambiguous", "value", "ln_value",
-            "post_shock", "post_reversal", "post_t", "rev_t", "event_year"]
-    return {c: np.array([r[i] for r in rows], dtype=object) for i, c in enumerate(cols)}
-
-
-def _sample(p, y):
-    keep = np.array([v is not None for v in p[y]])
-    return {k: v[keep] for k, v in p.items()}
+from tests.conftest import sample_of as _sample
 
 
 def _records(df):
