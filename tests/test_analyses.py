@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from panelfx.functions.dates import month_of_index
-from panelfx.plans import analyses, effects, reports, runs
+from panelfx.plans import analyses, effects, feed, reports, runs
 from panelfx.plans.study import load_study
 from tests.test_estimator import _oracle
 from tests.conftest import sample_of as _sample
@@ -165,3 +165,14 @@ def test_approx_distinct_zones_by_vintage(spark, data_root, folder):
         r = got[key]
         assert r["n_rows"] == row["n"]
         assert abs(r["approx_zones"] - row["z"]) <= 0.05 * row["z"] + 1e-9
+
+
+def test_study_run_as_of_vintage_refits_the_released_panel(spark, sf001, panel_np):
+    vals = {(r["zone_id"], r["period"]): r["value"] for r in feed.values_as_of_vintage(spark, sf001).collect()}
+    p = dict(panel_np)
+    p["value"] = np.array([vals.get((z, m)) for z, m in zip(p["zone_id"], p["month"])], dtype=object)
+    p["ln_value"] = np.array([math.log(v) if v is not None and v > 0 else None for v in p["value"]], dtype=object)
+    s = _sample(p, "ln_value")
+    cols, names = _trend_cols(s)
+    b, se = _fit(s, "ln_value", cols)
+    _check(runs.study_run_as_of_vintage(spark, sf001).collect(), names, b, se)

@@ -109,3 +109,19 @@ def test_multi_study_rows_equal_single_study_fit(spark, sf001):
     for r in got:
         for c in ("estimate", "std_err", "p_value", "n_obs", "n_clusters"):
             assert math.isclose(r[c], want[r["term"]][c], rel_tol=1e-8, abs_tol=1e-13), c
+
+
+def test_original_run_stacks_damage_and_series(spark, sf001):
+    rows = original.original_study_run(spark, sf001).collect()
+    damage = {(r["grp"], r["post_shock"], r["post_reversal"]): r for r in rows if r["kind"] == "damage"}
+    series = {(r["grp"], r["t"]): r for r in rows if r["kind"] == "series"}
+    assert len(damage) + len(series) == len(rows)
+    for r in original.damage_summary(spark, sf001).collect():
+        got = damage[(r["grp"], r["post_shock"], r["post_reversal"])]
+        assert got["t"] is None and math.isclose(got["mean_gap"], r["mean_gap"], rel_tol=1e-9, abs_tol=1e-9)
+    want = original.actual_vs_counterfactual(spark, sf001).collect()
+    assert len(want) == len(series)
+    for r in want:
+        got = series[(r["grp"], r["t"])]
+        for c in ("mean_actual", "mean_counterfactual"):
+            assert (got[c] is None and r[c] is None) or math.isclose(got[c], r[c], rel_tol=1e-9, abs_tol=1e-9)
