@@ -227,7 +227,8 @@ def studies_panel_frame(spark: SparkSession, wide: DataFrame, months, crosswalk:
     if len(rows) <= MAX_LITERAL_ROWS:
         areas = F.broadcast(areas)
     in_any = [(c, t) for c, t, _ in months if any(st.window_start <= t <= st.window_end for st in studies)]
-    zones = wide.select("zone_id", "city", "county_name", "state",
+    states = sorted({st.state for st in studies})
+    zones = wide.where(F.col("state").isin(states)).select("zone_id", "city", "county_name", "state",
                         F.lower(F.trim(F.col("county_name"))).alias("_ck"), *[c for c, _ in in_any])
     zones = zones.join(areas, (F.col("state") == F.col("_state")) & (F.col("_ck") == F.col("_county")))
     xw = crosswalk.select("zone_id", F.col("grp").alias("_grp"), F.col("ambiguous").alias("_amb"))
