@@ -13,6 +13,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,15 @@ from panelfx.sources.tables import read_table
 
 END_OF_TEXT = 1
 SEPARATOR = "\x01"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_200_000
 ITEMS_PER_TASK = 50_000
 
 
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct white-space-free chunk once.
 
-    Right for tokenizers that never merge across a blank or a line feed.
+    Right for tokenizers that ignore case, split letters from punctuation and
+    never merge across a blank or a line feed.
     """
 
     def __init__(self, path: str):
@@ -43,33 +45,51 @@ class WordTokenizer:
         self.cut = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode unknown chunks, many to a call, and split the ids at a separator."""
-        plain = [w for w in words if SEPARATOR not in w]
-        if len(self.cut) != 1:
-            plain = []
-        for w in set(words).difference(plain):
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode unknown chunks.
+
+        A comma or full stop after a letter is a token of its own, and ASCII letters
+        are lower-cased by the tokenizer, so such variants share one encoding.
+        """
+        parts = {}
+        for c in chunks:
+            tail = c[-1:] if c.endswith((",", ".")) and c[-2:-1].isalpha() else ""
+            word = c[:-1] if tail else c
+            parts[c] = word.lower() if word.isascii() else word, tail
+        new = {p for pair in parts.values() for p in pair}.difference(self.known)
+        self._encode_words([w for w in new if SEPARATOR not in w])
+        for w in new.difference(self.known):
             self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-        if not plain:
+        self.known.update((c, self.known[word] + self.known[tail]) for c, (word, tail) in parts.items())
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode many words to a call, and split the ids at a separator of one token."""
+        if len(self.cut) != 1 or not words:
             return
         glue = f" {SEPARATOR} "
-        lines = [glue.join(plain[i:i + 64]) + glue for i in range(0, len(plain), 64)]
+        lines = [glue.join(words[i:i + 64]) + glue for i in range(0, len(words), 64)]
         ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
         ends = np.flatnonzero(ids == self.cut[0]) * 4
         starts = np.concatenate([[0], ends[:-1] + 4])
         raw = ids.tobytes()
-        self.known.update(zip(plain, [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
+        self.known.update(zip(words, [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        self._learn(list(set().union(*chunks).difference(self.known)))
+        self._learn(set().union(*chunks).difference(self.known))
         for c in chunks:
             yield b"".join(map(self.known.__getitem__, c))
 
 
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with its known words for the next task of the same worker."""
+    return WordTokenizer(path)
+
+
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:
     """Pack ``sizes`` best-fit, largest first; returns bin and offset per item, and the bins' fill."""
     where, offset, fill = [0] * len(sizes), [0] * len(sizes), []
@@ -103,7 +123,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: s
     names = [key, "piece", "start", "length", "ids_crc32", "bin", "offset", "filled"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_file)
+        words = word_tokenizer(tokenizer_file)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         base, rows = TaskContext.get().partitionId() << 32, []
 
