@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,8 +30,12 @@ from panelfx.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, SHARD_POSTINGS = 8192, 2_000_000
-BLOCK = 32
-QUERY_BLOCK_TERMS = 1_000_000
+BLOCK = 128
+COMMON = 0.05
+QUERIES_AT_ONCE = 128
+DECIMALS = 6
+TIE = 10.0 ** -DECIMALS
+QUERY_BLOCK_TERMS = 250_000
 MAX_CACHED_WORDS = 300_000
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _INDEX = "keys binary, lengths binary, terms binary, ends binary, documents binary, counts binary"
@@ -46,7 +51,7 @@ class _Terms:
         chunks = Counter((text or "").split())
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        for chunk in chunks.keys() - self.known.keys():
+        for chunk in set(chunks).difference(self.known):
             word = _EDGE.sub("", chunk).lower()
             self.known[chunk] = xxhash.xxh3_64_intdigest(word) | 1 if word else 0
         terms = np.fromiter(map(self.known.__getitem__, chunks), np.uint64, len(chunks))
@@ -62,6 +67,10 @@ def build_shards(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         terms, found, keys = _Terms(), [], []
 
         def shard() -> pa.RecordBatch:
+            """Documents are ordered by their most frequent term and length, which keeps block maxima low."""
+            top = [int(t[c.argmax()]) if len(t) else 0 for t, c in found]
+            order = sorted(range(len(found)), key=lambda i: (top[i], len(found[i][0])))
+            found[:], keys[:] = [found[i] for i in order], [keys[i] for i in order]
             names = np.concatenate([t for t, _ in found])
             counts = np.concatenate([c for _, c in found])
             where = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
@@ -121,35 +130,47 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Shard:
-    """One shard ready for search: term weights per posting and their maxima per block."""
+    """One shard ready for search.
+
+    Lists of very common terms cannot rule out a block, so they are kept as rows of
+    a matrix.  Other lists keep their postings and the largest weight per block.
+    """
 
     def __init__(self, row: list[bytes], mean_length: float):
         self.keys, lengths = np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int64)
         self.terms, ends = np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.int64)
-        self.documents, counts = np.frombuffer(row[4], np.int32), np.frombuffer(row[5], np.int32)
-        self.weights = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[self.documents])
-        term = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        documents, counts = np.frombuffer(row[4], np.int32).astype(np.int64), np.frombuffer(row[5], np.int32)
+        weights = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[documents])
+        sizes = np.diff(ends, prepend=0)
+        term = np.repeat(np.arange(len(ends)), sizes)
+        common = sizes > COMMON * len(self.keys)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), len(self.keys)))
+        often = common[term]
+        self.matrix[self.row[term[often]], documents[often]] = weights[often]
+        term, self.documents, self.weights = term[~often], documents[~often], weights[~often]
         block = self.documents // BLOCK
-        self.run_starts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        self.run_starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
         self.run_ends = np.append(self.run_starts[1:], len(term))
         self.run_block = block[self.run_starts]
         self.run_max = np.maximum.reduceat(self.weights, self.run_starts) if len(term) else self.weights
         self.first_run = np.searchsorted(term[self.run_starts], np.arange(len(ends) + 1))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
-        """The ``k`` best (-score, key) among ``best`` and this shard; ``terms`` are sorted."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        here = np.flatnonzero(self.terms[at] == terms) if len(self.terms) else at[:0]
-        runs, owner = _ranges(self.first_run[at[here]], self.first_run[at[here] + 1])
-        if not len(runs):
-            return best
-        weight, block = weights[here][owner], self.run_block[runs]
-        bound = np.bincount(block, weight * self.run_max[runs]) * (1 + 1e-9)
+        self.block_starts = np.arange(0, len(self.keys), BLOCK)
+
+    def search(self, at: np.ndarray, weights: np.ndarray, scores: np.ndarray, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
+        """The ``k`` best (-score, key) among ``best`` and this shard.
+
+        ``at`` are the places of the query's less common terms in this shard, and
+        ``scores`` what its common terms give each document.
+        """
+        runs, owner = _ranges(self.first_run[at], self.first_run[at + 1])
+        weight, block = weights[owner], self.run_block[runs]
+        bound = np.maximum.reduceat(scores, self.block_starts)
+        bound += np.bincount(block, weight * self.run_max[runs], len(bound)) + 2 * TIE
         order = np.argsort(-bound, kind="stable")
-        order = order[:np.count_nonzero(bound)]
-        start, step = 0, 4
+        start, step = 0, 12
         while start < len(order):
-            bar = -best[-1][0] if len(best) == k else 0.0
+            bar = -best[-1][0] if len(best) == k else TIE
             todo = order[start:start + step]
             todo = todo[bound[todo] >= bar]
             if not len(todo):
@@ -158,19 +179,52 @@ class Shard:
             chosen[todo] = True
             use = np.flatnonzero(chosen[block])
             places, run = _ranges(self.run_starts[runs[use]], self.run_ends[runs[use]])
-            scores = np.bincount(self.documents[places], weight[use][run] * self.weights[places])
-            found = np.flatnonzero(scores > 0)
+            rest = np.bincount(self.documents[places], weight[use][run] * self.weights[places], len(scores))
+            total = np.where(np.repeat(chosen, BLOCK)[:len(scores)], scores + rest, 0)
+            found = np.flatnonzero(total >= bar - TIE)
             if len(found) > k:
-                found = found[scores[found] >= max(bar, np.partition(scores[found], -k)[-k])]
-            best = sorted(best + list(zip((-scores[found]).tolist(), self.keys[found].tolist())))[:k]
+                found = found[total[found] >= np.partition(total[found], -k)[-k] - TIE]
+            best = sorted(best + list(zip((-np.round(total[found], DECIMALS)).tolist(), self.keys[found].tolist())))[:k]
             start, step = start + step, step * 4
         return best
 
 
+class QueryBlock:
+    """Queries of one block: their terms and weights, one after the other."""
+
+    def __init__(self, names: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        order = np.lexsort((terms, names))
+        self.names, starts = np.unique(names[order], return_index=True)
+        self.starts = np.append(starts, len(names))
+        self.terms, self.term = np.unique(terms[order], return_inverse=True)
+        self.weights = weights[order]
+
+    def search(self, shard: Shard, k: int, best: list[list[tuple[float, int]]]) -> None:
+        """Update the ``k`` best documents of every query with those of ``shard``."""
+        if not len(shard.terms):
+            return
+        place = np.minimum(np.searchsorted(shard.terms, self.terms), len(shard.terms) - 1)
+        place[shard.terms[place] != self.terms] = -1
+        at = place[self.term]
+        row = np.where(at < 0, -1, shard.row[at])
+        for first in range(0, len(self.names), QUERIES_AT_ONCE):
+            last = min(first + QUERIES_AT_ONCE, len(self.names))
+            own = slice(self.starts[first], self.starts[last])
+            query = np.repeat(np.arange(last - first), np.diff(self.starts[first:last + 1]))
+            often = row[own] >= 0
+            common = np.zeros((last - first, len(shard.matrix)))
+            common[query[often], row[own][often]] = self.weights[own][often]
+            scores = common @ shard.matrix
+            for q in range(first, last):
+                own = slice(self.starts[q], self.starts[q + 1])
+                rare = (at[own] >= 0) & (row[own] < 0)
+                best[q] = shard.search(at[own][rare], self.weights[own][rare], scores[q - first], k, best[q])
+
+
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``k`` documents that match each query best: ``query_id, rank, doc_id, score``.
 
-    Equal scores are ordered by key.  Documents without a common word never
+    Scores equal to six decimals are ordered by key.  Documents without a common word never
     match, so a query may have fewer rows; an empty or null one has none.
     """
     spark = docs.sparkSession
@@ -200,22 +254,18 @@ def _total_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(words, pa.int64())], ["n", "words"])
 
 
-def _search_block(spark: SparkSession, shards: DataFrame, table, mean_length: float, k: int) -> DataFrame:
+def _search_block(spark: SparkSession, shards: DataFrame, table: pd.DataFrame, mean_length: float, k: int) -> DataFrame:
     """Each task's ``k`` best documents for every query of one block."""
-    table = table.assign(term=table["term"].to_numpy(np.int64).view(np.uint64)).sort_values(["query_id", "term"])
-    names, starts = np.unique(table["query_id"].to_numpy(np.int64), return_index=True)
-    shared = spark.sparkContext.broadcast((names, np.append(starts, len(table)), table["term"].to_numpy(), table["weight"].to_numpy(float)))
+    shared = spark.sparkContext.broadcast(QueryBlock(
+        table["query_id"].to_numpy(np.int64), table["term"].to_numpy(np.int64).view(np.uint64), table["weight"].to_numpy(float)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, starts, terms, weights = shared.value
-        best: list[list[tuple[float, int]]] = [[] for _ in names]
+        queries = shared.value
+        best: list[list[tuple[float, int]]] = [[] for _ in queries.names]
         for batch in batches:
             for i in range(batch.num_rows):
-                shard = Shard([c[i].as_py() for c in batch.columns], mean_length)
-                for q in range(len(names)):
-                    own = slice(starts[q], starts[q + 1])
-                    best[q] = shard.search(terms[own], weights[own], k, best[q])
-        columns = [[n for n, b in zip(names.tolist(), best) for _ in b], [d for b in best for _, d in b], [-s for b in best for s, _ in b]]
+                queries.search(Shard([c[i].as_py() for c in batch.columns], mean_length), k, best)
+        columns = [[n for n, b in zip(queries.names.tolist(), best) for _ in b], [d for b in best for _, d in b], [-s for b in best for s, _ in b]]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                           pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
 
