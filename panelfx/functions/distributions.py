@@ -2,8 +2,7 @@
 
 Applied on the Spark driver to a handful of estimates (never to panel rows):
 two-sided p-values, F-test p-values and t quantiles for confidence intervals.
-Built on the regularized incomplete beta function, evaluated by its continued
-fraction (modified Lentz method).
+Built on the regularized incomplete beta function.
 """
 
 from __future__ import annotations
@@ -11,43 +10,34 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+def _lower_part(a: float, b: float, x: float) -> float:
+    """``I_x(a, b)`` by its power series, whose terms are all positive.
+
+    ``I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) * sum over n of prod_{i<n} (a + b + i) / (a + 1 + i) * x``
+    """
+    log_front = math.lgamma(a + b) - math.lgamma(a + 1.0) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    total = term = 1.0
+    n = 0
+    while term > 1e-17 * total:
+        term *= (a + b + n) / (a + 1.0 + n) * x
+        total += term
+        n += 1
+    return math.exp(log_front) * total
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta ``I_x(a, b)``."""
+    """Regularized incomplete beta ``I_x(a, b)``.
+
+    Below the mean ``a / (a + b)`` the series keeps full relative precision, but is
+    slow where ``x`` is close to 1; there, and above the mean, the other side is summed.
+    """
     if x <= 0.0:
         return 0.0
     if x >= 1.0:
         return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+    if x <= a / (a + b) and x < 0.998:
+        return _lower_part(a, b, x)
+    return 1.0 - _lower_part(b, a, 1.0 - x)
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:

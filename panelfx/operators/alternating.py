@@ -55,8 +55,11 @@ def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: st
             prev = None
         periods = sorted(int(r["_t"]) for r in means)
         worst = max((abs(r[f"mt{j}"]) / scale[j] for r in means for j in range(nz)), default=0.0)
-        if worst <= tol or sweeps >= max_sweeps:
+        if worst <= tol:
             break
+        if sweeps >= max_sweeps:
+            cur.unpersist()
+            raise RuntimeError(f"demeaning has not settled after {max_sweeps} sweeps: {worst:.3g} is left, {tol:.3g} is allowed")
         sweeps += 1
         tbl = driver_table(spark, [tuple(r) for r in means], schema)
         if len(means) <= MAX_BROADCAST_PERIOD_ROWS:

@@ -89,6 +89,11 @@ class ModelFit:
             return None
         return float(self.vcov[ia, ib])
 
+    def rename(self, names: dict[str, str]) -> None:
+        """Give the terms other names."""
+        self.terms, self.kept, self.omitted = (tuple(names[t] for t in ts) for ts in (self.terms, self.kept, self.omitted))
+        self.beta = {names[t]: b for t, b in self.beta.items()}
+
     def require_ok(self) -> "ModelFit":
         if self.error:
             raise ValueError(self.error)

@@ -62,7 +62,6 @@ def event_study_pooled(spark: SparkSession, data_dir: str, study: str = DEFAULT_
     comparing the two shows whether pooling the groups hides diverging paths.
     """
     sp = build_study_panel(spark, data_dir, study)
-    M.require_control(sp.panel)
     frame, terms = M.pooled_event_study_design(sp.panel, sp.study)
     fit = M.fit_one(frame, "ln_value", terms).require_ok()
     recs = [{k: v for k, v in r.items() if k != "grp"} for r in event_study_records(fit, sp.study, 0)]

@@ -17,10 +17,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfx.operators.reshape import wide_to_long as reshape_long
 from panelfx.session import workspace
-from panelfx.sources.sinks import append_version, read_latest_version, read_version
+from panelfx.sources.sinks import PartitionedTable, save_table
 from panelfx.sources.tables import read_table
 from panelfx.sources.wide import read_wide_values
 
@@ -75,9 +76,10 @@ def feed_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_late_arrivals(spark: SparkSession, data_dir: str, max_days: int = 45) -> DataFrame:
     """Rows received more than ``max_days`` days after their release month began (UTC)."""
     feed = read_table(spark, data_dir, "value_feed")
-    delay_s = F.unix_timestamp("received_at") - F.unix_date("vintage").cast("long") * 86400
-    return (feed.where(delay_s > F.lit(max_days * 86400))
-            .select("zone_id", "period", "vintage", "received_at", F.floor(delay_s / 86400).cast("int").alias("delay_days")))
+    day = 86_400_000_000
+    delay = F.unix_micros("received_at") - F.unix_date("vintage").cast("long") * day
+    return (feed.where(delay > F.lit(max_days * day))
+            .select("zone_id", "period", "vintage", "received_at", F.floor(delay / day).cast("int").alias("delay_days")))
 
 
 def feed_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +115,10 @@ def quarantine_rows(feed: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release rows that fail validation, with the first failed rule, for repair."""
-    return quarantine_rows(read_table(spark, data_dir, "value_feed"), zone_states(spark, data_dir))
+def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release rows that fail validation, with the first failed rule, stored as a quarantine table for repair."""
+    rejected = quarantine_rows(read_table(spark, data_dir, "value_feed"), zone_states(spark, data_dir))
+    return save_table(rejected, f"{out_dir or workspace(spark, 'feed-quarantine')}/quarantine")
 
 
 # ---------------------------------------------------------------- merge
@@ -148,26 +151,42 @@ def merge_values(target: DataFrame, updates: DataFrame) -> DataFrame:
                     F.when(take, F.lit("feed")).otherwise(F.col("source")).alias("source"))
 
 
-def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, initial: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """Commit a new version of the stored table with ``updates`` merged in.
+MERGED_SCHEMA = T.StructType([T.StructField("zone_id", T.LongType()), T.StructField("month", T.DateType()),
+                             T.StructField("value", T.DoubleType()), T.StructField("vintage", T.DateType()),
+                             T.StructField("source", T.StringType())])
 
-    The table keeps versions (copy-on-write): a write that fails leaves the last
-    committed version in place, and rerunning the merge yields the same rows.
+
+def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Merge ``updates`` into the stored table and return it.
+
+    Only months with a new or newer value are rewritten.  A merge that stops
+    half-way leaves the table as it was, and merging the same rows again changes
+    nothing.
     """
-    current, version = read_latest_version(spark, table_path)
-    if current is None:
+    table = PartitionedTable(spark, table_path, by="month")
+    if not table.exists():
         if initial is None:
             raise ValueError(f"no table at {table_path} and no initial rows")
-        append_version(initial.select(*MERGED_COLUMNS), table_path, 1)
-        current, version = read_version(spark, table_path, 1), 1
-    append_version(merge_values(current, updates).select(*MERGED_COLUMNS), table_path, version + 1)
-    return read_version(spark, table_path, version + 1), version + 1
+        table.replace(initial.select(*MERGED_COLUMNS))
+    current = table.read(MERGED_SCHEMA)
+    held = current.select("zone_id", "month", F.col("vintage").alias("_held"), F.col("value").alias("_old"))
+    new = updates.withColumnRenamed("period", "month").join(held, ["zone_id", "month"], "left")
+    newer = F.col("_held").isNull() | (F.col("vintage") > F.col("_held")) | (
+        (F.col("vintage") == F.col("_held")) & ~F.col("value").eqNullSafe(F.col("_old")))
+    months = [r.month for r in new.where(newer).select("month").distinct().collect()]
+    if months:
+        changed = merge_values(current.where(F.col("month").isin(months)), updates.where(F.col("period").isin(months)))
+        table.replace(changed.select(*MERGED_COLUMNS))
+    return table.read(MERGED_SCHEMA)
 
 
 def feed_merge_values(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Batch upsert of the feed's newest values into the stored zone-month table."""
+    """Batch upsert of the feed's newest values into the stored zone-month table.
+
+    Release rows that the merge rejects are stored in a quarantine table beside it.
+    """
     table_path = table_path or f"{workspace(spark, 'zone-month-values')}/table"
     feed = read_table(spark, data_dir, "value_feed")
-    quarantine_rows(feed, zone_states(spark, data_dir)).write.mode("overwrite").parquet(f"{table_path}_quarantine")
-    merged, _ = merge_into_table(spark, table_path, latest_values(feed), initial=wide_target(spark, data_dir))
-    return merged
+    rejected = feed.where(~F.coalesce(is_valid(), F.lit(False)))
+    rejected.write.mode("overwrite").parquet(f"{table_path}_quarantine")
+    return merge_into_table(spark, table_path, latest_values(feed), initial=wide_target(spark, data_dir))

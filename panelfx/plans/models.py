@@ -141,12 +141,21 @@ def stack(parts: list[Part]) -> tuple[DataFrame, list[str], dict[int, tuple[str,
 def fit_parts(parts: list[Part], two_way: bool = True, same_rows: bool = False) -> PanelFit:
     """Fit several designs in one estimation pass (zone-clustered).
 
+    The models share regressor columns by position, so the stacked rows are as
+    wide as the largest model, not as all models together.
+
     ``same_rows``: every part has the same (zone, month) rows, so the month-effect
     system is built once from the first part.
     """
-    frame, terms, model_terms = stack(parts)
-    return fit_fe(frame, "_y", terms, unit=UNIT, time=TIME if two_way else None, model="_model",
-                  model_terms=model_terms, same_rows=parts[0].model if same_rows else None)
+    shared = [Part(p.model, p.frame.select(UNIT, TIME, F.col(p.y).alias("_y"), *[F.col(x).alias(f"_x{j}") for j, x in enumerate(p.terms)]),
+                   "_y", [f"_x{j}" for j in range(len(p.terms))]) for p in parts]
+    frame, terms, model_terms = stack(shared)
+    fit = fit_fe(frame, "_y", terms, unit=UNIT, time=TIME if two_way else None, model="_model",
+                 model_terms=model_terms, same_rows=parts[0].model if same_rows else None)
+    for p in parts:
+        if p.model in fit.models:
+            fit.models[p.model].rename({f"_x{j}": x for j, x in enumerate(p.terms)})
+    return fit
 
 
 def scan_frame(panel: DataFrame, months: list[int], at: str = "_at") -> DataFrame:
@@ -171,16 +180,9 @@ def fit_one(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) ->
 
 def fit_trend_break(panel: DataFrame, reversal: int | None = None, groups=TREATED_GROUPS) -> ModelFit:
     """The main model: log value on group slopes after shock and reversal, zone and month effects."""
-    require_control(panel)
     return fit_one(trend_break_design(panel, groups, reversal), "ln_value", trend_break_terms(groups))
 
 
-def require_control(panel: DataFrame) -> None:
-    """Difference-in-differences needs untreated zones to compare with."""
-    if not panel.where((F.col("grp") == 0) & F.col("ln_value").isNotNull()).limit(1).collect():
-        raise ValueError("the panel has no control zone with a usable value; a comparison group is required")
-
-
 def planted_panel(panel: DataFrame, group: int = 1, post_slope: float = -0.02, rev_slope: float = 0.02) -> DataFrame:
     """The panel with known slopes added to one group's log values."""
     add = F.lit(post_slope) * F.col("post_t") + F.lit(rev_slope) * F.col("rev_t")

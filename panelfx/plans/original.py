@@ -113,14 +113,16 @@ def original_study_run(spark: SparkSession, data_dir: str, study: str = DEFAULT_
     _, cf = _counterfactual_panel(spark, data_dir, study)
     stored = save_table(cf.select("zone_id", "t", "grp", "post_shock", "post_reversal", "value", "xb", "zone_effect",
                                   "fitted", "counterfactual", "gap"), f"{out_dir}/counterfactual")
-    dmg = damage_frame(stored).select(F.lit("damage").alias("kind"), F.col("grp").cast("int").alias("grp"),
+    damage = save_table(damage_frame(stored), f"{out_dir}/damage")
+    series = save_table(series_frame(stored), f"{out_dir}/series")
+    dmg = damage.select(F.lit("damage").alias("kind"), F.col("grp").cast("int").alias("grp"),
                                       F.col("post_shock").cast("int").alias("post_shock"),
                                       F.col("post_reversal").cast("int").alias("post_reversal"),
                                       F.lit(None).cast("int").alias("t"), "mean_gap",
                                       F.lit(None).cast("double").alias("mean_actual"),
                                       F.lit(None).cast("double").alias("mean_counterfactual"))
-    ser = series_frame(stored).select(F.lit("series").alias("kind"), F.col("grp").cast("int").alias("grp"),
+    ser = series.select(F.lit("series").alias("kind"), F.col("grp").cast("int").alias("grp"),
                                       F.lit(None).cast("int").alias("post_shock"),
                                       F.lit(None).cast("int").alias("post_reversal"), F.col("t").cast("int").alias("t"),
                                       F.lit(None).cast("double").alias("mean_gap"), "mean_actual", "mean_counterfactual")
-    return save_table(dmg.unionByName(ser), f"{out_dir}/tables")
+    return dmg.unionByName(ser)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelfx.functions.dates import month_index
 from panelfx.operators.fixed_effects import fit_fe
 from panelfx.operators.inference import coefficient_records
+from panelfx.operators.joins import assert_unique_keys
 from panelfx.operators.permute import permute_labels
 from panelfx.plans import models as M
 from panelfx.plans.analyses import placebo_records
@@ -59,7 +60,6 @@ def revised_study_run(spark: SparkSession, data_dir: str, study: str = DEFAULT_S
     parts.append(M.Part(6, M.trend_break_design(panel.where("ambiguous = 0")), "ln_value", tb))
     frame, terms = M.placebo_design(panel, st, st.placebo)
     parts.append(M.Part(7, frame, "ln_value", terms))
-    M.require_control(panel)
     fits = {m: f.require_ok() for m, f in M.fit_parts(parts).models.items()}
 
     recs = []
@@ -90,14 +90,19 @@ def multi_study_trend_break(spark: SparkSession, data_dir: str) -> DataFrame:
     studies = sorted(load_studies(spark, data_dir).values(), key=lambda s: s.study_id)
     xw = build_crosswalk(spark, read_table(spark, data_dir, "corridor_hits"), reports=False).table
     wide, months = read_wide_values(spark, data_dir)
-    fits = {}
+    fits, comparable = {}, set()
     if studies:
-        frame = M.trend_break_design(studies_panel_frame(spark, wide, months, xw, studies))
+        in_states = wide.where(F.col("state").isin(sorted({s.state for s in studies})))
+        assert_unique_keys({"study zones": in_states, "crosswalk": xw}, ["zone_id"])
+        panels = studies_panel_frame(spark, wide, months, xw, studies)
+        zones = panels.groupBy("_model").agg(F.count_distinct("zone_id").alias("n"), F.max("grp").alias("grp"))
+        comparable = {r["_model"] for r in zones.where("n >= 2 and grp > 0").collect()}
+        frame = M.trend_break_design(panels)
         fits = fit_fe(frame, "ln_value", M.trend_break_terms(), unit=M.UNIT, time=M.TIME, model="_model").models
     recs = []
     for i, st in enumerate(studies):
         fit = fits.get(i)
-        if fit is None or fit.error or not fit.kept:
+        if fit is None or i not in comparable:
             continue
         recs += [dict(study_id=st.study_id, **_short(c)) for c in coefficient_records(fit)]
     return records_frame(spark, recs, "study_id string, " + ESTIMATES_DDL.split(", ", 1)[1])

@@ -23,7 +23,7 @@ from panelfx.operators.joins import assert_unique_keys
 from panelfx.session import workspace
 from panelfx.sources.literal import MAX_LITERAL_ROWS, small_table
 from panelfx.sources.sinks import save_bucketed, save_table
-from panelfx.sources.tables import read_table
+from panelfx.sources.tables import input_state, read_table
 from panelfx.sources.wide import read_wide_values
 
 DEFAULT_STUDY = "metro_corridor"
@@ -38,12 +38,10 @@ TREATED_GROUPS = (1, 2, 3)
 ROWS_PER_BUCKET = 1_000_000
 
 
-def panel_buckets(spark: SparkSession, rows: int) -> int:
-    """Buckets of the stored panel: enough for about a million rows each, at most the
-    session's shuffle partitions.  Fits keyed by zone then read co-partitioned data
-    without a shuffle."""
-    limit = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    return max(1, min(limit, -(-rows // ROWS_PER_BUCKET)))
+def panel_buckets(rows: int) -> int:
+    """Buckets of the stored panel, about a million rows each.  Fits keyed by zone then
+    read co-partitioned data without a shuffle."""
+    return max(1, -(-rows // ROWS_PER_BUCKET))
 
 
 @dataclass(frozen=True)
@@ -262,7 +260,7 @@ def clear_cache() -> None:
 def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = DEFAULT_STUDY,
                       crosswalk: DataFrame | None = None, *, county_filter: bool = True,
                       reuse: bool = True) -> StudyPanel:
-    """Build, validate and store the study panel; reuse a stored one for the same inputs.
+    """Build, validate and store the study panel; reuse a stored one for the same, unchanged inputs.
 
     Validation: zone ids of the study zones and of the crosswalk must be unique and
     non-null (one job over zone-level rows, not zone-months).  The panel is stored
@@ -270,7 +268,8 @@ def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = D
     another shuffle.
     """
     st = study if isinstance(study, Study) else load_study(spark, data_dir, study)
-    key = (id(spark), data_dir, st, county_filter, crosswalk is None)
+    key = (id(spark), data_dir, st, county_filter, crosswalk is None,
+           input_state(spark, data_dir, ["zone_values_wide", "corridor_hits"]))
     if reuse and key in _PANELS:
         return _PANELS[key]
     out = workspace(spark, f"panel-{st.study_id}")
@@ -281,7 +280,7 @@ def build_study_panel(spark: SparkSession, data_dir: str, study: str | Study = D
     counts = assert_unique_keys({"study zones": zones, "crosswalk": crosswalk}, ["zone_id"])
     frame = panel_frame(wide, months, crosswalk, st, county_filter=county_filter)
     panel = save_bucketed(frame, f"{out}/panel", "zone_id",
-                          panel_buckets(spark, counts["study zones"] * (st.window_end - st.window_start + 1)),
+                          panel_buckets(counts["study zones"] * (st.window_end - st.window_start + 1)),
                           sort_by=["zone_id", "t"])
     sp = StudyPanel(study=st, panel=panel, crosswalk=crosswalk, path=f"{out}/panel")
     if reuse:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -16,3 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def input_state(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """A number that changes when a file of the named tables is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in names]))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return int(files.agg(F.sum(state)).first()[0] or 0)

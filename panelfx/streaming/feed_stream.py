@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +30,8 @@ from panelfx.functions.design import log_outcome
 from panelfx.operators.joins import restrict_to_keys
 from panelfx.plans.feed import is_valid
 from panelfx.session import workspace
-from panelfx.sources.sinks import append_version, read_latest_version, read_version
+from panelfx.sources.sinks import PartitionedTable
+from panelfx.sources.tables import table_path
 
 FEED_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
@@ -79,7 +81,14 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-FEED_FILE = "value_feed.parquet"
+def feed_source(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
+    """Where to stream the ``value_feed`` table from, whether it is a folder of files or a single file."""
+    path = table_path(data_dir, "value_feed")
+    name = path.rsplit("/", 1)[1]
+    files = spark.read.schema(FEED_SCHEMA).parquet(path).inputFiles()
+    if [f.rsplit("/", 1)[1] for f in files] == [name]:
+        return {"source": data_dir, "file_glob": name}
+    return {"source": path, "file_glob": None}
 
 
 def _batch_writer(path: str):
@@ -123,10 +132,19 @@ def latest_values_stream(spark: SparkSession, source: str, job: StreamJob, *, zo
     return q_main, q_bad
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def read_updates(spark: SparkSession, path: str) -> DataFrame | None:
+    """What a stream's batches have written; none if no batch has run yet."""
     try:
-        log = spark.read.parquet(path)
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    log = read_updates(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
     cols = [c for c in schema.fieldNames() if c not in keys]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("b"))
@@ -146,7 +164,7 @@ def current_latest_values(spark: SparkSession, job: StreamJob) -> DataFrame:
 def feed_latest_values(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Streaming job: newest valid value per zone and month as release rows arrive."""
     job = StreamJob(job_dir or workspace(spark, "latest-values"))
-    latest_values_stream(spark, data_dir, job, file_glob=FEED_FILE)
+    latest_values_stream(spark, job=job, **feed_source(spark, data_dir))
     return current_latest_values(spark, job)
 
 
@@ -174,9 +192,8 @@ def arrival_counts_stream(spark: SparkSession, source: str, job: StreamJob, *, m
 
 
 def current_arrival_counts(spark: SparkSession, job: StreamJob) -> DataFrame:
-    try:
-        log = spark.read.parquet(job.updates)
-    except Exception:
+    log = read_updates(spark, job.updates)
+    if log is None:
         return spark.createDataFrame([], "day date, state string, n_rows bigint, n_null bigint, n_zones bigint")
     return log.groupBy("day", "state").agg(F.sum("n_rows").cast("long").alias("n_rows"),
                                            F.sum("n_null").cast("long").alias("n_null"),
@@ -186,7 +203,7 @@ def current_arrival_counts(spark: SparkSession, job: StreamJob) -> DataFrame:
 def feed_arrival_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Streaming monitor: rows, null values and distinct zones arriving per UTC day and state."""
     job = StreamJob(job_dir or workspace(spark, "arrivals"))
-    arrival_counts_stream(spark, data_dir, job, file_glob=FEED_FILE)
+    arrival_counts_stream(spark, job=job, **feed_source(spark, data_dir))
     return current_arrival_counts(spark, job)
 
 
@@ -204,22 +221,33 @@ def stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corrido
 
     sp = build_study_panel(spark, data_dir, study)
     job = StreamJob(job_dir or workspace(spark, f"panel-stream-{sp.study.study_id}"))
-    latest_values_stream(spark, data_dir, job, zones=sp.panel.select("zone_id"), file_glob=FEED_FILE)
+    latest_values_stream(spark, job=job, zones=sp.panel.select("zone_id"), **feed_source(spark, data_dir))
     return upsert_panel(spark, f"{job.base}/panel", sp.panel, current_latest_values(spark, job))
 
 
+PANEL_SCHEMA = T.StructType([T.StructField("zone_id", T.LongType()), T.StructField("t", T.IntegerType()),
+                            T.StructField("grp", T.IntegerType()), T.StructField("ambiguous", T.IntegerType()),
+                            T.StructField("value", T.DoubleType()), T.StructField("ln_value", T.DoubleType())])
+
+
 def upsert_panel(spark: SparkSession, path: str, base: DataFrame, latest: DataFrame) -> DataFrame:
-    """Commit the panel with the stream's current values as the next version of the stored panel.
+    """Bring the stored panel up to date with the stream's current values and return it.
 
-    Versions are copy-on-write (see ``panelfx.sources.sinks``): a rerun after a stop
-    commits the same rows again, and readers always see a complete version.
+    The first call stores the whole panel, later ones rewrite only the months in
+    which a value has changed.
     """
-    _, version = read_latest_version(spark, path)
-    append_version(panel_with_feed(base, latest), path, version + 1)
-    return read_version(spark, path, version + 1)
+    table = PartitionedTable(spark, path, by="t")
+    now = panel_with_feed(base, latest)
+    if table.exists():
+        changed = now.exceptAll(table.read(PANEL_SCHEMA)).select("t").distinct()
+        now = now.where(F.col("t").isin([r.t for r in changed.collect()]))
+    table.replace(now)
+    return table.read(PANEL_SCHEMA)
 
 
+def feed_stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corridor", job_dir: str | None = None) -> DataFrame:
+    """Streaming job keeping the study panel's values current from arriving releases.
 
-def feed_stream_panel(spark: SparkSession, data_dir: str, study: str = "metro_corridor") -> DataFrame:
-    """Streaming job keeping the study panel's values current from arriving releases."""
-    return stream_panel(spark, data_dir, study)
+    A later call with the same ``job_dir`` resumes from its checkpoint.
+    """
+    return stream_panel(spark, data_dir, study, job_dir)

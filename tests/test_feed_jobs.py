@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from panelfx.plans import feed
+from panelfx.sources.sinks import PartitionedTable
 from panelfx.streaming import feed_stream as fs
 from tests.conftest import assert_same_rows
 
@@ -72,3 +74,68 @@ def test_arrival_day_is_utc_whatever_the_session_zone(spark):
         assert df.select(F.to_date("ts")).first()[0] == dt.date(2020, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _table_folder(spark, sf: str, tables: list[str], files: int) -> str:
+    """A data folder in which each table is itself a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="panelfx-tables-")
+    for name in tables:
+        spark.read.parquet(f"{sf}/{name}.parquet").repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+STUDY_TABLES = ["value_feed", "zone_values_wide", "corridor_hits", "study_areas", "study_dates"]
+
+
+def test_streams_read_a_feed_stored_as_a_folder(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    folder = _table_folder(spark, sf, STUDY_TABLES, 3)
+    for job in (fs.feed_latest_values, fs.feed_arrival_counts, fs.feed_stream_panel):
+        want = [tuple(r) for r in job(spark, sf).collect()]
+        assert want
+        assert_same_rows([tuple(r) for r in job(spark, folder).collect()], want)
+
+
+def test_panel_stream_resumes_from_its_folder(spark, data_root):
+    folder = _table_folder(spark, f"{data_root}/sf0.001", STUDY_TABLES, 3)
+    job = tempfile.mkdtemp(prefix="panelfx-job-")
+    first = fs.feed_stream_panel(spark, folder, job_dir=job)
+    zone, t, old = first.where("value is not null").select("zone_id", "t", "value").first()
+    raised = (spark.read.parquet(f"{folder}/value_feed.parquet").limit(1)
+              .selectExpr(f"{zone}L AS zone_id", "state", f"add_months(date'1960-01-01', {t}) AS period", f"{2 * old}D AS value",
+                          "date'2031-01-01' AS vintage", "received_at"))
+    raised.write.mode("append").parquet(f"{folder}/value_feed.parquet")
+    second = fs.feed_stream_panel(spark, folder, job_dir=job)
+    assert second.count() == first.count()
+    assert second.where(f"zone_id = {zone} and t = {t}").first()["value"] == 2 * old
+    assert second.exceptAll(first).count() == 1
+
+
+def test_partitioned_table_ignores_what_a_stopped_write_left(spark):
+    path = f"{tempfile.mkdtemp(prefix='panelfx-table-')}/t"
+    table = PartitionedTable(spark, path, by="m")
+    rows = spark.createDataFrame([(m, k, 1.0) for m in range(4) for k in range(50)] + [(None, 1, 1.0)], "m int, k int, v double")
+    assert not table.exists() and table.read(rows.schema).count() == 0
+    table.replace(rows)
+    rows.where("m = 2").withColumn("v", F.lit(9.0)).write.parquet(f"{path}/data/stopped/_part=2")
+    assert_same_rows([tuple(r) for r in table.read(rows.schema).collect()], [tuple(r) for r in rows.collect()])
+    before = {f for f in table.read(rows.schema).inputFiles()}
+    table.replace(rows.where("m = 2").withColumn("v", F.lit(5.0)))
+    now = table.read(rows.schema)
+    assert now.count() == 201 and now.where("v = 5").count() == now.where("m = 2").count() == 50
+    assert len(before - set(now.inputFiles())) == 1
+
+
+def test_merge_quarantines_only_rejected_rows(spark, sf001):
+    path = f"{tempfile.mkdtemp(prefix='panelfx-merge-')}/table"
+    feed.feed_merge_values(spark, sf001, table_path=path)
+    rows = spark.read.parquet(f"{sf001}/value_feed.parquet")
+    assert spark.read.parquet(f"{path}_quarantine").count() == rows.count() - rows.where(feed.is_valid()).count()
+
+
+def test_late_arrivals_count_fractions_of_a_second(spark):
+    folder = tempfile.mkdtemp(prefix="panelfx-late-")
+    spark.sql("""SELECT 1L AS zone_id, 'AZ' AS state, date'2020-01-01' AS period, 1.0D AS value, date'2020-02-01' AS vintage,
+                 explode(array(timestamp'2020-03-17 00:00:00', timestamp'2020-03-17 00:00:00.5')) AS received_at""") \
+        .write.parquet(f"{folder}/value_feed.parquet")
+    assert [r.delay_days for r in feed.feed_late_arrivals(spark, folder, max_days=45).collect()] == [45]
