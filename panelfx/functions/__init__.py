@@ -3,7 +3,6 @@
 from panelfx.functions.dates import format_month, month_index, month_index_of, month_start, month_of_index
 from panelfx.functions.design import (
     event_time,
-    expand_factors,
     group_slopes,
     hinge_trend,
     log_outcome,
@@ -17,7 +16,6 @@ __all__ = [
     "month_start",
     "month_of_index",
     "event_time",
-    "expand_factors",
     "group_slopes",
     "hinge_trend",
     "log_outcome",

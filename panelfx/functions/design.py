@@ -6,9 +6,9 @@ scan by whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -39,30 +39,7 @@ def event_time(t: Column | str, at: int | Column, width: int = 12) -> Column:
     return F.floor((_col(t) - F.lit(at)) / F.lit(width)).cast("int")
 
 
-def group_slopes(trend: Column | str, group: Column | str, groups: Iterable[int]) -> list[Column]:
-    """``trend * [group == g]`` for each treated group ``g``; the control level gets no column."""
+def group_slopes(trend: Column | str, group: Column | str, groups: Iterable[int], prefix: str) -> list[Column]:
+    """``<prefix>_g<g> = trend * [group == g]`` for each treated group ``g``; the control level gets no column."""
     tr, g = _col(trend), _col(group)
-    return [tr * (g == F.lit(level)).cast("int") for level in groups]
-
-
-def expand_factors(df: DataFrame, a: str, b: str | None = None, base: int | None = None,
-                   levels: Sequence[int] | None = None, prefix: str | None = None) -> tuple[DataFrame, list[str]]:
-    """Indicator columns for the levels of ``a`` (base level left out), times 0/1 column ``b``.
-
-    Without ``levels`` the distinct non-null levels are read from the data (one small job).
-    Returns the frame with the new columns and their names in ascending level order.
-    """
-    if levels is None:
-        levels = sorted(r[0] for r in df.select(a).where(F.col(a).isNotNull()).distinct().collect())
-    prefix = prefix or (f"{a}_x_{b}" if b else a)
-    names, cols = [], []
-    for lv in levels:
-        if base is not None and lv == base:
-            continue
-        ind = (F.col(a) == F.lit(lv)).cast("int")
-        if b is not None:
-            ind = ind * F.col(b).cast("int")
-        name = f"{prefix}_{'m' if lv < 0 else ''}{abs(lv)}"
-        names.append(name)
-        cols.append(F.coalesce(ind, F.lit(0)).alias(name) if b is None else ind.alias(name))
-    return df.select("*", *cols), names
+    return [(tr * (g == F.lit(level)).cast("int")).alias(f"{prefix}_g{level}") for level in groups]

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfx.functions.design import hinge_trend, log_outcome
+from panelfx.functions.design import group_slopes, hinge_trend, log_outcome
 from panelfx.operators.fixed_effects import ModelFit, PanelFit, fit_fe
 from panelfx.plans.study import TREATED_GROUPS, Study
 
@@ -46,31 +46,25 @@ def trend_break_terms(groups=TREATED_GROUPS) -> list[str]:
 def trend_break_design(panel: DataFrame, groups=TREATED_GROUPS, reversal: int | Column | None = None) -> DataFrame:
     """Add ``post_g`` and ``rev_g`` columns; ``reversal`` rebuilds the reversal hinge at another month."""
     rev = hinge_trend(TIME, reversal) if reversal is not None else F.col("rev_t")
-    cols = [(F.col("post_t") * (F.col("grp") == g).cast("int")).alias(f"post_g{g}") for g in groups]
-    cols += [(rev * (F.col("grp") == g).cast("int")).alias(f"rev_g{g}") for g in groups]
-    return panel.select("*", *cols)
+    return panel.select("*", *group_slopes("post_t", "grp", groups, "post"), *group_slopes(rev, "grp", groups, "rev"))
 
 
 def log_step_design(panel: DataFrame, groups=TREATED_GROUPS) -> tuple[DataFrame, list[str]]:
-    cols = [(F.col("post_shock") * (F.col("grp") == g).cast("int")).alias(f"shock_g{g}") for g in groups]
-    cols += [(F.col("post_reversal") * (F.col("grp") == g).cast("int")).alias(f"rev_g{g}") for g in groups]
+    cols = group_slopes("post_shock", "grp", groups, "shock") + group_slopes("post_reversal", "grp", groups, "rev")
     names = [f"shock_g{g}" for g in groups] + [f"rev_g{g}" for g in groups]
     return panel.select("*", *cols), names
 
 
 def levels_step_design(panel: DataFrame, groups=TREATED_GROUPS) -> tuple[DataFrame, list[str]]:
     names = ["post_shock", "post_reversal"]
-    cols = []
+    cols = group_slopes("post_shock", "grp", groups, "shock") + group_slopes("post_reversal", "grp", groups, "rev")
     for g in groups:
-        cols.append((F.col("post_shock") * (F.col("grp") == g).cast("int")).alias(f"shock_g{g}"))
-        cols.append((F.col("post_reversal") * (F.col("grp") == g).cast("int")).alias(f"rev_g{g}"))
         names += [f"shock_g{g}", f"rev_g{g}"]
     return panel.select("*", *cols), names
 
 
 def placebo_design(panel: DataFrame, study: Study, fake: int | Column, groups=TREATED_GROUPS) -> tuple[DataFrame, list[str]]:
-    h = hinge_trend(TIME, fake)
-    cols = [(h * (F.col("grp") == g).cast("int")).alias(f"fake_g{g}") for g in groups]
+    cols = group_slopes(hinge_trend(TIME, fake), "grp", groups, "fake")
     return panel.where(F.col(TIME) < study.shock).select("*", *cols), [f"fake_g{g}" for g in groups]
 
 

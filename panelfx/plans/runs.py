@@ -31,7 +31,7 @@ from panelfx.plans.study import (
     load_studies,
     studies_panel_frame,
 )
-from panelfx.operators.inference import linear_combination
+from panelfx.operators.inference import linear_combination, stack_estimates
 from panelfx.session import workspace
 from panelfx.sources.sinks import save_table
 from panelfx.sources.tables import read_table
@@ -67,8 +67,8 @@ def revised_study_run(spark: SparkSession, data_dir: str, study: str = DEFAULT_S
         for r in event_study_records(fits[i], st, g):
             recs.append(dict(model=f"es_g{g}", term=f"event_year_{r['event_year']}", **{
                 k: r[k] for k in ("estimate", "std_err", "p_value", "n_obs", "n_clusters")}))
-    for m, name in ((3, "main"), (4, "contrast_2v3"), (5, "alt_reversal"), (6, "unambiguous")):
-        recs += [dict(model=name, **_short(c)) for c in coefficient_records(fits[m])]
+    named = {"main": fits[3], "contrast_2v3": fits[4], "alt_reversal": fits[5], "unambiguous": fits[6]}
+    recs += [dict(model=c["model"], **_short(c)) for c in stack_estimates(named)]
     recs += [dict(model="placebo", **_short(c)) for c in placebo_records(fits[7])]
     estimates = save_table(records_frame(spark, recs, ESTIMATES_DDL), f"{out_dir}/estimates")
 

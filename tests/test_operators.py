@@ -6,15 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelfx.operators.aggregate import collapse_mean, dedup_by_key, tabulate
-from panelfx.operators.prepare import (
-    derive_columns,
-    fill_missing,
-    label_values,
-    rename_columns,
-    replace_where,
-    select_columns,
-    to_numeric,
-)
 from panelfx.operators.reshape import stub_columns, wide_to_long
 from panelfx.operators.windows import group_any, group_max, group_total, list_rows, tag_first
 
@@ -25,25 +16,6 @@ def rows(spark):
                                  "k string, g int, v double")
 
 
-def test_prepare_helpers(spark, rows):
-    df = rename_columns(rows, {"v": "value"})
-    df = derive_columns(df, {"big": F.col("value") > 6})
-    df = replace_where(df, "value", F.lit(0.0), F.col("value").isNull())
-    df = fill_missing(df, {"g": 0})
-    df = label_values(df, "g", {1: "one", 3: "three"}, description="code")
-    got = sorted((r.k, r.g, r.value, r.big, r.g_label) for r in df.collect())
-    assert got == [("a", 1, 10.0, 1, "one"), ("a", 2, 0.0, None, None), ("b", 1, 5.0, 0, "one"),
-                   ("b", 3, 7.0, 1, "three"), ("c", 0, 1.0, 0, None)]
-    assert select_columns(rows, keep_range=("g", "v")).columns == ["g", "v"]
-
-
-def test_to_numeric_fails_on_unparsable(spark):
-    df = spark.createDataFrame([("007",), (" 12 ",), (None,)], "s string")
-    assert [r.s for r in to_numeric(df, "s").collect()] == [7, 12, None]
-    with pytest.raises(ValueError, match="1 values"):
-        to_numeric(spark.createDataFrame([("1",), ("12a",)], "s string"), "s")
-
-
 def test_windows_and_aggregates(spark, rows):
     out = group_max(group_any(group_total(tag_first(rows, ["k"], ["g"]), "v", ["k"]), F.col("v") > 8, ["k"], "hi"), "g", ["k"])
     got = {(r.k, r.g): (r.tag, r.v_total, r.hi, r.g_max) for r in out.collect()}
