@@ -24,7 +24,7 @@ from panelfx.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity chain rejects; null and empty texts stay."""
     chain = train_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(toxicity_scores(chain, F.col("text"))["toxic"] < 0.5)
+    return docs.where(toxicity_scores(chain, F.col("text"))["toxic"] < chain.cuts[-1])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

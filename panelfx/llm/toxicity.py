@@ -38,11 +38,16 @@ CONTEMPT_WORDS = ["disgusting", "pathetic", "trash", "worthless"]
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Fitted chain: word index, and per category its weights (words, earlier categories, constant)."""
+    """Fitted chain: word index, and per category its weights (words, earlier categories, constant).
+
+    ``cuts`` are the probabilities from which a category counts as present; they
+    make the fewest errors on held-out rows.
+    """
 
     words: dict[str, int]
     categories: tuple[str, ...]
     weights: tuple[np.ndarray, ...]
+    cuts: tuple[float, ...]
 
 
 @dataclass(frozen=True)
@@ -98,9 +103,20 @@ def _fit(x: Sparse, earlier: np.ndarray, y: np.ndarray, use: np.ndarray, n_words
     return w
 
 
+def _best_cut(p: np.ndarray, y: np.ndarray) -> float:
+    """The probability that separates the classes with the fewest errors, in the middle of the best range."""
+    order = np.argsort(p)
+    p, y = np.concatenate([[0.0], p[order], [1.0]]), y[order]
+    errors = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
+    errors = np.where(np.diff(p) > 0, errors, np.inf)
+    best = np.flatnonzero(errors == errors.min())
+    widest = best[np.argmax(p[best + 1] - p[best])]
+    return float(p[widest] + p[widest + 1]) / 2
+
+
 def fit_chain(x: Sparse, labels: np.ndarray, folds: np.ndarray, words: Sequence[str], categories: Sequence[str]) -> ToxicityChain:
     """Fit one link per category (column of ``labels``), feeding it the out-of-fold probabilities of those before."""
-    earlier, weights = np.zeros((len(labels), 0)), []
+    earlier, weights, cuts = np.zeros((len(labels), 0)), [], []
     for c in range(len(categories)):
         y = labels[:, c].astype(float)
         weights.append(_fit(x, earlier, y, np.ones(len(y)), len(words)))
@@ -108,8 +124,9 @@ def fit_chain(x: Sparse, labels: np.ndarray, folds: np.ndarray, words: Sequence[
         for fold in range(FOLDS):
             out = folds == fold
             held_out[out] = _predict(x, earlier, _fit(x, earlier, y, (~out).astype(float), len(words)))[out]
+        cuts.append(_best_cut(held_out, y))
         earlier = np.column_stack([earlier, held_out])
-    return ToxicityChain({w: i for i, w in enumerate(words)}, tuple(categories), tuple(weights))
+    return ToxicityChain({w: i for i, w in enumerate(words)}, tuple(categories), tuple(weights), tuple(cuts))
 
 
 def _features(texts: Sequence[str | None], words: dict[str, int]) -> Sparse:
@@ -144,7 +161,8 @@ def train_toxicity_chain(examples: DataFrame, categories: Sequence[str], *, key:
     total, hits = len(labelled), int((labelled.iloc[:, 1:].max(axis=1) > 0).sum()) if len(labelled) else 0
     if not hits or hits == total:
         constant = np.array([35.0 if hits else -35.0])
-        return ToxicityChain({}, tuple(categories), tuple(np.append(np.zeros(i), constant) for i in range(len(categories))))
+        weights = tuple(np.append(np.zeros(i), constant) for i in range(len(categories)))
+        return ToxicityChain({}, tuple(categories), weights, (0.5,) * len(categories))
     any_flag = F.greatest(*flags, F.lit(0)).alias("hit")
     counts = stored(examples.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), any_flag)
                     .mapInPandas(count, "key long, word string, n int, hit int"), "toxicity-words")
@@ -199,10 +217,10 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     return train_toxicity_chain(labelled_examples(docs, labels), ["insult", "contempt", "toxic"])
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its probability of each category and the decision ``toxic``."""
     docs = read_table(spark, data_dir, "documents")
     chain = train_on_labels(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", toxicity_scores(chain, F.col("text")).alias("p"))
-    return scored.select("doc_id", (F.col("p.toxic") >= threshold).alias("toxic"), F.col("p.toxic").alias("p_toxic"),
+    return scored.select("doc_id", (F.col("p.toxic") >= chain.cuts[-1]).alias("toxic"), F.col("p.toxic").alias("p_toxic"),
                          F.col("p.insult").alias("p_insult"), F.col("p.contempt").alias("p_contempt"))

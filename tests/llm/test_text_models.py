@@ -29,10 +29,10 @@ def test_toxicity_on_held_out_texts(spark):
     chain = train_toxicity_chain(frame.where("doc_id < 600"), ["rude", "vile", "toxic"])
     assert [len(w) - len(chain.words) - 1 for w in chain.weights] == [0, 1, 2]
     test = frame.where("doc_id >= 600").select("rude", "vile", "toxic", toxicity_scores(chain, F.col("text")).alias("p"))
-    right = sum((r.p[c] >= 0.5) == bool(r[c]) for r in test.collect() for c in ("rude", "vile", "toxic"))
+    right = sum((r.p[c] >= cut) == bool(r[c]) for r in test.collect() for c, cut in zip(chain.categories, chain.cuts))
     assert right >= 0.98 * 900
     odd = spark.createDataFrame([(None,), ("",), ("??",)], "text string").select(toxicity_scores(chain, F.col("text")).alias("p"))
-    assert all(r.p.toxic < 0.5 for r in odd.collect())
+    assert all(r.p.toxic < chain.cuts[-1] for r in odd.collect())
 
 
 def test_toxicity_without_examples_rejects_nothing(spark):
