@@ -167,7 +167,8 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, i
     if not table.exists():
         if initial is None:
             raise ValueError(f"no table at {table_path} and no initial rows")
-        table.replace(initial.select(*MERGED_COLUMNS))
+        table.replace(merge_values(initial, updates).select(*MERGED_COLUMNS))
+        return table.read(MERGED_SCHEMA)
     current = table.read(MERGED_SCHEMA)
     held = current.select("zone_id", "month", F.col("vintage").alias("_held"), F.col("value").alias("_old"))
     new = updates.withColumnRenamed("period", "month").join(held, ["zone_id", "month"], "left")

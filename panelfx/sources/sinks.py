@@ -81,9 +81,9 @@ class PartitionedTable:
         version, folders = self._folders()
         new = f"{self.path}/data/{uuid.uuid4().hex}"
         part = F.coalesce(F.col(self.by).cast("string"), F.lit("null"))
-        rows.withColumn("_part", part).repartition("_part").write.partitionBy("_part").parquet(new)
-        written = self.spark.read.parquet(new) if not rows.isEmpty() else None
-        names = [r[0] for r in written.select(F.col("_part").cast("string")).distinct().collect()] if written else []
+        parted = rows.withColumn("_part", part).repartition("_part")
+        parted.write.partitionBy("_part").parquet(new)
+        names = [r[0] for r in self.spark.read.schema(parted.schema).parquet(new).select("_part").distinct().collect()]
         folders |= {name: f"{new}/_part={name}" for name in names}
         commit = [(version + 1, name, folder) for name, folder in sorted(folders.items())] or [(version + 1, None, None)]
         self.spark.createDataFrame(commit, self.COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
