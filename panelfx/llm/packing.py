@@ -26,7 +26,7 @@ from panelfx.sources.tables import read_table
 
 END_OF_TEXT = 1
 SEPARATOR = "\x01"
-MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_WORDS = 900_000
 ITEMS_PER_TASK = 50_000
 
 
