@@ -46,13 +46,37 @@ def _bare(chunk: str) -> str:
 
 
 def _chunks(text: str) -> list[str]:
-    return text.replace("\n", " \n ").split(" ")
+    return text.replace("\t", " ").replace("\r", " ").replace("\n", " \n ").split(" ")
+
+
+def _titled(bare: str) -> bool:
+    return bare[0].isupper() and bare[1:].islower()
+
+
+def _ends_sentence(chunk: str) -> bool:
+    return chunk == "\n" or chunk.endswith((".", "!", "?", ":"))
+
+
+def _names(texts: list[str]) -> set[str]:
+    """Words that are titled wherever they occur, and not only where a sentence starts."""
+    inside, other = set(), set()
+    for text in texts:
+        first = True
+        for chunk in _chunks(text):
+            bare = _bare(chunk)
+            if bare and not _titled(bare):
+                other.add(bare.lower())
+            elif bare and not first:
+                inside.add(bare.lower())
+            first = _ends_sentence(chunk) or (first and not bare)
+    return inside - other
 
 
 @dataclass
 class TemplateIndex:
     """Template windows of one block of benchmark items."""
 
+    names: set[str] = field(default_factory=set)
     words: dict[str, int] = field(default_factory=dict)
     places: dict[int, list[tuple[int, int, int]]] = field(default_factory=lambda: defaultdict(list))
     slots: dict[int, dict[int, str]] = field(default_factory=dict)
@@ -62,7 +86,7 @@ class TemplateIndex:
     def code(self, chunk: str, learn: bool = False) -> int:
         """Template word of a chunk (0: not in the benchmark), with flags for skipped, titled and sentence-ending ones."""
         bare = _bare(chunk)
-        end = _END * (chunk == "\n" or chunk.endswith((".", "!", "?", ":")))
+        end = _END * _ends_sentence(chunk)
         if not bare:
             return _SKIP | end
         low = bare.lower()
@@ -70,20 +94,23 @@ class TemplateIndex:
             word = NUMBER
         elif low in UNITS:
             word = UNIT
-        elif learn:
+        elif learn and low not in self.names:
             word = self.words.setdefault(low, len(self.words) + FIRST_WORD)
         else:
             word = self.words.get(low, 0)
-        return word << 3 | end | _TITLE * (word not in (NUMBER, UNIT) and bare[0].isupper() and bare[1:].islower())
+        return word << 3 | end | _TITLE * (word not in (NUMBER, UNIT) and _titled(bare))
 
 
 def _template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept chunks and their template words; titled words inside a sentence are names."""
+    """Positions of the kept chunks and their template words.
+
+    Titled words are names, but for a sentence's first word if the benchmark has it as a common word.
+    """
     sentence = np.cumsum(codes & _END > 0) - (codes & _END > 0)
     kept = np.flatnonzero(codes & _SKIP == 0)
     first = np.diff(sentence[kept], prepend=-1) != 0
     words = codes[kept] >> 3
-    words[(codes[kept] & _TITLE > 0) & ~first] = NAME
+    words[(codes[kept] & _TITLE > 0) & (~first | (words == 0))] = NAME
     return kept, words
 
 
@@ -101,7 +128,7 @@ def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def build_index(items: list[tuple[int, str]]) -> TemplateIndex:
     """Index ``(item_id, text)`` pairs.  An item shorter than a window is one window; under four words it is left out."""
-    index = TemplateIndex()
+    index = TemplateIndex(_names([text or "" for _, text in items]))
     for item, text in items:
         chunks = _chunks(text or "")
         kept, words = _template(np.array([index.code(c, learn=True) for c in chunks]))

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,15 @@ class WordTokenizer:
         """Encode unknown chunks.
 
         A comma or full stop after a letter is a token of its own, and ASCII letters
-        are lower-cased by the tokenizer, so such variants share one encoding.
+        are lower-cased by the tokenizer, so such variants share one encoding.  What
+        counts is the letter after the tokenizer's normalization, which may end in a
+        mark.  Special tokens are only recognised as written.
         """
         parts = {}
         for c in chunks:
-            tail = c[-1:] if c.endswith((",", ".")) and c[-2:-1].isalpha() else ""
+            tail = c[-1:] if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha() else ""
             word = c[:-1] if tail else c
-            parts[c] = word.lower() if word.isascii() else word, tail
+            parts[c] = word.lower() if word.isascii() and "<|" not in word else word, tail
         new = {p for pair in parts.values() for p in pair}.difference(self.known)
         self._encode_words([w for w in new if SEPARATOR not in w])
         for w in new.difference(self.known):

@@ -24,6 +24,7 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 def test_round_trip(spark):
     rng = random.Random(2)
     texts = [None, "", "a\x01b \x01", "Don't  STOP\tnow ok \x1c é é ΟΔΟΣ <|endoftext|>", "word " * 900]
+    texts += ["İ, Σ. \u0958, É.", "<|ENDOFTEXT|> <|endoftext|>, A<|EndOfText|>."]
     texts += [" ".join("".join(rng.choices("abcdeé1,.", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 80))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, bin string").repartition(7)
     rows = pack_documents(docs, TOKENIZER, capacity=256).collect()

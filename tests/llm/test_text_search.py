@@ -63,6 +63,16 @@ def test_benchmark_items_with_changed_values(spark):
     assert docs.select(benchmark_items(items.limit(0), F.col("text")).alias("f")).where("size(f) > 0").count() == 0
 
 
+def test_names_that_start_sentences_are_placeholders(spark):
+    item = "Natalia sold 48 clips to her friends. Natalia then sold half as many in May. How many clips did Natalia sell in all?"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [item, item.replace("Natalia", "Igor").replace("48", "62"), item.replace(" ", "\t"), item.replace("Natalia", "Igor", 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: r.f for r in docs.select("i", benchmark_items(items, F.col("text")).alias("f")).collect()}
+    assert [(f.coverage, f.changed_values) for i in range(3) for f in got[i]] == [(1.0, 0), (1.0, 2), (1.0, 0)]
+    assert all(f.coverage < 1 for f in got[3])
+
+
 def test_license_notices(spark):
     texts = ["Hello.\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2.",
              "Licensed under CC BY-NC-SA 4.0.", "Get a driving licence soon.", "nothing", "", None]
