@@ -30,7 +30,7 @@ def step_indicator(t: Column | str, at: int | Column) -> Column:
 def hinge_trend(t: Column | str, at: int | Column) -> Column:
     """``max(0, t - at + 1)``: months elapsed since the break, 1 in the break month.
 
-    ``at`` may be a column, as when one frame holds a copy of the panel per candidate month."""
+    ``at`` may be a column, as when one frame holds studies with different dates."""
     return F.greatest(F.lit(0), _col(t) - F.lit(at) + 1).cast("int")
 
 

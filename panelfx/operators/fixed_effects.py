@@ -30,8 +30,8 @@ two-way fits (kept + 1 for one-way fits); unit effects are not counted, as is
 right when units nest within clusters.
 
 Several models can be fitted in one pass: give ``model``, an integer column, and
-every aggregation is keyed by it.  This is how event-study arms, placebo grids
-and break-date scans run as one set of jobs instead of one per model.
+every aggregation is keyed by it.  This is how event-study arms run as one
+set of jobs instead of one per model.
 """
 
 from __future__ import annotations
@@ -59,7 +59,10 @@ ABSORBED_TOL = 1e-10
 
 @dataclass
 class ModelFit:
-    """One fitted model: coefficients, covariance and estimation-sample facts."""
+    """One fitted model: coefficients, covariance and estimation-sample facts.
+
+    ``gram`` holds the cross products of the terms, free of the effects.
+    """
 
     model: int
     terms: tuple[str, ...]
@@ -75,6 +78,7 @@ class ModelFit:
     ssr: float | None = None
     tss: float | None = None
     error: str | None = None
+    gram: np.ndarray | None = None
 
     @property
     def df_resid(self) -> int:
@@ -144,13 +148,48 @@ def _select_terms(g: np.ndarray, raw_var: np.ndarray, terms: tuple[str, ...]) ->
     return kept
 
 
+def solve_terms(fit: ModelFit, gram: np.ndarray, raw_var: np.ndarray) -> np.ndarray:
+    """Set the kept and omitted terms and the coefficients of ``fit``; returns one per term, 0 where omitted.
+
+    ``gram`` holds the cross products of the effect-free outcome (first) and terms.
+    """
+    kept = _select_terms(gram[1:, 1:], raw_var, fit.terms)
+    beta = np.zeros(len(fit.terms))
+    if kept:
+        beta[kept] = np.linalg.solve(gram[1:, 1:][np.ix_(kept, kept)], gram[1:, 0][kept])
+    fit.kept = tuple(fit.terms[i] for i in kept)
+    fit.omitted = tuple(x for x in fit.terms if x not in fit.kept)
+    fit.beta = {fit.terms[i]: float(beta[i]) for i in kept}
+    return beta
+
+
+def set_covariance(fit: ModelFit, gram: np.ndarray, meat: np.ndarray, two_way: bool) -> None:
+    """Set the clustered covariance of ``fit``, or its error.
+
+    ``gram`` and ``meat`` have one row and column per term: cross products, and
+    summed outer products of the cluster scores.
+    """
+    kept, clusters = [fit.terms.index(x) for x in fit.kept], fit.n_clusters
+    fit.n_params = len(kept) + (fit.n_periods if two_way else 1)
+    if clusters < 2:
+        fit.error = f"model {fit.model}: clustered errors need at least two clusters, the sample has {clusters}"
+    elif fit.n_obs <= fit.n_params:
+        fit.error = f"model {fit.model}: {fit.n_obs} rows cannot identify {fit.n_params} parameters"
+    elif not kept:
+        fit.vcov = np.zeros((0, 0))
+    else:
+        inverse = np.linalg.inv(gram[np.ix_(kept, kept)])
+        q = clusters / (clusters - 1) * (fit.n_obs - 1) / (fit.n_obs - fit.n_params)
+        fit.vcov = q * inverse @ meat[np.ix_(kept, kept)] @ inverse
+
+
 def fit_fe(df: DataFrame, y: str, xs: list[str] | tuple[str, ...], unit: str, time: str | None = None,
            cluster: str | None = None, model: str | None = None,
            model_terms: dict[int, tuple[str, ...]] | None = None, same_rows: int | None = None) -> PanelFit:
     """Fit fixed-effects least squares with cluster-robust covariance (see module doc).
 
-    ``same_rows`` names a model whose (unit, period) rows every model shares (as in
-    a scan over break dates); the period pattern matrix is then summed once.
+    ``same_rows`` names a model whose (unit, period) rows every model shares (as for two
+    outcomes of one panel); the period pattern matrix is then summed once.
 
     Rows with a null in any model column leave the sample before any mean is taken;
     single-row units stay (they carry no information but count in N).  With
@@ -280,30 +319,23 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
     zc = [f"z{j}" for j in range(nz)]
     cluster_cols = cluster_cols or ["_m", "_u"]
     spark = tilde.sparkSession
-    time = two_way
     moments = _moments(tilde, [f"x{j}" for j in range(nz)], sums=zc, squares=zc)
 
     fits: dict[int, ModelFit] = {}
     beta_rows = []
-    grams: dict[int, np.ndarray] = {}
-    kept_by: dict[int, list[int]] = {}
+    cand_by: dict[int, list[int]] = {}
     for m, (n, g, sums, squares) in moments.items():
         raw_var = squares - sums ** 2 / n
         allowed = model_terms.get(m, xs) if model_terms else xs
         cand = [i for i, x in enumerate(xs) if x in allowed]
-        sub = _select_terms(g[1:, 1:][np.ix_(cand, cand)], raw_var[1:][cand], tuple(xs[i] for i in cand))
-        kept_idx = [cand[i] for i in sub]
+        own = [0, *(i + 1 for i in cand)]
         fit = ModelFit(model=m, terms=tuple(xs[i] for i in cand), n_obs=n,
                        n_periods=len(periods.get(m, [])), tss=float(g[0, 0]),
                        periods=tuple(int(t) for t in periods.get(m, [])))
-        fit.kept = tuple(xs[i] for i in kept_idx)
-        fit.omitted = tuple(x for x in fit.terms if x not in fit.kept)
         beta = np.zeros(k)
-        if kept_idx:
-            gk = g[1:, 1:][np.ix_(kept_idx, kept_idx)]
-            beta[kept_idx] = np.linalg.solve(gk, g[1:, 0][kept_idx])
-        fit.beta = {xs[i]: float(beta[i]) for i in kept_idx}
-        grams[m], kept_by[m] = g, kept_idx
+        beta[cand] = solve_terms(fit, g[np.ix_(own, own)], raw_var[1:][cand])
+        fit.gram = g[1:, 1:][np.ix_(cand, cand)]
+        cand_by[m] = cand
         fits[m] = fit
         beta_rows.append((m, *[float(v) for v in beta]))
 
@@ -323,25 +355,11 @@ def estimate(tilde: DataFrame, y_terms: tuple[str, ...], periods: dict[int, np.n
         fit = fits[m]
         fit.n_clusters = G
         fit.ssr = float(sums[0])
-        kept_idx = kept_by[m]
-        fit.n_params = len(kept_idx) + (fit.n_periods if time else 1)
-        if G < 2:
-            fit.error = f"model {m}: clustered errors need at least two clusters, the sample has {G}"
-            continue
-        if fit.n_obs <= fit.n_params:
-            fit.error = f"model {m}: {fit.n_obs} rows cannot identify {fit.n_params} parameters"
-            continue
-        if not kept_idx:
-            fit.vcov = np.zeros((0, 0))
-            continue
-        g = grams[m][1:, 1:]
-        ginv = np.linalg.inv(g[np.ix_(kept_idx, kept_idx)])
-        q = G / (G - 1) * (fit.n_obs - 1) / (fit.n_obs - fit.n_params)
-        fit.vcov = q * ginv @ meat[np.ix_(kept_idx, kept_idx)] @ ginv
+        set_covariance(fit, fit.gram, meat[np.ix_(cand_by[m], cand_by[m])], two_way)
     for fit in fits.values():
         if fit.vcov is None and fit.error is None:
             fit.error = f"model {fit.model}: no clusters in the sample"
-    return PanelFit(terms=xs, two_way=bool(time), models=fits)
+    return PanelFit(terms=xs, two_way=two_way, models=fits)
 
 
 # Above this many columns, cross products are summed as partial matrices in

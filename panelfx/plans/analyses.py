@@ -139,8 +139,8 @@ def alt_break_date(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUD
     """Main model with the reversal hinge rebuilt at other months (default: the study's alternative)."""
     sp = build_study_panel(spark, data_dir, study)
     months = reversal_months or [sp.study.alt_reversal]
-    frame = M.trend_break_design(M.scan_frame(sp.panel, months), reversal=F.col("_at"))
-    fits = M.fit_scan(frame, "ln_value", M.trend_break_terms()).models
+    fits = M.fit_hinges(M.hinge_series(sp.panel), (sp.study.window_start, sp.study.window_end),
+                        {i: {"post": sp.study.shock, "rev": r} for i, r in enumerate(months)})
     recs = []
     for i, r in enumerate(months):
         for c in coefficient_records(fits[i].require_ok()):

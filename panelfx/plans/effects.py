@@ -143,8 +143,8 @@ def placebo_grid(spark: SparkSession, data_dir: str, study: str = DEFAULT_STUDY)
     months = list(range(st.window_start + 12, st.shock - 12 + 1))
     fits = {}
     if months:
-        frame, terms = M.placebo_design(M.scan_frame(sp.panel, months), st, F.col("_at"))
-        fits = M.fit_scan(frame, "ln_value", terms).models
+        before = M.hinge_series(sp.panel.where(F.col("t") < st.shock))
+        fits = M.fit_hinges(before, (st.window_start, st.shock - 1), {i: {"fake": f} for i, f in enumerate(months)})
     recs = []
     for i, f in enumerate(months):
         for c in coefficient_records(fits[i].require_ok()):
@@ -160,8 +160,8 @@ def break_date_scan(spark: SparkSession, data_dir: str, study: str = DEFAULT_STU
     months = list(range(st.shock + 6, st.window_end - 6 + 1))
     fits = {}
     if months:
-        frame = M.trend_break_design(M.scan_frame(sp.panel, months), reversal=F.col("_at"))
-        fits = M.fit_scan(frame, "ln_value", M.trend_break_terms()).models
+        fits = M.fit_hinges(M.hinge_series(sp.panel), (st.window_start, st.window_end),
+                            {i: {"post": st.shock, "rev": r} for i, r in enumerate(months)})
     recs = []
     for i, r in enumerate(months):
         fit = fits[i].require_ok()

@@ -21,11 +21,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfx.functions.design import group_slopes, hinge_trend, log_outcome
 from panelfx.operators.fixed_effects import ModelFit, PanelFit, fit_fe
+from panelfx.operators.group_models import GroupModel, fit_group_models, unit_series
 from panelfx.plans.study import TREATED_GROUPS, Study
 
 UNIT, TIME = "zone_id", "t"
@@ -152,20 +154,25 @@ def fit_parts(parts: list[Part], two_way: bool = True, same_rows: bool = False)
     return fit
 
 
-def scan_frame(panel: DataFrame, months: list[int], at: str = "_at") -> DataFrame:
-    """One copy of every panel row per candidate month, keyed ``_model`` = 0, 1, ... with the month in ``at``.
+def hinge_series(panel: DataFrame) -> DataFrame:
+    """The panel's log values and groups with one row per zone, as ``fit_hinges`` takes them."""
+    return unit_series(panel, "ln_value", UNIT, TIME, "grp")
 
-    The copies come from a ``Generate`` in the rows' own stage, so a scan over many
-    months is one plan branch (designs take ``F.col(at)`` as their break month)
-    instead of a union with one branch per month.
-    """
-    arr = F.array(*[F.struct(F.lit(i).alias("_model"), F.lit(m).alias(at)) for i, m in enumerate(months)])
-    return panel.select("*", F.inline(arr))
 
+def fit_hinges(series: DataFrame, window: tuple[int, int], models: dict[int, dict[str, int]], labels: dict[int, int] | None = None,
+               groups=TREATED_GROUPS, errors: bool = True) -> dict[int, ModelFit]:
+    """Fit many models of group-specific slopes on one copy of the panel.
 
-def fit_scan(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) -> PanelFit:
-    """Fit every ``_model`` copy of a ``scan_frame`` design in one pass; the copies share their rows."""
-    return fit_fe(frame, y, terms, unit=UNIT, time=TIME if two_way else None, model="_model", same_rows=0)
+    A model maps a prefix to the month from which its slopes run; its terms are
+    ``<prefix>_g<group>``.  ``window`` holds the first and last month of
+    ``series``.  ``labels`` picks another set of group labels for a model.
+    """
+    breaks = sorted({at for model in models.values() for at in model.values()})
+    months = np.arange(window[0], window[1] + 1)
+    trends = np.maximum(0.0, months[:, None] - np.array(breaks)[None, :] + 1)
+    designs = {m: GroupModel({f"{prefix}_g{g}": (breaks.index(at), g) for prefix, at in model.items() for g in groups}, (labels or {}).get(m, 0))
+               for m, model in models.items()}
+    return fit_group_models(series, window[0], trends, designs, errors)
 
 
 def fit_one(frame: DataFrame, y: str, terms: list[str], two_way: bool = True) -> ModelFit:

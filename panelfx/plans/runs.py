@@ -133,22 +133,18 @@ def permutation_inference(spark: SparkSession, data_dir: str, study: str = DEFAU
     Each draw shuffles the zones' groups among the zones (a random permutation,
     so every group keeps its exact number of zones; reproducible for a seed),
     refits the main model, and the real estimate is compared with the draws:
-    ``p_value = (1 + #{|draw| >= |real|}) / (1 + draws)``.  The real fit and all
-    draws run as one stacked estimation pass: the panel is joined once with the
-    (draw, zone, group) table, so the draws never multiply the number of jobs.
+    ``p_value = (1 + #{|draw| >= |real|}) / (1 + draws)``.  Each zone carries its
+    drawn groups as an array, so the real fit and all draws share one pass over
+    one copy of the panel.
     """
     sp = build_study_panel(spark, data_dir, study)
-    panel = sp.panel
-    tb = M.trend_break_terms()
-    perm = permute_labels(panel.select("zone_id", "grp").distinct(), "zone_id", "grp", draws, seed, draw_col="_draw")
-    real = M.Part(0, M.trend_break_design(panel), "ln_value", tb)
-    drawn = M.trend_break_design(panel.drop("grp").join(perm, "zone_id"))
-    frame, terms, _ = M.stack([real])
-    cols = [F.col("_draw").cast("int").alias("_model"), F.col(M.UNIT), F.col(M.TIME),
-            F.col("ln_value").cast("double").alias("_y")] + [F.col(t).cast("double") for t in terms]
-    frame = frame.unionByName(drawn.select(*cols))
-    fits = fit_fe(frame, "_y", terms, unit=M.UNIT, time=M.TIME, model="_model",
-                  model_terms={m: tuple(tb) for m in range(draws + 1)}, same_rows=0).models
+    st, tb = sp.study, M.trend_break_terms()
+    perm = permute_labels(sp.panel.select("zone_id", "grp").distinct(), "zone_id", "grp", draws, seed, draw_col="_draw")
+    drawn = perm.groupBy("zone_id").agg(F.sort_array(F.collect_list(F.struct("_draw", "grp"))).alias("_drawn"))
+    series = M.hinge_series(sp.panel).join(drawn, "zone_id").withColumn("labels", F.concat("labels", F.col("_drawn.grp")))
+    design = {"post": st.shock, "rev": st.reversal}
+    fits = M.fit_hinges(series, (st.window_start, st.window_end), {m: design for m in range(draws + 1)},
+                        labels={m: m for m in range(draws + 1)}, errors=False)
     real = fits[0].require_ok()
     recs = []
     for t in tb:
