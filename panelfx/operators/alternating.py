@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfx.operators.fixed_effects import MAX_BROADCAST_PERIOD_ROWS, PanelFit, estimate
+from panelfx.operators.fixed_effects import MAX_BROADCAST_BYTES, PanelFit, estimate
 from panelfx.session import ensure_checkpoint_dir
 from panelfx.sources.literal import driver_table
 
@@ -62,7 +62,7 @@ def fit_fe_alternating(df: DataFrame, y: str, xs: list[str], unit: str, time: st
             raise RuntimeError(f"demeaning has not settled after {max_sweeps} sweeps: {worst:.3g} is left, {tol:.3g} is allowed")
         sweeps += 1
         tbl = driver_table(spark, [tuple(r) for r in means], schema)
-        if len(means) <= MAX_BROADCAST_PERIOD_ROWS:
+        if 8 * len(means) * len(schema) <= MAX_BROADCAST_BYTES:
             tbl = F.broadcast(tbl)
         step = cur.join(tbl, ["_m", "_t"]).select("_m", "_u", "_t", *zc,
                                                  *[(F.col(f"x{j}") - F.col(f"mt{j}")).alias(f"x{j}") for j in range(nz)])

@@ -47,8 +47,8 @@ from pyspark.sql import types as T
 
 from panelfx.sources.literal import driver_table
 
-# Largest period-effect table broadcast back to the rows (rows = models x periods).
-MAX_BROADCAST_PERIOD_ROWS = 2_000_000
+# Largest period-effect table broadcast back to the rows.
+MAX_BROADCAST_BYTES = 64 << 20
 # A regressor whose variation left after the effects (and earlier regressors) is
 # below this share of its own variation is omitted.
 COLLINEAR_TOL = 1e-9
@@ -254,7 +254,7 @@ def _period_effects(dm: DataFrame, nz: int, same_rows: int | None = None) -> tup
     lam_schema = T.StructType([T.StructField("_m", T.LongType()), T.StructField("_t", T.LongType())]
                               + [T.StructField(f"l{j}", T.DoubleType()) for j in range(nz)])
     lam_df = driver_table(spark, lam_rows, lam_schema)
-    if len(lam_rows) <= MAX_BROADCAST_PERIOD_ROWS:
+    if 8 * len(lam_rows) * len(lam_schema) <= MAX_BROADCAST_BYTES:
         lam_df = F.broadcast(lam_df)
     return periods, lam_df
 

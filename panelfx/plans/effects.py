@@ -1,8 +1,8 @@
 """Event studies, design checks and robustness grids.
 
-All event-study arms (one fit per treated group against control), and all
-candidate months of a placebo grid or break-date scan, are fitted in one
-estimation pass keyed by model id.
+All event-study arms (one fit per treated group against control) are fitted in one
+estimation pass keyed by model id.  All candidate months of a placebo grid or
+break-date scan share one copy of the panel.
 """
 
 from __future__ import annotations
