@@ -5,8 +5,9 @@ vocabulary, counting and smoothing.  A document's score is the mean, over its
 words, of the target model's loss minus the background model's: the lower, the
 more it resembles the target texts.
 
-The vocabulary and both models count every document.  The vocabulary has a fixed
-size, which bounds the table of loss differences that scoring uses.
+The vocabulary is every word of the documents, and both models count every
+document.  The models are tables that grow with the documents; scoring joins them
+with each document's own pairs.  Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,20 +15,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.llm.common import stored
 from panelfx.sources.tables import read_table
 
-VOCABULARY = 4096
 DISCOUNT = 0.75
 MAX_CACHED_WORDS = 400_000
+MAX_PAIRS = 2_000_000
+OTHER, START = 0, 1
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _bare(chunk: str) -> str:
@@ -58,103 +61,120 @@ def most_frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[
     return [r.word for r in top.collect()]
 
 
-def encoded(docs: DataFrame, words: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Texts as 16-bit word numbers (``ids``, binary); 0 stands for every word outside the vocabulary."""
-    number = {w: i + 1 for i, w in enumerate(words)}
+def _word_id(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        for batch in batches:
-            ids = []
-            for value in batch.column(1):
-                chunks = (value.as_py() or "").split()
-                if len(known) > MAX_CACHED_WORDS:
-                    known.clear()
-                for chunk in set(chunks).difference(known):
-                    word = _bare(chunk)
-                    known[chunk] = number.get(word, 0) if word else -1
-                own = np.fromiter(map(known.__getitem__, chunks), np.int16, len(chunks))
-                ids.append(own[own >= 0].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(encode, "key long, ids binary")
+class _Encoder:
+    """Turns texts into word ids; with ``words``, every other word is ``OTHER``."""
+
+    def __init__(self, words: frozenset[str] | None):
+        self.words = words
+        self.known: dict[str, int | None] = {}
 
+    def _id(self, chunk: str) -> int | None:
+        word = _bare(chunk)
+        if not word:
+            return None
+        return _word_id(word) if self.words is None or word in self.words else OTHER
 
-def _pairs(ids: bytes, size: int) -> np.ndarray:
-    """Cell of each word and the one before it; the first word follows the row ``size``."""
-    words = np.frombuffer(ids, np.int16).astype(np.int64)
-    return np.concatenate([[size], words[:-1]])[:len(words)] * size + words
+    def pairs(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, word before, word and count of each different pair of a text; the first word follows ``START``."""
+        chunks = (text or "").split()
+        if len(self.known) > MAX_CACHED_WORDS:
+            self.known.clear()
+        for chunk in set(chunks).difference(self.known):
+            self.known[chunk] = self._id(chunk)
+        ids = np.array([i for i in map(self.known.__getitem__, chunks) if i is not None], np.int64)
+        before = np.concatenate([[START], ids[:-1]]).astype(np.int64)[:len(ids)]
+        mixed = before.view(np.uint64) * _MIX
+        pair = ((mixed ^ (mixed >> np.uint64(32))) * _MIX + ids.view(np.uint64)).view(np.int64)
+        pair, first, n = np.unique(pair, return_index=True, return_counts=True)
+        return pair, before[first], ids[first], n
 
 
-def pair_counts(texts: DataFrame, size: int) -> DataFrame:
-    """How often each word follows another, in target texts (``target``) and in all (``background``)."""
+def pair_counts(docs: DataFrame, words: frozenset[str] | None = None, text: str = "text") -> DataFrame:
+    """How often each word follows another, in texts with ``is_target`` (``target``) and in all (``background``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros((2, (size + 1) * size), np.int32)
+        def summed() -> pa.RecordBatch:
+            pairs, before, word, n, in_target = map(np.concatenate, zip(*found))
+            pair, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+            sums = [np.bincount(place, x, len(pair)).astype(np.int64) for x in (in_target, n)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (pair, before[first], word[first], *sums)],
+                                              ["pair", "before", "word", "target", "background"])
+
+        encoder, found, size = _Encoder(words), [], 0
         for batch in batches:
-            for ids, target in zip(batch.column(0), batch.column(1).to_pylist()):
-                cells, n = np.unique(_pairs(ids.as_py(), size), return_counts=True)
-                both[1, cells] += n.astype(np.int32)
-                if target:
-                    both[0, cells] += n.astype(np.int32)
-        cells = np.flatnonzero(both[1])
-        for start in range(0, len(cells), 1 << 18):
-            part = cells[start:start + (1 << 18)]
-            columns = [part // size, part % size, both[0, part], both[1, part]]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int32)) for c in columns], ["before", "word", "target", "background"])
-
-    counts = texts.select("ids", "is_target").mapInArrow(count, "before int, word int, target int, background int")
-    return counts.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _log_probability(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Smoothed log-probability of each next word: discounted counts backed by single-word frequencies."""
-    total = counts.sum()
-    if not total:
-        return np.log(words)
-    return np.log(np.maximum(counts - DISCOUNT, 0) / total + DISCOUNT * (counts > 0).sum() / total * words)
-
-
-def loss_differences(counts: DataFrame, size: int) -> np.ndarray:
-    """Table of target loss minus background loss for each pair of words (half precision)."""
-    single = counts.groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    share = np.ones((2, size))
-    share[:, single["word"]] += single[["target", "background"]].to_numpy(float).T
-    share /= share.sum(axis=1, keepdims=True)
-
-    def row(part: pd.DataFrame) -> pd.DataFrame:
-        own = np.zeros((2, size))
-        own[:, part["word"]] = part[["target", "background"]].to_numpy(float).T
-        difference = _log_probability(own[1], share[1]) - _log_probability(own[0], share[0])
-        return pd.DataFrame({"before": part["before"].iloc[:1], "row": [difference.astype(np.float16).tobytes()]})
-
-    table = np.tile((np.log(share[1]) - np.log(share[0])).astype(np.float16), (size + 1, 1))
-    for before, values in counts.groupBy("before").applyInPandas(row, "before int, row binary").toLocalIterator():
-        table[before] = np.frombuffer(values, np.float16)
-    return table
-
-
-def cross_entropy_difference(docs: DataFrame, target_keys: DataFrame, *, size: int = VOCABULARY, key: str = "doc_id",
+            for value, target in zip(batch.column(0), batch.column(1).to_pylist()):
+                own = encoder.pairs(value.as_py())
+                found.append((*own, own[3] * target))
+                size += len(own[0])
+                if size > MAX_PAIRS:
+                    yield summed()
+                    found, size = [], 0
+        if found:
+            yield summed()
+
+    counts = docs.select(text, "is_target").mapInArrow(count, "pair long, before long, word long, target long, background long")
+    return counts.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"),
+                                      F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def loss_differences(counts: DataFrame, size: int | None = None) -> DataFrame:
+    """Target loss minus background loss (``difference``) of each ``pair``.
+
+    Discounted pair counts are backed by single-word frequencies, which are
+    smoothed over ``size`` words, or over all that occur.
+    """
+    kinds = ["target", "background"]
+    after = counts.groupBy("before").agg(*[F.sum(k).alias(f"{k}_after") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_kinds") for k in kinds])
+    single = stored(counts.groupBy("word").agg(*[F.sum(k).alias(f"{k}_single") for k in kinds]), "word-counts")
+    totals = single.agg(*[F.sum(f"{k}_single").alias(k) for k in kinds], F.count("*").alias("words")).first()
+
+    def log_probability(kind: str) -> Column:
+        share = (F.col(f"{kind}_single") + 1) / F.lit(float((totals[kind] or 0) + (size or totals["words"])))
+        backed = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{kind}_kinds") * share
+        return F.when(F.col(f"{kind}_after") > 0, F.log(backed) - F.log(f"{kind}_after")).otherwise(F.log(share))
+
+    difference = log_probability("background") - log_probability("target")
+    return counts.join(after, "before").join(single, "word").select("pair", difference.cast("float").alias("difference"))
+
+
+def cross_entropy_difference(docs: DataFrame, target_keys: DataFrame, *, size: int | None = None, key: str = "doc_id",
                              text: str = "text") -> DataFrame:
     """``key``, ``n_words`` and ``score`` of every document; the score is null without a word.
 
     ``target_keys`` names the target documents (one column).  They count in the
-    background too, like every document.
+    background too, like every document.  With ``size``, only the ``size - 1`` most
+    frequent words are told apart.
     """
-    words = most_frequent_words(docs, size - 1, text)
-    texts = stored(encoded(docs, words, key, text), "encoded")
+    words = None if size is None else frozenset(most_frequent_words(docs, size - 1, text))
     target = target_keys.select(F.col(target_keys.columns[0]).cast("long").alias("_key")).where("_key is not null").distinct()
-    marked = texts.join(target, texts.key == target._key, "left").select("ids", F.col("_key").isNotNull().alias("is_target"))
-    counts = stored(pair_counts(marked, size), "pair-counts")
-    table = docs.sparkSession.sparkContext.broadcast(loss_differences(counts, size))
+    marked = docs.join(target, F.col(key).cast("long") == target._key, "left").select(text, F.col("_key").isNotNull().alias("is_target"))
+    model = loss_differences(stored(pair_counts(marked, words, text), "pair-counts"), size)
 
-    @F.pandas_udf("double")
-    def score(ids: pd.Series) -> pd.Series:
-        flat = table.value.reshape(-1)
-        return pd.Series([flat[_pairs(i, size)].mean(dtype=float) if len(i) else None for i in ids], dtype=float)
-
-    n_words = (F.length("ids") / 2).cast("long")
-    return texts.select(F.col("key").alias(key), n_words.alias("n_words"), F.when(n_words > 0, score("ids")).alias("score"))
+    def own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(words)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                found = []
+                for row, value in zip(part.column(0).to_pylist(), part.column(2)):
+                    pair, _, _, n = encoder.pairs(value.as_py())
+                    # A text without words stays as one empty pair; row numbers spread such pairs over the join's tasks.
+                    found.append((pair, n) if len(pair) else (np.array([row]), np.array([0])))
+                of = pa.array(np.repeat(np.arange(len(found)), [len(pair) for pair, _ in found]))
+                pair, n = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(of), part.column(1).take(of), pa.array(pair), pa.array(n.astype(np.int32))],
+                                                 ["row", "key", "pair", "n"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("key"), text)
+    pairs = rows.mapInArrow(own_pairs, "row long, key long, pair long, n int")
+    n_words = F.sum("n")
+    scored = pairs.join(model, "pair", "left").groupBy("row", "key").agg(
+        n_words.alias("n_words"), F.when(n_words > 0, F.sum(F.col("n") * F.col("difference").cast("double")) / n_words).alias("score"))
+    return scored.select(F.col("key").alias(key), "n_words", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

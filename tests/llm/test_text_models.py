@@ -93,3 +93,13 @@ def test_cross_entropy_difference_matches_a_plain_computation(spark):
             assert got[i].score == pytest.approx(want, abs=2e-3)
         else:
             assert got[i].score is None
+
+
+def test_scores_tell_rare_words_apart(spark):
+    common = " ".join("w%d" % i for i in range(5000))
+    texts = {0: common, 1: common, 2: "violin sonata", 3: "violin sonata", 4: "diesel engine", 5: "diesel engine", 6: None}
+    docs = spark.createDataFrame([*texts.items(), (5, "diesel engine"), (None, "violin sonata")], "doc_id long, text string")
+    got = cross_entropy_difference(docs, spark.createDataFrame([(0,), (2,)], "k long")).collect()
+    scores = {r.doc_id: r.score for r in got}
+    assert len(got) == len(texts) + 2 and scores[6] is None
+    assert scores[2] == scores[3] == scores[None] < scores[4] - 0.5
