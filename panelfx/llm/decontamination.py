@@ -3,7 +3,7 @@
 Both sides are reduced to templates: numbers, names and units become typed
 placeholders, other words are lower-cased and stripped of punctuation.  Windows
 of template words are joined by hash with those of the benchmark.  The words
-behind the placeholders are then checked: within a document, each value of an
+behind the placeholders are then checked: within one occurrence, each value of an
 item must always stand for the same value of the document.  An item counts as
 found when the windows that pass cover enough of it.
 
@@ -147,7 +147,7 @@ def build_index(items: list[tuple[int, str]]) -> TemplateIndex:
 
 
 def _consistent(index: TemplateIndex, item: int, found: list[tuple[int, int, int]], chunks: list[str], kept: np.ndarray) -> tuple[set, int]:
-    """Windows of ``item`` whose values all agree with the document's usual replacement, and the changed values."""
+    """Windows of ``item`` whose values all agree with the usual replacement among ``found``, and the changed values."""
     slots, votes = index.slots[item], defaultdict(Counter)
     pairs = []
     for start, at, width in found:
@@ -160,6 +160,26 @@ def _consistent(index: TemplateIndex, item: int, found: list[tuple[int, int, int
     return good, sum(value != here for value, here in usual.items())
 
 
+def _best_occurrence(index: TemplateIndex, item: int, found: list[tuple[int, int, int]], chunks: list[str], kept: np.ndarray) -> tuple[float, int]:
+    """Coverage and changed values of the occurrence of ``item`` that covers most of it.
+
+    Windows belong to one occurrence if they are shifted alike: exactly, or with up
+    to a window of words between them.  A copy scattered over the text is tried too.
+    """
+    found = sorted(found, key=lambda w: (w[1] - w[0], w[0]))
+    shifts = np.array([at - start for start, at, _ in found])
+    best = 0.0, -len(kept)
+    for slack in (len(kept), WINDOW, 0):
+        cuts = [0, *(np.flatnonzero(np.diff(shifts) > slack) + 1).tolist(), len(found)]
+        for a, b in zip(cuts, cuts[1:]):
+            if (b - a) / index.windows[item] >= best[0]:
+                good, changed = _consistent(index, item, found[a:b], chunks, kept)
+                best = max(best, (len(good) / index.windows[item], -changed))
+        if best == (1.0, 0):
+            break
+    return best[0], -best[1]
+
+
 def find_items(index: TemplateIndex, texts: list[str | None], codes: dict[str, int], min_coverage: float) -> list[list[dict]]:
     """Benchmark items found in each text.  ``codes`` caches template words of chunks between calls."""
     if len(codes) > MAX_CACHED_WORDS:
@@ -185,8 +205,7 @@ def find_items(index: TemplateIndex, texts: list[str | None], codes: dict[str, i
                         found[item].append((start, place, width))
         matches = []
         for item, windows in sorted(found.items()):
-            good, changed = _consistent(index, item, windows, chunks, kept)
-            coverage = len(good) / index.windows[item]
+            coverage, changed = _best_occurrence(index, item, windows, chunks, kept)
             if coverage >= min_coverage:
                 matches.append({"item_id": item, "coverage": coverage, "changed_values": changed})
         results.append(matches)

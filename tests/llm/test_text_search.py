@@ -73,6 +73,16 @@ def test_names_that_start_sentences_are_placeholders(spark):
     assert all(f.coverage < 1 for f in got[3])
 
 
+def test_each_occurrence_of_an_item_has_its_own_values(spark):
+    item = "On Monday the farmer Alice sold 12 boxes of apples for 5 dollars each and Alice kept 12 boxes at home."
+    other = item.replace("Alice", "Bob").replace("12", "31").replace("5", "8")
+    third = item.replace("Alice", "Carol").replace("12", "44").replace("5", "9")
+    docs = spark.createDataFrame([(f"{item} {other}",), (f"{other} {item} {third}",), (f"{other} Then came rain. {third}",)], "text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = [[(f.coverage, f.changed_values) for f in r.f] for r in docs.select(benchmark_items(items, F.col("text")).alias("f")).collect()]
+    assert got == [[(1.0, 0)], [(1.0, 0)], [(1.0, 3)]]
+
+
 def test_license_notices(spark):
     texts = ["Hello.\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2.",
              "Licensed under CC BY-NC-SA 4.0.", "Get a driving licence soon.", "nothing", "", None]
