@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from panelfx.llm.common import stored
 from panelfx.sources.tables import read_table
 
-# A run of 16 or more key characters with a digit among them, or a quoted value that is assigned.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,99}[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# A run of 16 or more key characters with a digit among them, or a quoted value that is assigned.  "=" ends a value as
+# padding; elsewhere it assigns one, and the name before it is no value.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-])|(?! ?=))"
              r"|(?<=[=:] ?[\"'])[^\s\"']{8,}+(?=[\"'])")
 CREDENTIAL_WORDS = ["access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token"]
 PLACEHOLDER_WORDS = ["changeme", "demo", "dummy", "example", "fake", "placeholder", "sample", "test", "your", "xxxx"]
+DIGEST_WORDS = ["checksum", "commit", "digest", "etag", "integrity", "md5", "revision", "sha1", "sha256", "sha512", "uuid"]
 # Short everyday and technical words; a value that they cover is rarely random.
 DICTIONARY = ["admin", "and", "app", "base", "build", "cache", "class", "client", "code", "config", "data", "date", "default",
               "error", "file", "for", "from", "group", "hello", "home", "host", "http", "image", "index", "info", "input", "item",
@@ -31,7 +33,8 @@ DICTIONARY = ["admin", "and", "app", "base", "build", "cache", "class", "client"
               "page", "path", "port", "product", "project", "public", "query", "report", "request", "result", "server", "service",
               "session", "set", "site", "source", "start", "state", "static", "string", "system", "table", "text", "that", "the",
               "time", "type", "update", "user", "value", "version", "view", "web", "with", "world", *PLACEHOLDER_WORDS]
-FEATURES = ["length", "transitions", "letters", "distinct", "dictionary", "path", "assigned", "quoted", "credential", "placeholder"]
+FEATURES = ["length", "transitions", "letters", "distinct", "dictionary", "path", "assigned", "quoted", "credential", "placeholder", "digest"]
+SURROUNDINGS = ["assigned", "quoted", "credential"]
 MAX_LABELLED_FINDINGS = 20_000
 REDACTED = "[REDACTED]"
 
@@ -46,7 +49,9 @@ def candidates(text: Column) -> Column:
     between = F.split(text, CANDIDATE, -1)
 
     def describe(value: Column, i: Column) -> Column:
-        before, after = F.right(F.get(between, i), F.lit(60)), F.left(F.get(between, i + 1), F.lit(30))
+        # The value before this one may be its name.
+        previous = F.when(i > 0, F.get(values, i - 1)).otherwise("")
+        before, after = F.right(F.concat(previous, F.get(between, i)), F.lit(60)), F.left(F.get(between, i + 1), F.lit(30))
         near = F.lower(F.concat(before, F.lit(" "), after))
         low = F.lower(value)
         flag = lambda condition: condition.cast("double")
@@ -61,7 +66,8 @@ def candidates(text: Column) -> Column:
             flag(before.rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
             flag(before.rlike("[\"']$") & after.rlike("^[\"']")).alias("quoted"),
             flag(near.rlike("|".join(CREDENTIAL_WORDS))).alias("credential"),
-            flag(F.concat(near, low).rlike("|".join(PLACEHOLDER_WORDS))).alias("placeholder"))
+            flag(F.concat(near, low).rlike("|".join(PLACEHOLDER_WORDS))).alias("placeholder"),
+            flag(near.rlike("|".join(DIGEST_WORDS))).alias("digest"))
 
     return F.transform(values, describe)
 
@@ -101,18 +107,25 @@ def redact(text: Column, findings: Column, threshold: float = 0.5) -> Column:
 
 
 def labelled_findings(docs: DataFrame, max_rows: int = MAX_LABELLED_FINDINGS) -> DataFrame:
-    """At most ``max_rows`` candidates of ``docs``, labelled by how they are used.
+    """Up to ``max_rows`` different candidates of ``docs``, labelled by how they are used.
 
-    A value assigned right after a credential word is a secret; a value without
-    any letter, near no credential word or next to a placeholder word is not.
-    Others stay out.  Repeated values count once, and the sample is stable.
+    A value assigned near a credential word is a secret.  A value without any
+    letter or next to a placeholder word is not, nor, away from credential words,
+    one that is named as a digest or consists mostly of dictionary words.  Others
+    stay out.  Repeated values count once, and the sample is stable.
+
+    Each secret is repeated without its surroundings: it stays one where nothing
+    around it says so, and then its form has to tell.
     """
     found = docs.where(F.col("text").rlike(CANDIDATE)).select(F.explode(candidates(F.col("text"))).alias("f")).select("f.*")
     secret = (F.col("assigned") == 1) & (F.col("credential") == 1) & (F.col("placeholder") == 0) & (F.col("letters") > 0)
-    harmless = (F.col("letters") == 0) | (F.col("credential") == 0) | (F.col("placeholder") == 1)
+    harmless = (F.col("letters") == 0) | (F.col("placeholder") == 1) | (
+        (F.col("credential") == 0) & ((F.col("digest") == 1) | (F.col("dictionary") >= 0.5)))
     labelled = found.withColumn("is_secret", F.when(secret, 1).when(harmless, 0)).where("is_secret is not null")
     unique = labelled.groupBy("value").agg(F.max(F.struct("is_secret", *FEATURES)).alias("f"))
-    return unique.orderBy(F.xxhash64("value"), "value").limit(max_rows).select("f.*")
+    sample = unique.orderBy(F.xxhash64("value"), "value").limit(max_rows).select("f.*")
+    copies = F.when(F.col("is_secret") == 1, F.array(F.lit(1.0), F.lit(0.0))).otherwise(F.array(F.lit(1.0)))
+    return sample.withColumn("_seen", F.explode(copies)).withColumns({c: F.col(c) * F.col("_seen") for c in SURROUNDINGS}).drop("_seen")
 
 
 def forest_from(docs: DataFrame) -> RandomForestClassificationModel | None:

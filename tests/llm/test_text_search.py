@@ -112,6 +112,29 @@ def test_secrets_are_found_and_redacted(spark):
     assert forest_from(docs.limit(0)) is None
 
 
+def test_unquoted_and_unnamed_secrets_are_redacted(spark):
+    """All credentials here are random strings made up for the test."""
+    rng = random.Random(12)
+
+    def made_up(n: int) -> str:
+        return "a1" + "".join(rng.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=n - 2))
+
+    texts = [f"API_TOKEN={made_up(rng.randint(18, 44))}" for _ in range(150)]
+    texts += [f"paid with {rng.randrange(10**(n - 1), 10**n)} today" for n in range(16, 40) for _ in range(5)]
+    texts += [f"see commit {rng.randrange(16**39, 16**40):x} for more" for _ in range(60)]
+    forest = forest_from(spark.createDataFrame([(t,) for t in texts], "text string"))
+    new = made_up(24)
+    forms = ["API_KEY=%s", "export DB_PASSWORD_2_PRODUCTION=%s", "https://example.org/a?token=%s&page=2", "api_key_2_production: %s", "SESSION=%s",
+             "he pasted %s there", "secret=%s=="]
+    docs = spark.createDataFrame([(f, f % new) for f in forms], "form string, text string")
+    got = {r.form: r.t for r in docs.select("form", redact(F.col("text"), judged(F.col("text"), forest)).alias("t")).collect()}
+    assert all(new not in t for t in got.values()), got
+    assert got["API_KEY=%s"] == "API_KEY=[REDACTED]" and got["secret=%s=="] == "secret=[REDACTED]"
+    assert got[forms[1]] == "export DB_PASSWORD_2_PRODUCTION=[REDACTED]"
+    harmless = spark.createDataFrame([("paid with 1234567890123456789 today",), (texts[-1],)], "text string")
+    assert harmless.where(redact(F.col("text"), judged(F.col("text"), forest)) != F.col("text")).count() == 0
+
+
 def test_token_counts_match_the_tokenizer(spark):
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     tied = [("<unk>", 0.0), ("▁", -2.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁a", -3.0), ("ba", -2.0), ("aba", -3.0),
