@@ -5,7 +5,8 @@ placeholders, other words are lower-cased and stripped of punctuation.  Windows
 of template words are joined by hash with those of the benchmark.  The words
 behind the placeholders are then checked: within one occurrence, each value of an
 item must always stand for the same value of the document.  An item counts as
-found when the windows that pass cover enough of it.
+found when the windows that pass cover enough of it.  Items with too few common
+words for a template are found by exact copies instead.
 
 The benchmark is taken in blocks of bounded size; documents are read whole and
 never shuffled.
@@ -38,6 +39,8 @@ NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
 _SKIP, _TITLE, _END = 1, 2, 4
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMERIC = re.compile(r"\d[\d.,:/-]*[a-z%]{0,3}")
+_BLANK = 1  # among exact words, which count from 2; 0 is not in the benchmark
+_QUOTES = ".,;:!?\"'()[]*_“”‘’"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +52,11 @@ def _chunks(text: str) -> list[str]:
     return text.replace("\t", " ").replace("\r", " ").replace("\n", " \n ").split(" ")
 
 
+def _exact(chunk: str) -> str:
+    """A chunk in lower case without the punctuation around it; signs such as "+" stay."""
+    return chunk.strip().strip(_QUOTES).lower()
+
+
 def _titled(bare: str) -> bool:
     return bare[0].isupper() and bare[1:].islower()
 
@@ -82,6 +90,10 @@ class TemplateIndex:
     slots: dict[int, dict[int, str]] = field(default_factory=dict)
     windows: dict[int, int] = field(default_factory=Counter)
     hashes: dict[int, np.ndarray] = field(default_factory=dict)
+    exact_words: dict[str, int] = field(default_factory=dict)
+    exact_places: dict[int, list[tuple[int, int, int]]] = field(default_factory=lambda: defaultdict(list))
+    exact_windows: dict[int, int] = field(default_factory=dict)
+    exact_hashes: dict[int, np.ndarray] = field(default_factory=dict)
 
     def code(self, chunk: str, learn: bool = False) -> int:
         """Template word of a chunk (0: not in the benchmark), with flags for skipped, titled and sentence-ending ones."""
@@ -101,6 +113,22 @@ class TemplateIndex:
         return word << 3 | end | _TITLE * (word not in (NUMBER, UNIT) and _titled(bare))
 
 
+    def codes(self, chunk: str) -> int:
+        """Exact word (upper 32 bits) and template word of a chunk."""
+        exact = _exact(chunk)
+        return (self.exact_words.get(exact, 0) if exact else _BLANK) << 32 | self.code(chunk)
+
+    def add_exact(self, item: int, chunks: list[str]) -> None:
+        """Index an item by all its words and signs as they are."""
+        words = np.array([self.exact_words.setdefault(e, len(self.exact_words) + _BLANK + 1) for e in map(_exact, chunks) if e], np.int64)
+        width = min(WINDOW, len(words))
+        if width:
+            found = _window_hashes(words, width).tolist()
+            self.exact_windows[item] = len(found)
+            for start, value in enumerate(found):
+                self.exact_places[value].append((item, start, width))
+
+
 def _template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the kept chunks and their template words.
 
@@ -127,25 +155,60 @@ def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def build_index(items: list[tuple[int, str]]) -> TemplateIndex:
-    """Index ``(item_id, text)`` pairs.  An item shorter than a window is one window; under four words it is left out."""
+    """Index ``(item_id, text)`` pairs.  An item shorter than a window is one window.
+
+    An item without a window of enough common words is indexed by its exact words.
+    """
     index = TemplateIndex(_names([text or "" for _, text in items]))
     for item, text in items:
         chunks = _chunks(text or "")
         kept, words = _template(np.array([index.code(c, learn=True) for c in chunks]))
         width = min(WINDOW, len(words))
-        if width < MIN_LITERALS:
-            continue
         index.slots[item] = {i: _bare(chunks[kept[i]]).lower() for i in np.flatnonzero(words < FIRST_WORD).tolist()}
-        for start, value in enumerate(_window_hashes(words, width).tolist()):
+        for start, value in enumerate(_window_hashes(words, width).tolist() if width else []):
             if (words[start:start + width] >= FIRST_WORD).sum() >= MIN_LITERALS:
                 index.places[value].append((item, start, width))
                 index.windows[item] += 1
-    for width in {w for p in index.places.values() for _, _, w in p}:
-        index.hashes[width] = np.array(sorted(h for h, p in index.places.items() if any(w == width for _, _, w in p)), np.uint64)
-    index.places = dict(index.places)
+        if item not in index.windows:
+            index.add_exact(item, chunks)
+    index.hashes, index.exact_hashes = _by_width(index.places), _by_width(index.exact_places)
+    index.places, index.exact_places = dict(index.places), dict(index.exact_places)
     return index
 
 
+def _by_width(places: dict[int, list[tuple[int, int, int]]]) -> dict[int, np.ndarray]:
+    """Sorted hashes of the windows of each width."""
+    hashes = defaultdict(set)
+    for value, found in places.items():
+        for _, _, width in found:
+            hashes[width].add(value)
+    return {width: np.array(sorted(values), np.uint64) for width, values in hashes.items()}
+
+
+def _matches(words: np.ndarray, hashes: dict[int, np.ndarray], places: dict[int, list[tuple[int, int, int]]]) -> dict[int, list[tuple[int, int, int]]]:
+    """Windows of each item among ``words``: start in the item, start here and width."""
+    found = defaultdict(list)
+    for width, known in hashes.items():
+        values = _window_hashes(words, width)
+        possible = np.flatnonzero(values)
+        at = np.searchsorted(known, values[possible])
+        hit = possible[known[np.minimum(at, len(known) - 1)] == values[possible]]
+        for place in hit.tolist():
+            for item, start, w in places[int(values[place])]:
+                if w == width:
+                    found[item].append((start, place, width))
+    return found
+
+
+def _exact_copies(index: TemplateIndex, words: np.ndarray) -> set[int]:
+    """Items all of whose windows follow each other among the exact ``words``."""
+    copies = set()
+    for item, windows in _matches(words[words != _BLANK], index.exact_hashes, index.exact_places).items():
+        if max(Counter(at - start for start, at, _ in windows).values()) == index.exact_windows[item]:
+            copies.add(item)
+    return copies
+
+
 def _consistent(index: TemplateIndex, item: int, found: list[tuple[int, int, int]], chunks: list[str], kept: np.ndarray) -> tuple[set, int]:
     """Windows of ``item`` whose values all agree with the usual replacement among ``found``, and the changed values."""
     slots, votes = index.slots[item], defaultdict(Counter)
@@ -190,24 +253,17 @@ def find_items(index: TemplateIndex, texts: list[str | None], codes: dict[str, i
         try:
             own = np.array(list(map(codes.__getitem__, chunks)))
         except KeyError:
-            codes.update({c: index.code(c) for c in set(chunks).difference(codes)})
+            codes.update({c: index.codes(c) for c in set(chunks).difference(codes)})
             own = np.array(list(map(codes.__getitem__, chunks)))
-        kept, words = _template(own)
-        found = defaultdict(list)
-        for width, hashes in index.hashes.items():
-            values = _window_hashes(words, width)
-            possible = np.flatnonzero(values)
-            at = np.searchsorted(hashes, values[possible])
-            hit = possible[hashes[np.minimum(at, len(hashes) - 1)] == values[possible]]
-            for place in hit.tolist():
-                for item, start, w in index.places[int(values[place])]:
-                    if w == width:
-                        found[item].append((start, place, width))
+        kept, words = _template(own & 0xFFFFFFFF)
+        found = _matches(words, index.hashes, index.places)
         matches = []
         for item, windows in sorted(found.items()):
             coverage, changed = _best_occurrence(index, item, windows, chunks, kept)
             if coverage >= min_coverage:
                 matches.append({"item_id": item, "coverage": coverage, "changed_values": changed})
+        if index.exact_hashes:
+            matches += [{"item_id": item, "coverage": 1.0, "changed_values": 0} for item in sorted(_exact_copies(index, own >> 32))]
         results.append(matches)
     return results
 

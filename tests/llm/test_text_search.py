@@ -83,6 +83,15 @@ def test_each_occurrence_of_an_item_has_its_own_values(spark):
     assert got == [[(1.0, 0)], [(1.0, 0)], [(1.0, 3)]]
 
 
+def test_items_with_few_common_words_are_found_by_exact_copies(spark):
+    items = ["What is 12 + 34?", "Solve 3x + 5 = 20 for x", "Name Ohm's law", "1 2 3 4 5 6 7 8 9 10 11 12"]
+    texts = [f'First: "{i}" Then more.' for i in items] + ["What is 12 - 34?", "What is 12 + 35?", "Solve 3x + 5 = 21 for x", "1 2 3 4 5 6 7 8 9 10 11", "name the law", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {r.i: [f.item_id for f in r.f] for r in docs.select("i", benchmark_items(table, F.col("text")).alias("f")).collect()}
+    assert got == {i: [i] if i < len(items) else [] for i in range(len(texts))}
+
+
 def test_license_notices(spark):
     texts = ["Hello.\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2.",
              "Licensed under CC BY-NC-SA 4.0.", "Get a driving licence soon.", "nothing", "", None]
