@@ -1,15 +1,21 @@
-"""Find licence notices in texts by conditional compression.
+"""Find licence notices in texts by their words and by conditional compression.
 
-A notice compresses well when the compressor already knows its wording.  Every
-candidate sentence is compressed alone and with each licence template as a raw
-dictionary, and templates are ranked by the bytes they save.  The winner is
-confirmed, or not, by the exact words that differ.
+Notices are compared word by word with templates: short wordings, standard headers
+and full licence texts.  Line breaks, comment marks and punctuation play no part,
+and every template whose words all follow each other closely is confirmed.
+
+Other sentences that speak of a licence are compressed alone and with each short
+template as a raw dictionary, for a notice compresses well when the compressor
+already knows its wording.  The template that saves most is reported with the exact
+words that differ.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from difflib import SequenceMatcher
+from pathlib import Path
 
 import pandas as pd
 import zstandard
@@ -35,16 +41,78 @@ NOTICES = {
     "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0"],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0"],
 }
-CUE = r"(?i)licen[sc]e|permission is hereby|redistribution and use|public domain"
-SENTENCE = re.compile(r"[^\n]+?(?:[.!?;](?=\s)|(?=\n)|$)")
+# Names of licences, as they follow "licensed under" and the like.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "BSD-3-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0", "MPL-2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0-1.0"],
+    **{f"CC-{kind}-4.0": [f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {long} 4.0"] for kind, long in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives")]},
+    **{f"{short}-{v}": [name.format(v=w) for w in {v, v.removesuffix(".0")} for name in (
+        f"GNU {long} Public License, version {{v}}", f"GNU {long} Public License v{{v}}", f"GNU {short} v{{v}}", f"{short}v{{v}}", f"{short}-{{v}}",
+        f"{short}-{{v}}-only", f"{short}-{{v}}-or-later")]
+       for short, long, v in [("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"),
+                              ("AGPL", "Affero General", "3.0")]},
+}
+PHRASES = ["licensed under", "released under", "distributed under", "available under", "under the terms of the", "SPDX-License-Identifier:"]
+# Before a further licence of the same sentence; short names such as "MIT" would be ambiguous there.
+JOINED = ["or", "and"]
+_GRANT = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+          "either version {} of the License, or (at your option) any later version")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution.")
+HEADERS = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+            "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"],
+    "BSD-2-Clause": [_BSD],
+    "BSD-3-Clause": [_BSD + " Neither the name of", "Use of this source code is governed by a BSD-style license"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "GPL-2.0": [_GRANT.format("General", "2")],
+    "GPL-3.0": [_GRANT.format("General", "3")],
+    "LGPL-2.1": [_GRANT.format("Lesser General", "2.1")],
+    "LGPL-3.0": [_GRANT.format("Lesser General", "3")],
+    "AGPL-3.0": [_GRANT.format("Affero General", "3")],
+}
+CUE = r"(?i)licen[sc]e|permission\W+is\W+hereby|permission\W+to\W+use|redistribution\W+and\W+use|public\W+domain|\bunder\W+(?:the\W+)?(?:MIT|ISC|BSD|[AL]?GPL|MPL|CC)"
+BREAK = re.compile(r"[.!?;](?=\s)|\n[^\w\n]*(?=\n)")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 TRIALS = 3
+# Words that may stand between those of a template: so many at least, or a share of its length; and in one place.
+EXTRA_WORDS, EXTRA_SHARE, MAX_GAP = 2, 0.2, 12
+
+
+def all_wordings() -> dict[str, list[str]]:
+    """Short wordings, names after the usual phrases, standard headers and full texts of licences."""
+    found = defaultdict(list)
+    for source in (NOTICES, HEADERS):
+        for license_id, wordings in source.items():
+            found[license_id] += wordings
+    for license_id, names in NAMES.items():
+        found[license_id] += [f"{phrase} {name}" for name in names for phrase in PHRASES + JOINED * bool(re.search(r"[ \d]", name))]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        found[path.stem].append(path.read_text(encoding="utf-8").split("END OF TERMS AND CONDITIONS")[0])
+    return dict(found)
 
 
 class NoticeFinder:
-    """Compares sentences with the templates; ``templates`` maps identifiers to wordings."""
+    """Compares texts with templates, which map identifiers to wordings.
+
+    Words are compared with all ``wordings``, compressed sentences with ``templates``.
+    """
 
-    def __init__(self, templates: dict[str, list[str]]):
+    def __init__(self, templates: dict[str, list[str]], wordings: dict[str, list[str]]):
+        self.by_start = defaultdict(list)
+        for name, known in wordings.items():
+            for words in sorted({tuple(WORD.findall(w.lower())) for w in known}):
+                self.by_start[words[:1]].append((name, words))
         options = {"level": 19, "write_content_size": False}
         self.plain = zstandard.ZstdCompressor(**options)
         self.known = [(name, wording, zstandard.ZstdCompressor(
@@ -71,17 +139,63 @@ class NoticeFinder:
                 best = rank, {"license": name, "saved": share, "missing": missing, "extra": extra, "confirmed": not missing}
         return best[1]
 
+    def confirmed(self, words: list[str]) -> list[tuple[str, list[int]]]:
+        """Licence and word positions of every template found among ``words``, without those that are part of another."""
+        found = []
+        for start, word in enumerate(words):
+            for name, want in self.by_start.get((word,), ()):
+                places, spare = [start], max(EXTRA_WORDS, int(EXTRA_SHARE * len(want)))
+                for w in want[1:]:
+                    at = places[-1] + 1
+                    end = min(at + min(spare, MAX_GAP) + 1, len(words))
+                    here = next((i for i in range(at, end) if words[i] == w), None)
+                    if here is None:
+                        break
+                    spare -= here - at
+                    places.append(here)
+                else:
+                    found.append((name, places))
+        kept, sets = [], []
+        for name, places in sorted(found, key=lambda f: (-len(f[1]), f[1][-1] - f[1][0], f[1][0], f[0])):
+            own = set(places)
+            same = [other for n, other in sets if n == name]
+            if not any(own <= other for _, other in sets) and not any(own & other for other in same):
+                kept.append((name, places))
+                sets.append((name, own))
+        return sorted(kept, key=lambda f: (f[1][0], f[0]))
+
+    def saved(self, block: str, wording: str) -> float:
+        """Share of bytes that knowing ``wording`` saves."""
+        known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw = block.lower().encode()
+        return 1 - len(zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=known).compress(raw)) / len(self.plain.compress(raw))
+
     def find(self, text: str | None) -> list[dict]:
-        """Notices among the sentences of ``text`` that have a cue."""
+        """Confirmed notices of ``text``, and the best template of every other sentence that has a cue."""
+        text = text or ""
         cue, found = re.compile(CUE), []
-        for m in SENTENCE.finditer(text or ""):
-            if cue.search(m[0]):
-                found.append({"start": m.start(), "length": len(m[0]), **self.judge(m[0])})
-        return found
+        if not cue.search(text):
+            return found
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        for name, places in self.confirmed(words):
+            start, end = spans[places[0]][0], spans[places[-1]][1]
+            extra = [words[i] for i in sorted(set(range(places[0], places[-1])).difference(places))]
+            found.append({"start": start, "length": end - start, "license": name, "missing": [], "extra": extra, "confirmed": True,
+                          "saved": self.saved(text[start:end], " ".join(words[i] for i in places))})
+        sure = [(f["start"], f["start"] + f["length"]) for f in found]
+        start = 0
+        for end in [*(m.end() for m in BREAK.finditer(text)), len(text)]:
+            block = text[start:end]
+            if cue.search(block) and not any(a < end and start < b for a, b in sure):
+                found.append({"start": start, "length": len(block), **self.judge(block)})
+            start = end
+        return sorted(found, key=lambda f: f["start"])
 
 
 def license_notices(text: Column, templates: dict[str, list[str]] | None = None) -> Column:
     """Array of the licence notices of a text with their best template; empty for a null text."""
+    wordings = templates or all_wordings()
     templates = templates or NOTICES
     holder: list[NoticeFinder] = []
 
@@ -89,7 +203,7 @@ def license_notices(text: Column, templates: dict[str, list[str]] | None = None)
                   "extra: array<string>, confirmed: boolean>>")
     def find(texts: pd.Series) -> pd.Series:
         if not holder:
-            holder.append(NoticeFinder(templates))
+            holder.append(NoticeFinder(templates, wordings))
         return pd.Series([holder[0].find(t) for t in texts])
 
     return find(text)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from panelfx.llm import search
 from panelfx.llm.decontamination import benchmark_items
-from panelfx.llm.licenses import license_notices
+from panelfx.llm.licenses import all_wordings, license_notices
 from panelfx.llm.secrets import CANDIDATE, forest_from, judged, redact
 from panelfx.llm.token_counts import read_vocabulary, token_counts
 
@@ -121,6 +121,19 @@ def test_secrets_are_found_and_redacted(spark):
     assert forest_from(docs.limit(0)) is None
 
 
+def test_wrapped_full_and_double_license_notices(spark):
+    gpl = ("/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n */\nint x;")
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    bsd = "// Redistribution and use in source and binary forms, with or without\n// modification, are permitted provided that"
+    texts = {gpl: {"GPL-3.0"}, mpl: {"MPL-2.0"}, bsd: {"BSD-3-Clause"}, "Licensed under the MIT License": {"MIT"},
+             "Licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache-2.0"},
+             "Intro.\n" + all_wordings()["GPL-2.0"][-1]: {"GPL-2.0"}, "This licence is not under discussion, MIT is a school.": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = {r.i: {n.license for n in r.n if n.confirmed} for r in docs.select("i", license_notices(F.col("text")).alias("n")).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_unquoted_and_unnamed_secrets_are_redacted(spark):
     """All credentials here are random strings made up for the test."""
     rng = random.Random(12)
