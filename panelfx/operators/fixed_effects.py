@@ -61,7 +61,10 @@ ABSORBED_TOL = 1e-10
 class ModelFit:
     """One fitted model: coefficients, covariance and estimation-sample facts.
 
-    ``gram`` holds the cross products of the terms, free of the effects.
+    ``gram`` holds the cross products of the terms, free of the effects.  Fits of many
+    models on one copy of a panel also keep ``effects``, the period effects of the
+    outcome and of each term, and ``period_inverse``, which gives those of any column
+    from its unit-demeaned sums per period.
     """
 
     model: int
@@ -79,6 +82,8 @@ class ModelFit:
     tss: float | None = None
     error: str | None = None
     gram: np.ndarray | None = None
+    effects: np.ndarray | None = None
+    period_inverse: np.ndarray | None = None
 
     @property
     def df_resid(self) -> int:

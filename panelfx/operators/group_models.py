@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
@@ -50,24 +49,37 @@ def unit_series(panel: DataFrame, y: str, unit: str, time: str, group: str) -> D
     return rows.select(unit, F.array(F.col("_g").cast("int")).alias("labels"), F.col("_s.t").alias("periods"), F.col("_s.y").alias("outcomes"))
 
 
-def _summed(series: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
-    """The vectors that ``partial`` gives for each task, added up over the tasks."""
+def add_up(frame: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], Sums]) -> Sums:
+    """The vectors that ``partial`` gives for each task, added up over the tasks.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = partial(b for b in batches if b.num_rows)
+    ``partial`` sees the columns of ``frame`` in their order.  Only the totals reach
+    the Spark driver.
+    """
+
+    def rows(sums: Sums) -> pa.RecordBatch:
         keys = [pa.array([k[i] for k in sums], pa.int32()) for i in range(3)]
-        yield pa.RecordBatch.from_arrays([*keys, pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["a", "b", "c", "v"])
+        return pa.RecordBatch.from_arrays([*keys, pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["a", "b", "c", "v"])
 
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        return part.iloc[:1].assign(v=[np.sum([np.frombuffer(v) for v in part["v"]], axis=0).tobytes()])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield rows(partial(b for b in batches if b.num_rows))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: Sums = {}
+        for batch in batches:
+            for a, b, c, v in zip(*[column.to_pylist() for column in batch.columns]):
+                sums[a, b, c] = sums.get((a, b, c), 0) + np.frombuffer(v)
+        yield rows(sums)
 
     schema = "a int, b int, c int, v binary"
-    total = series.select("labels", "periods", "outcomes").mapInArrow(run, schema).groupBy("a", "b", "c").applyInPandas(add, schema)
+    total = frame.mapInArrow(run, schema).repartition("a", "b", "c").mapInArrow(merge, schema)
     return {(r.a, r.b, r.c): np.frombuffer(r.v) for r in total.collect()}
 
 
-def _matrices(batch: pa.RecordBatch, first: int, n_periods: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, observed periods (0/1), number of periods and outcomes of a batch of units."""
+def matrices(batch: pa.RecordBatch, first: int, n_periods: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, observed periods (0/1), number of periods and outcomes of a batch of units.
+
+    The first columns of ``batch`` are ``labels``, ``periods`` and ``outcomes``.
+    """
     n = batch.num_rows
     labels = batch.column(0).flatten().fill_null(-1).to_numpy(zero_copy_only=False).reshape(n, -1)
     row = np.repeat(np.arange(n), pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False))
@@ -94,7 +106,7 @@ def fit_group_models(series: DataFrame, first: int, trends: np.ndarray, models:
                 sums[a, b, c] = sums.get((a, b, c), 0) + v
 
         for batch in batches:
-            labels, seen, n, y = _matrices(batch, first, n_periods)
+            labels, seen, n, y = matrices(batch, first, n_periods)
             y = (y - y.sum(axis=1, keepdims=True) / n) * seen
             means = seen @ trends / n
             add(_OVERLAP, 0, (seen / n).T @ seen)
@@ -105,23 +117,24 @@ def fit_group_models(series: DataFrame, first: int, trends: np.ndarray, models:
                     add(a, int(g), np.vstack([seen[own].sum(axis=0), y[own].sum(axis=0), means[own].T @ seen[own]]))
         return sums
 
+    series = series.select("labels", "periods", "outcomes")
     if errors:
         series = series.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sums = _summed(series, sums_by_group)
+        sums = add_up(series, sums_by_group)
         if not sums:
             return {}
-        fits, effects = _solve(sums, first, trends, models)
+        fits = _solve(sums, first, trends, models)
         if errors:
-            _add_errors(series, first, trends, models, fits, effects)
+            _add_errors(series, first, trends, models, fits)
         return fits
     finally:
         if errors:
             series.unpersist()
 
 
-def _solve(sums: Sums, first: int, trends: np.ndarray, models: dict[int, GroupModel]) -> tuple[dict[int, ModelFit], dict[int, np.ndarray]]:
-    """Coefficients of every model, and its period effects per column (outcome first)."""
+def _solve(sums: Sums, first: int, trends: np.ndarray, models: dict[int, GroupModel]) -> dict[int, ModelFit]:
+    """Coefficients of every model, with its period effects per column (outcome first)."""
     groups = sorted({b for a, b, _ in sums if a == 0})
     seen, y_sums = (sum(sums[0, g, c] for g in groups) for c in (0, 1))
     n_units, y_square = sums[_TOTALS, 0, 0]
@@ -131,7 +144,7 @@ def _solve(sums: Sums, first: int, trends: np.ndarray, models: dict[int, GroupMo
     inverse = (q[:, keep] / w[keep]) @ q[:, keep].T
     periods = tuple((np.flatnonzero(seen) + first).tolist())
     none = np.zeros(len(trends))
-    fits, effects = {}, {}
+    fits = {}
     for m, model in models.items():
         terms, k = tuple(model.terms), len(model.terms)
         # Per column: its values for units of its group, and its unit-demeaned sum per period.
@@ -149,32 +162,50 @@ def _solve(sums: Sums, first: int, trends: np.ndarray, models: dict[int, GroupMo
         fit = ModelFit(model=m, terms=terms, n_obs=int(seen.sum()), n_clusters=int(n_units), n_periods=len(periods), periods=periods, tss=float(gram[0, 0]))
         beta = solve_terms(fit, gram, raw)
         fit.ssr = float(gram[0, 0] - beta @ gram[1:, 0])
-        fits[m], effects[m] = fit, inverse @ columns.T
-        fit.gram = gram[1:, 1:]
-    return fits, effects
+        fit.effects, fit.period_inverse, fit.gram = inverse @ columns.T, inverse, gram[1:, 1:]
+        fits[m] = fit
+    return fits
 
 
-def _add_errors(series: DataFrame, first: int, trends: np.ndarray, models: dict[int, GroupModel], fits: dict[int, ModelFit],
-                effects: dict[int, np.ndarray]) -> None:
+def free_of_effects(trends: np.ndarray, model: GroupModel, fit: ModelFit, group: int) -> np.ndarray:
+    """Regressors of the units of ``group``, per period, less the period effects (not less the unit's mean)."""
+    return np.column_stack([trends[:, j] * (h == group) for j, h in model.terms.values()]) - fit.effects[:, 1:]
+
+
+def residuals(column: np.ndarray, seen: np.ndarray, n: np.ndarray, y: np.ndarray, trends: np.ndarray, model: GroupModel,
+              fit: ModelFit) -> np.ndarray:
+    """Residuals (units x periods, 0 where not observed) of a batch of units with the group labels ``column``."""
+    beta, e = np.array([fit.beta.get(t, 0.0) for t in fit.terms]), np.zeros_like(y)
+    for g in np.unique(column):
+        own = column == g
+        e[own] = (y[own] - fit.effects[:, 0] - free_of_effects(trends, model, fit, g) @ beta) * seen[own]
+    return e - e.sum(axis=1, keepdims=True) / n * seen
+
+
+def scores(column: np.ndarray, e: np.ndarray, trends: np.ndarray, model: GroupModel, fit: ModelFit) -> np.ndarray:
+    """Per unit, the sum over its periods of the effect-free regressors times ``e`` (which adds up to 0 per unit)."""
+    out = np.zeros((len(e), len(model.terms)))
+    for g in np.unique(column):
+        own = column == g
+        out[own] = e[own] @ free_of_effects(trends, model, fit, g)
+    return out
+
+
+def _add_errors(series: DataFrame, first: int, trends: np.ndarray, models: dict[int, GroupModel], fits: dict[int, ModelFit]) -> None:
     """Residual sums and clustered covariance of every model, from one more pass over the units."""
-    betas = {m: np.array([f.beta.get(t, 0.0) for t in f.terms]) for m, f in fits.items()}
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Sums:
+    def totals(batches: Iterator[pa.RecordBatch]) -> Sums:
         sums: Sums = {}
         for batch in batches:
-            labels, seen, n, y = _matrices(batch, first, len(trends))
+            labels, seen, n, y = matrices(batch, first, len(trends))
             for m, model in models.items():
                 column = labels[:, model.labels]
-                for g in np.unique(column):
-                    own = column == g
-                    x = np.column_stack([trends[:, j] * (h == g) for j, h in model.terms.values()]) - effects[m][:, 1:]
-                    e = (y[own] - effects[m][:, 0] - x @ betas[m]) * seen[own]
-                    e -= e.sum(axis=1, keepdims=True) / n[own] * seen[own]
-                    s = e @ x
-                    sums[m, 0, 0] = sums.get((m, 0, 0), 0) + np.append((e * e).sum(), s.T @ s)
+                e = residuals(column, seen, n, y, trends, model, fits[m])
+                s = scores(column, e, trends, model, fits[m])
+                sums[m, 0, 0] = sums.get((m, 0, 0), 0) + np.append((e * e).sum(), s.T @ s)
         return sums
 
-    for (m, _, _), total in _summed(series, scores).items():
+    for (m, _, _), total in add_up(series, totals).items():
         k = len(models[m].terms)
         fits[m].ssr = float(total[0])
         set_covariance(fits[m], fits[m].gram, total[1:].reshape(k, k), two_way=True)

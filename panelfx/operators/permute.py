@@ -45,6 +45,21 @@ def _label_by_rank(rank: Column, counts: list[tuple[object, int]]) -> Column:
     return expr
 
 
+def random_order(units: DataFrame, unit: str, n_units: int, draws: int, seed: int, draw_col: str = "draw") -> DataFrame:
+    """``(draw_col, unit, rank)`` for draws ``1..draws``: the ``n_units`` units in a random order each, ranked from 0."""
+    bits = bucket_bits(n_units)
+    keyed = (units.select(F.col(unit), F.explode(F.sequence(F.lit(1), F.lit(draws))).alias(draw_col))
+             .withColumn("_key", F.xxhash64(F.col(unit), F.col(draw_col), F.lit(seed)))
+             .withColumn("_bucket", F.shiftright(F.col("_key"), 64 - bits).cast("int")))
+    sizes = keyed.groupBy(draw_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(draw_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(draw_col, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(draw_col, "_bucket").orderBy("_key", unit)
+    ranked = (keyed.withColumn("_pos", F.row_number().over(within) - 1)
+              .join(offsets, [draw_col, "_bucket"]))
+    return ranked.select(F.col(draw_col), F.col(unit), (F.col("_offset") + F.col("_pos")).alias("rank"))
+
+
 def permute_labels(units: DataFrame, unit: str, label: str, draws: int, seed: int,
                    draw_col: str = "draw") -> DataFrame:
     """``(draw_col, unit, label)`` for draws ``1..draws``: the units' labels shuffled among them.
@@ -59,16 +74,5 @@ def permute_labels(units: DataFrame, unit: str, label: str, draws: int, seed: in
     if len(counts) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct values of {label!r}; not a label to permute")
     n_units = sum(n for _, n in counts)
-    bits = bucket_bits(n_units)
-
-    keyed = (units.select(F.col(unit), F.explode(F.sequence(F.lit(1), F.lit(draws))).alias(draw_col))
-             .withColumn("_key", F.xxhash64(F.col(unit), F.col(draw_col), F.lit(seed)))
-             .withColumn("_bucket", F.shiftright(F.col("_key"), 64 - bits).cast("int")))
-    sizes = keyed.groupBy(draw_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(draw_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(draw_col, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(draw_col, "_bucket").orderBy("_key", unit)
-    ranked = (keyed.withColumn("_pos", F.row_number().over(within) - 1)
-              .join(offsets, [draw_col, "_bucket"]))
-    rank = F.col("_offset") + F.col("_pos")
-    return ranked.select(F.col(draw_col), F.col(unit), _label_by_rank(rank, counts).alias(label))
+    order = random_order(units, unit, n_units, draws, seed, draw_col)
+    return order.select(F.col(draw_col), F.col(unit), _label_by_rank(F.col("rank"), counts).alias(label))

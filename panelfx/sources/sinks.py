@@ -26,7 +26,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader if partition_by else reader.schema(df.schema)).parquet(path)
 
 
 def save_bucketed(df: DataFrame, path: str, key: str, buckets: int, sort_by: list[str] | None = None) -> DataFrame:
