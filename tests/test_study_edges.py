@@ -19,7 +19,7 @@ TABLES = ["zone_values_wide", "corridor_hits", "study_areas", "study_dates"]
 def _copy(data_root: str) -> str:
     folder = tempfile.mkdtemp(prefix="panelfx-edge-")
     for name in TABLES:
-        shutil.copy(f"{data_root}/sf0.01/{name}.parquet", folder)
+        shutil.copyfile(f"{data_root}/sf0.01/{name}.parquet", f"{folder}/{name}.parquet")
     return folder
 
 
