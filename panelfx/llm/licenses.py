@@ -1,20 +1,21 @@
-"""Find licence notices in texts by their words and by conditional compression.
+"""Find licence notices in texts by conditional compression.
 
-Notices are compared word by word with templates: short wordings, standard headers
-and full licence texts.  Line breaks, comment marks and punctuation play no part,
-and every template whose words all follow each other closely is confirmed.
+A block of text that holds a notice compresses well when the compressor already knows
+the notice's wording.  So every block that speaks of a licence is compressed alone and
+with each template as a raw dictionary, and the templates are ranked by the bytes they
+save.  In this order their words are compared with the block's: a template is confirmed
+if all its words follow each other closely.  Line breaks, comment marks and punctuation
+play no part.
 
-Other sentences that speak of a licence are compressed alone and with each short
-template as a raw dictionary, for a notice compresses well when the compressor
-already knows its wording.  The template that saves most is reported with the exact
-words that differ.
+Sentences are compared with short wordings, whole texts with standard headers and full
+licence texts, which run over many sentences.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from difflib import SequenceMatcher
 from pathlib import Path
 
 import pandas as pd
@@ -82,11 +83,14 @@ HEADERS = {
     "AGPL-3.0": [_GRANT.format("Affero General", "3")],
 }
 CUE = r"(?i)licen[sc]e|permission\W+is\W+hereby|permission\W+to\W+use|redistribution\W+and\W+use|public\W+domain|\bunder\W+(?:the\W+)?(?:MIT|ISC|BSD|[AL]?GPL|MPL|CC)"
-BREAK = re.compile(r"[.!?;](?=\s)|\n[^\w\n]*(?=\n)")
+# Sentences end before a capital or a sign, so that "v. 2.0" and wrapped lines stay whole, and at empty lines.
+BREAK = re.compile(r"[.!?;](?=\s+[^\sa-z\d])|\n[^\w\n]*(?=\n)")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-TRIALS = 3
+# Templates of more words are compared with whole texts.
+LONG_TEMPLATE = 24
 # Words that may stand between those of a template: so many at least, or a share of its length; and in one place.
 EXTRA_WORDS, EXTRA_SHARE, MAX_GAP = 2, 0.2, 12
+MAX_CACHED_BLOCKS = 20_000
 
 
 def all_wordings() -> dict[str, list[str]]:
@@ -102,114 +106,128 @@ def all_wordings() -> dict[str, list[str]]:
     return dict(found)
 
 
-class NoticeFinder:
-    """Compares texts with templates, which map identifiers to wordings.
+def _compressor(window: int, wording: str | None = None) -> zstandard.ZstdCompressor:
+    """A compressor of small memory that looks back up to 2 ** ``window`` bytes and may know a wording."""
+    settings = zstandard.ZstdCompressionParameters(window_log=window, hash_log=window - 1, chain_log=window - 1, min_match=3, search_log=4,
+                                                   strategy=zstandard.STRATEGY_BTULTRA if window < 15 else zstandard.STRATEGY_GREEDY, write_content_size=0)
+    known = wording and zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(compression_params=settings, **({"dict_data": known} if known else {}))
+
+
+class Templates:
+    """Wordings of about one size, each with a compressor that knows it."""
+
+    def __init__(self, wordings: list[tuple[str, tuple[str, ...]]], window: int):
+        self.plain = _compressor(window)
+        self.known = [(name, words, _compressor(window, " ".join(words))) for name, words in wordings]
+
+    def ranked(self, words: list[str]) -> list[tuple[float, str, tuple[str, ...]]]:
+        """Templates that save bytes on a block: share saved, licence and words, best first."""
+        block = " ".join(words).encode()
+        alone = len(self.plain.compress(block))
+        saved = [(1 - len(c.compress(block)) / alone, name, want) for name, want, c in self.known]
+        return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1], s[2]))
+
+
+def places_of(want: tuple[str, ...], words: list[str]) -> list[list[int]]:
+    """Positions of a template's words, for every place in ``words`` where they follow each other closely."""
+    found = []
+    for start in (i for i, w in enumerate(words) if w == want[0]):
+        places, spare = [start], max(EXTRA_WORDS, int(EXTRA_SHARE * len(want)))
+        for w in want[1:]:
+            at = places[-1] + 1
+            here = next((i for i in range(at, min(at + min(spare, MAX_GAP) + 1, len(words))) if words[i] == w), None)
+            if here is None:
+                break
+            spare -= here - at
+            places.append(here)
+        else:
+            found.append(places)
+    return found
+
+
+def without_parts(found: list[tuple[str, list[int], float]]) -> list[tuple[str, list[int], float]]:
+    """Finds that are no part of another, and of one licence only those that do not overlap; the longest come first."""
+    kept: list[tuple[str, list[int], float]] = []
+    for name, places, saved in sorted(found, key=lambda f: (-len(f[1]), f[1][-1] - f[1][0], f[1][0], f[0])):
+        own = set(places)
+        if not any(own <= set(p) or (n == name and own & set(p)) for n, p, _ in kept):
+            kept.append((name, places, saved))
+    return sorted(kept, key=lambda f: (f[1][0], f[0]))
 
-    Words are compared with all ``wordings``, compressed sentences with ``templates``.
-    """
 
-    def __init__(self, templates: dict[str, list[str]], wordings: dict[str, list[str]]):
-        self.by_start = defaultdict(list)
-        for name, known in wordings.items():
-            for words in sorted({tuple(WORD.findall(w.lower())) for w in known}):
-                self.by_start[words[:1]].append((name, words))
-        options = {"level": 19, "write_content_size": False}
-        self.plain = zstandard.ZstdCompressor(**options)
-        self.known = [(name, wording, zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options))
-            for name, wordings in templates.items() for wording in wordings]
-
-    def judge(self, block: str) -> dict:
-        """The best template of a sentence, the share of bytes it saves and the words that differ.
-
-        Of the few templates that save most, the one with the fewest differing
-        words wins, so a version number or a licence's variant decides.
-        """
-        raw = block.lower().encode()
-        alone = len(self.plain.compress(raw))
-        saved = sorted(((1 - len(c.compress(raw)) / alone, name, wording) for name, wording, c in self.known), key=lambda x: (-x[0], x[1]))
-        best = None
-        for share, name, wording in saved[:TRIALS]:
-            want, have = WORD.findall(wording.lower()), WORD.findall(block.lower())
-            steps = [s for s in SequenceMatcher(None, want, have, autojunk=False).get_opcodes() if s[0] != "equal"]
-            missing = [w for _, a, b, _, _ in steps for w in want[a:b]]
-            extra = [w for _, _, _, a, b in steps for w in have[a:b]]
-            rank = (len(missing), len(extra), -share)
-            if best is None or rank < best[0]:
-                best = rank, {"license": name, "saved": share, "missing": missing, "extra": extra, "confirmed": not missing}
-        return best[1]
-
-    def confirmed(self, words: list[str]) -> list[tuple[str, list[int]]]:
-        """Licence and word positions of every template found among ``words``, without those that are part of another."""
-        found = []
-        for start, word in enumerate(words):
-            for name, want in self.by_start.get((word,), ()):
-                places, spare = [start], max(EXTRA_WORDS, int(EXTRA_SHARE * len(want)))
-                for w in want[1:]:
-                    at = places[-1] + 1
-                    end = min(at + min(spare, MAX_GAP) + 1, len(words))
-                    here = next((i for i in range(at, end) if words[i] == w), None)
-                    if here is None:
-                        break
-                    spare -= here - at
-                    places.append(here)
-                else:
-                    found.append((name, places))
-        kept, sets = [], []
-        for name, places in sorted(found, key=lambda f: (-len(f[1]), f[1][-1] - f[1][0], f[1][0], f[0])):
-            own = set(places)
-            same = [other for n, other in sets if n == name]
-            if not any(own <= other for _, other in sets) and not any(own & other for other in same):
-                kept.append((name, places))
-                sets.append((name, own))
-        return sorted(kept, key=lambda f: (f[1][0], f[0]))
-
-    def saved(self, block: str, wording: str) -> float:
-        """Share of bytes that knowing ``wording`` saves."""
-        known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        raw = block.lower().encode()
-        return 1 - len(zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=known).compress(raw)) / len(self.plain.compress(raw))
+class NoticeFinder:
+    """Finds the notices of ``wordings``, which map licences to their templates, in texts."""
+
+    def __init__(self, wordings: dict[str, list[str]]):
+        known = sorted({(name, tuple(WORD.findall(w.lower()))) for name, ws in wordings.items() for w in ws})
+        self.short = Templates([k for k in known if len(k[1]) <= LONG_TEMPLATE], 12)
+        self.long = Templates([k for k in known if len(k[1]) > LONG_TEMPLATE], 18)
+        self.judged: dict[tuple[bool, tuple[str, ...]], tuple[list, list]] = {}
+
+    def in_block(self, words: list[str], templates: Templates) -> tuple[list, list]:
+        """Confirmed finds in a block (licence, positions and share saved), and the ranking."""
+        key = templates is self.long, tuple(words)
+        if key not in self.judged:
+            if len(self.judged) >= MAX_CACHED_BLOCKS:
+                self.judged.clear()
+            ranking = templates.ranked(words)
+            result = [(name, places, saved) for saved, name, want in ranking for places in places_of(want, words)], ranking[:1]
+            if len(words) > 200:
+                return result
+            self.judged[key] = result
+        return self.judged[key]
 
     def find(self, text: str | None) -> list[dict]:
-        """Confirmed notices of ``text``, and the best template of every other sentence that has a cue."""
-        text = text or ""
-        cue, found = re.compile(CUE), []
+        """Notices of ``text``, and without a licence every other sentence that speaks of one."""
+        text, cue = text or "", re.compile(CUE)
         if not cue.search(text):
-            return found
+            return []
         spans = [m.span() for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
-        for name, places in self.confirmed(words):
-            start, end = spans[places[0]][0], spans[places[-1]][1]
-            extra = [words[i] for i in sorted(set(range(places[0], places[-1])).difference(places))]
-            found.append({"start": start, "length": end - start, "license": name, "missing": [], "extra": extra, "confirmed": True,
-                          "saved": self.saved(text[start:end], " ".join(words[i] for i in places))})
-        sure = [(f["start"], f["start"] + f["length"]) for f in found]
-        start = 0
+        words, starts = [text[a:b].lower() for a, b in spans], [a for a, _ in spans]
+        found, open_blocks, start = self.in_block(words, self.long)[0] if words else [], [], 0
         for end in [*(m.end() for m in BREAK.finditer(text)), len(text)]:
-            block = text[start:end]
-            if cue.search(block) and not any(a < end and start < b for a, b in sure):
-                found.append({"start": start, "length": len(block), **self.judge(block)})
+            if cue.search(text, start, end):
+                a, b = bisect_left(starts, start), bisect_left(starts, end)
+                own, ranking = self.in_block(words[a:b], self.short)
+                found = found + [(name, [a + i for i in places], saved) for name, places, saved in own]
+                open_blocks.append((start, end, a, b, ranking))
             start = end
-        return sorted(found, key=lambda f: f["start"])
-
-
-def license_notices(text: Column, templates: dict[str, list[str]] | None = None) -> Column:
-    """Array of the licence notices of a text with their best template; empty for a null text."""
-    wordings = templates or all_wordings()
-    templates = templates or NOTICES
+        notices, sure = [], []
+        for name, places, saved in without_parts(found):
+            a, b = spans[places[0]][0], spans[places[-1]][1]
+            extra = [words[i] for i in sorted(set(range(places[0], places[-1])).difference(places))]
+            notices.append({"start": a, "length": b - a, "license": name, "saved": saved, "missing": [], "extra": extra, "confirmed": True})
+            sure.append((a, b))
+        for start, end, a, b, ranking in open_blocks:
+            if not any(x < end and start < y for x, y in sure):
+                saved, _, want = ranking[0] if ranking else (0.0, None, ())
+                notices.append({"start": start, "length": end - start, "license": None, "saved": saved, "missing": [w for w in want if w not in words[a:b]],
+                                "extra": [], "confirmed": False})
+        return sorted(notices, key=lambda n: n["start"])
+
+
+def license_notices(text: Column, wordings: dict[str, list[str]] | None = None) -> Column:
+    """Array of the licence notices of a text; empty for a null text.
+
+    Sentences that speak of a licence without the words of any template are listed
+    with ``confirmed`` false and a null ``license``; ``missing`` then holds what the
+    nearest template has besides.
+    """
+    wordings = wordings or all_wordings()
     holder: list[NoticeFinder] = []
 
     @F.pandas_udf("array<struct<start: int, length: int, license: string, saved: double, missing: array<string>, "
                   "extra: array<string>, confirmed: boolean>>")
     def find(texts: pd.Series) -> pd.Series:
         if not holder:
-            holder.append(NoticeFinder(templates, wordings))
+            holder.append(NoticeFinder(wordings))
         return pd.Series([holder[0].find(t) for t in texts])
 
     return find(text)
 
 
 def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per licence notice found in a document."""
+    """One row per confirmed licence notice in a document."""
     docs = read_table(spark, data_dir, "documents").where(F.col("text").rlike(CUE))
-    return docs.select("doc_id", F.inline(license_notices(F.col("text"))))
+    return docs.select("doc_id", F.inline(license_notices(F.col("text")))).where("confirmed")

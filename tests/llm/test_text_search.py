@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from panelfx.llm import search
 from panelfx.llm.decontamination import benchmark_items
-from panelfx.llm.licenses import all_wordings, license_notices
+from panelfx.llm.licenses import BREAK, CUE, LONG_TEMPLATE, WORD, NoticeFinder, all_wordings, license_notices, places_of, without_parts
 from panelfx.llm.secrets import CANDIDATE, forest_from, judged, redact
 from panelfx.llm.token_counts import read_vocabulary, token_counts
 
@@ -98,7 +99,7 @@ def test_license_notices(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", "text", license_notices(F.col("text")).alias("n")).collect()
     got = {r.i: [(n.license, n.confirmed) for n in r.n] for r in rows}
     assert got[0] == [("Apache-2.0", True)] and got[1] == [("GPL-2.0", True)] and got[2] == [("CC-BY-NC-SA-4.0", True)]
-    assert [c for _, c in got[3]] == [False] and got[4] == got[5] == got[6] == []
+    assert got[3] == [(None, False)] and got[4] == got[5] == got[6] == []
     notice = rows[0].n[0]
     assert rows[0].text[notice.start:notice.start + notice.length].startswith("Licensed under")
 
@@ -134,6 +135,26 @@ def test_wrapped_full_and_double_license_notices(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_ranked_templates_find_what_a_comparison_with_all_finds():
+    """Texts made up of wordings and other words; every template is compared with every word."""
+    rng, wordings = random.Random(5), all_wordings()
+    known = sorted({(name, tuple(WORD.findall(w.lower()))) for name, ws in wordings.items() for w in ws})
+    finder = NoticeFinder(wordings)
+    short = [w for ws in wordings.values() for w in ws if len(w) < 400]
+    for _ in range(40):
+        parts = [rng.choice(short) if rng.random() < 0.5 else " ".join(rng.choices("the house of licensed under rain MIT and 2.0 was".split(), k=9)) for _ in range(4)]
+        text = "".join(p + rng.choice([". Then ", "\n\n", " in "]) for p in parts)
+        words = [m.group().lower() for m in WORD.finditer(text)]
+        want = without_parts([(name, places, 0.0) for name, template in known for places in places_of(template, words)])
+        got = {n["license"] for n in finder.find(text) if n["confirmed"]}
+        spans = [m.start() for m in WORD.finditer(text)]
+        # A short wording counts within one sentence that speaks of a licence.
+        sentences = [0, *(m.end() for m in BREAK.finditer(text)), len(text)]
+        whole = {name for name, p, _ in want
+                 if len(p) > LONG_TEMPLATE or any(a <= spans[p[0]] and spans[p[-1]] < b and re.search(CUE, text[a:b]) for a, b in zip(sentences, sentences[1:]))}
+        assert whole == got, text
+
+
 def test_unquoted_and_unnamed_secrets_are_redacted(spark):
     """All credentials here are random strings made up for the test."""
     rng = random.Random(12)
