@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelfx.session import workspace
 
@@ -16,3 +17,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = workspace(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def match_starts(text: Column, pattern: Column | str) -> Column:
+    """Places of all matches of a Java pattern in a text, counted in characters from 0, in order."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    values, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
+    lengths = F.transform(values, lambda value, i: F.struct(F.length(F.get(between, i)).alias("gap"), F.length(value).alias("size")))
+    begin = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+
+    def add(done: Column, match: Column) -> Column:
+        start = done["end"] + match["gap"]
+        return F.struct((start + match["size"]).alias("end"), F.concat(done["starts"], F.array(start)).alias("starts"))
+
+    return F.aggregate(lengths, begin, add)["starts"]

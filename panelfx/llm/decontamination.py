@@ -6,10 +6,11 @@ of template words are joined by hash with those of the benchmark.  The words
 behind the placeholders are then checked: within one occurrence, each value of an
 item must always stand for the same value of the document.  An item counts as
 found when the windows that pass cover enough of it.  Items with too few common
-words for a template are found by exact copies instead.
+words for a template are found by exact copies instead; items of one or two words say
+nothing about a document and are not searched (``items_too_short`` lists them).
 
-The benchmark is taken in blocks of bounded size; documents are read whole and
-never shuffled.
+The benchmark is taken in blocks of bounded size, one after the other, so that neither
+the driver nor a worker holds more than one; documents are read whole and never shuffled.
 """
 
 from __future__ import annotations
@@ -23,12 +24,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfx.llm.common import stored
 from panelfx.sources.tables import read_table
 
 WINDOW = 8
 MIN_LITERALS = 4
+# Least words of an item that is found by an exact copy.
+MIN_EXACT_WORDS = 3
 BLOCK_CHARS = 16_000_000
-MAX_CACHED_WORDS = 400_000
+ITEMS = "array<struct<item_id: long, coverage: double, changed_values: int>>"
+MAX_CACHED_WORDS, LONGEST_CACHED_WORD = 400_000, 64
 
 # Units of measure that a reworded question may exchange.
 UNITS = frozenset("""mm cm m km inch inches ft feet yd yards mile miles g kg mg t oz lb lbs pounds l ml litre litres liter
@@ -36,7 +41,9 @@ liters gallon gallons s sec second seconds min minute minutes h hour hours day d
 dollar dollars euro euros cent cents usd eur percent mph kph hz khz mhz ghz kb mb gb tb w kw v a c f k""".split())
 
 NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
-_SKIP, _TITLE, _END = 1, 2, 4
+# Flags of a chunk's code, below its template word.
+_SKIP, _TITLE, _END, _LETTER_UNIT = 1, 2, 4, 8
+_FLAG_BITS = 4
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMERIC = re.compile(r"\d[\d.,:/-]*[a-z%]{0,3}")
 _BLANK = 1  # among exact words, which count from 2; 0 is not in the benchmark
@@ -82,8 +89,9 @@ def _names(texts: list[str]) -> set[str]:
 
 @dataclass
 class TemplateIndex:
-    """Template windows of one block of benchmark items."""
+    """Template windows of one block of benchmark texts, which are numbered; ``ids`` holds their item ids."""
 
+    ids: list[int] = field(default_factory=list)
     names: set[str] = field(default_factory=set)
     words: dict[str, int] = field(default_factory=dict)
     places: dict[int, list[tuple[int, int, int]]] = field(default_factory=lambda: defaultdict(list))
@@ -104,14 +112,13 @@ class TemplateIndex:
         low = bare.lower()
         if _NUMERIC.fullmatch(low):
             word = NUMBER
-        elif low in UNITS:
+        elif low in UNITS and len(low) > 1:
             word = UNIT
         elif learn and low not in self.names:
             word = self.words.setdefault(low, len(self.words) + FIRST_WORD)
         else:
             word = self.words.get(low, 0)
-        return word << 3 | end | _TITLE * (word not in (NUMBER, UNIT) and _titled(bare))
-
+        return word << _FLAG_BITS | end | _TITLE * (word not in (NUMBER, UNIT) and _titled(bare)) | _LETTER_UNIT * (low in UNITS and len(low) == 1)
 
     def codes(self, chunk: str) -> int:
         """Exact word (upper 32 bits) and template word of a chunk."""
@@ -122,7 +129,7 @@ class TemplateIndex:
         """Index an item by all its words and signs as they are."""
         words = np.array([self.exact_words.setdefault(e, len(self.exact_words) + _BLANK + 1) for e in map(_exact, chunks) if e], np.int64)
         width = min(WINDOW, len(words))
-        if width:
+        if width >= MIN_EXACT_WORDS:
             found = _window_hashes(words, width).tolist()
             self.exact_windows[item] = len(found)
             for start, value in enumerate(found):
@@ -133,11 +140,13 @@ def _template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the kept chunks and their template words.
 
     Titled words are names, but for a sentence's first word if the benchmark has it as a common word.
+    Single letters are units only after a number.
     """
     sentence = np.cumsum(codes & _END > 0) - (codes & _END > 0)
     kept = np.flatnonzero(codes & _SKIP == 0)
     first = np.diff(sentence[kept], prepend=-1) != 0
-    words = codes[kept] >> 3
+    words = codes[kept] >> _FLAG_BITS
+    words[(codes[kept] & _LETTER_UNIT > 0) & (np.concatenate([[0], words[:-1]])[:len(words)] == NUMBER)] = UNIT
     words[(codes[kept] & _TITLE > 0) & (~first | (words == 0))] = NAME
     return kept, words
 
@@ -159,8 +168,8 @@ def build_index(items: list[tuple[int, str]]) -> TemplateIndex:
 
     An item without a window of enough common words is indexed by its exact words.
     """
-    index = TemplateIndex(_names([text or "" for _, text in items]))
-    for item, text in items:
+    index = TemplateIndex([item for item, _ in items], _names([text or "" for _, text in items]))
+    for item, (_, text) in enumerate(items):
         chunks = _chunks(text or "")
         kept, words = _template(np.array([index.code(c, learn=True) for c in chunks]))
         width = min(WINDOW, len(words))
@@ -253,49 +262,60 @@ def find_items(index: TemplateIndex, texts: list[str | None], codes: dict[str, i
         try:
             own = np.array(list(map(codes.__getitem__, chunks)))
         except KeyError:
-            codes.update({c: index.codes(c) for c in set(chunks).difference(codes)})
+            new = {c: index.codes(c) for c in set(chunks).difference(codes)}
+            codes.update(new)
             own = np.array(list(map(codes.__getitem__, chunks)))
+            for c in new:
+                if len(c) > LONGEST_CACHED_WORD:
+                    del codes[c]
         kept, words = _template(own & 0xFFFFFFFF)
         found = _matches(words, index.hashes, index.places)
-        matches = []
-        for item, windows in sorted(found.items()):
-            coverage, changed = _best_occurrence(index, item, windows, chunks, kept)
+        # Several texts may stand under one item id; the one that is covered best counts.
+        best: dict[int, tuple[float, int]] = {}
+        matches = [(item, *_best_occurrence(index, item, windows, chunks, kept)) for item, windows in found.items()]
+        matches += [(item, 1.0, 0) for item in (_exact_copies(index, own >> 32) if index.exact_hashes else ())]
+        for item, coverage, changed in matches:
             if coverage >= min_coverage:
-                matches.append({"item_id": item, "coverage": coverage, "changed_values": changed})
-        if index.exact_hashes:
-            matches += [{"item_id": item, "coverage": 1.0, "changed_values": 0} for item in sorted(_exact_copies(index, own >> 32))]
-        results.append(matches)
+                best[index.ids[item]] = max(best.get(index.ids[item], (0.0, 0)), (coverage, -changed))
+        results.append([{"item_id": i, "coverage": coverage, "changed_values": -changed} for i, (coverage, changed) in sorted(best.items())])
     return results
 
 
 def _items_in(index: TemplateIndex, text: Column, min_coverage: float) -> Column:
     codes: dict[str, int] = {}
 
-    @F.pandas_udf("array<struct<item_id: long, coverage: double, changed_values: int>>")
+    @F.pandas_udf(ITEMS)
     def items(texts: pd.Series) -> pd.Series:
         return pd.Series(find_items(index, texts.tolist(), codes, min_coverage))
 
     return items(text)
 
 
-def benchmark_items(benchmark: DataFrame, text: Column, min_coverage: float = 0.5) -> Column:
-    """Array of the benchmark items found in ``text``: ``item_id``, ``coverage`` and ``changed_values``.
+def items_too_short(benchmark: DataFrame) -> DataFrame:
+    """Benchmark rows with fewer words than a search needs."""
+    words = F.filter(F.split("text", r"[ \t\r\n]+"), lambda w: F.regexp_replace(w, r"[.,;:!?\"'()\[\]*_“”‘’]", "") != "")
+    return benchmark.where(F.size(words) < MIN_EXACT_WORDS)
+
+
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, name: str = "benchmark_items",
+                         block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` with an array of the benchmark items found in ``text``: ``item_id``, ``coverage`` and ``changed_values``.
 
-    ``benchmark`` has ``item_id`` (long) and ``text``.  Its rows with a null id or
-    text are ignored; a null document text holds no item.
+    ``benchmark`` has ``item_id`` (long) and ``text``; an id may have several texts.  Its
+    rows with a null id or text are ignored; a null document text holds no item.  Each
+    further block of the benchmark takes another pass over the documents.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     chars = items.agg(F.sum(F.length("text") + 50)).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
-    found = []
+    blocks = 1 + chars // block_chars
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        index = build_index([tuple(r) for r in part.orderBy("item_id", "text").collect()])
-        found.append(_items_in(index, text, min_coverage))
-    return F.concat(*found)
+        found = _items_in(build_index([tuple(r) for r in part.orderBy("item_id", "text").collect()]), F.col("text"), min_coverage)
+        docs = docs.withColumn(name, found) if block == 0 else stored(docs, "benchmark-blocks").withColumn(name, F.concat(name, found))
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document and benchmark item found in it."""
-    items = benchmark_items(read_table(spark, data_dir, "benchmark"), F.col("text"))
-    return read_table(spark, data_dir, "documents").select("doc_id", F.inline(items))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id", F.inline("benchmark_items"))

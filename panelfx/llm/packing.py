@@ -27,7 +27,7 @@ from panelfx.sources.tables import read_table
 
 END_OF_TEXT = 1
 SEPARATOR = "\x01"
-MAX_CACHED_WORDS = 900_000
+MAX_CACHED_WORDS, LONGEST_CACHED_WORD = 900_000, 64
 ITEMS_PER_TASK = 50_000
 
 
@@ -44,10 +44,12 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.cut = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        # Words met lately and before; the older half is dropped when the newer one is full.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode unknown chunks.
+    def _learn(self, chunks: set[str]) -> set[str]:
+        """Encode unknown chunks; returns everything that is known for it now.
 
         A comma or full stop after a letter is a token of its own, and ASCII letters
         are lower-cased by the tokenizer, so such variants share one encoding.  What
@@ -59,11 +61,14 @@ class WordTokenizer:
             tail = c[-1:] if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha() else ""
             word = c[:-1] if tail else c
             parts[c] = word.lower() if word.isascii() and "<|" not in word else word, tail
-        new = {p for pair in parts.values() for p in pair}.difference(self.known)
+        needed = {p for pair in parts.values() for p in pair}
+        self.known.update((w, self.older[w]) for w in needed.difference(self.known) & self.older.keys())
+        new = needed.difference(self.known)
         self._encode_words([w for w in new if SEPARATOR not in w])
         for w in new.difference(self.known):
             self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
         self.known.update((c, self.known[word] + self.known[tail]) for c, (word, tail) in parts.items())
+        return needed | chunks
 
     def _encode_words(self, words: list[str]) -> None:
         """Encode many words to a call, and split the ids at a separator of one token."""
@@ -80,11 +85,18 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*chunks).difference(self.known))
+        if len(self.known) > MAX_CACHED_WORDS // 2:
+            self.older, self.known = self.known, {}
+        new = set().union(*chunks).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        learned = self._learn(new - again)
         for c in chunks:
             yield b"".join(map(self.known.__getitem__, c))
+        # A text without blanks is one long word, not worth keeping.
+        for w in learned:
+            if len(w) > LONGEST_CACHED_WORD:
+                self.known.pop(w, None)
 
 
 @lru_cache(1)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfx.llm.common import stored
+from panelfx.llm.common import match_starts, stored
 from panelfx.sources.tables import read_table
 
 # Kinds in the order in which they are listed, with the mark that replaces them.
@@ -42,18 +42,14 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 def located(text: Column, pattern: Column | str, kind: str) -> Column:
     """All matches of ``pattern`` with their places, counted in characters from 0."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    between = F.split(text, pattern, -1)
-    pieces = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda value, i: F.struct(F.get(between, i).alias("between"), value.alias("value")))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["between"])
-        end = start + F.length(piece["value"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(pieces, begin, add)["spans"]
+    starts = match_starts(text, pattern)
+
+    def span(value: Column, i: Column) -> Column:
+        start = F.get(starts, i)
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(value)).alias("end"),
+                        F.lit(kind).alias("kind"), value.alias("value"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(0)), span)
 
 
 def entities(text: Column) -> Column:

@@ -16,12 +16,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfx.llm.common import stored
+from panelfx.llm.common import match_starts, stored
 from panelfx.sources.tables import read_table
 
-# A run of 16 or more key characters with a digit among them, or a quoted value that is assigned.  "=" ends a value as
-# padding; elsewhere it assigns one, and the name before it is no value.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-])|(?! ?=))"
+# What follows the name of a credential and "=" or ":" (after ": " only with a digit); a run of 16 or more key characters
+# with a digit among them; or a quoted value that is assigned.  "=" ends a value as padding; elsewhere it assigns one, and
+# the name before it is no value.
+CANDIDATE = (r"(?:(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth)[=:])|(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth): )"
+             r"(?=[^\s\"'<>&,;]{0,99}[0-9]))[^\s\"'<>&,;=]{8,}+(?![=\"'])"
+             r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-])|(?! ?=))"
              r"|(?<=[=:] ?[\"'])[^\s\"']{8,}+(?=[\"'])")
 CREDENTIAL_WORDS = ["access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token"]
 PLACEHOLDER_WORDS = ["changeme", "demo", "dummy", "example", "fake", "placeholder", "sample", "test", "your", "xxxx"]
@@ -135,10 +138,10 @@ def forest_from(docs: DataFrame) -> RandomForestClassificationModel | None:
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """One row per secret found: first place and length of the value, its probability, and a digest instead of the value."""
+    """One row per secret found: place and length of the value, its probability, and a digest instead of the value."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", "text", F.explode(judged(F.col("text"), forest_from(docs))).alias("f"))
+        "doc_id", match_starts(F.col("text"), CANDIDATE).alias("starts"), F.posexplode(judged(F.col("text"), forest_from(docs))).alias("i", "f"))
     return found.where(F.col("f.probability") >= threshold).select(
-        "doc_id", F.expr("instr(text, f.value) - 1").alias("start"), F.length("f.value").alias("length"),
+        "doc_id", F.get("starts", F.col("i")).alias("start"), F.length("f.value").alias("length"),
         F.col("f.probability").alias("probability"), F.sha2("f.value", 256).alias("digest"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from panelfx.llm import search
-from panelfx.llm.decontamination import benchmark_items
+from panelfx.llm.decontamination import items_too_short, with_benchmark_items
 from panelfx.llm.licenses import BREAK, CUE, LONG_TEMPLATE, WORD, NoticeFinder, all_wordings, license_notices, places_of, without_parts
-from panelfx.llm.secrets import CANDIDATE, forest_from, judged, redact
+from panelfx.llm.secrets import CANDIDATE, forest_from, judged, redact, secrets_in_documents
 from panelfx.llm.token_counts import read_vocabulary, token_counts
 
 
@@ -57,11 +57,11 @@ def test_benchmark_items_with_changed_values(spark):
         "null": None, "empty": "", "blank": " \n\n ",
     }
     docs = spark.createDataFrame(list(texts.items()), "name string, text string")
-    got = {r.name: r.found for r in docs.select("name", benchmark_items(items, F.col("text"), 0.6).alias("found")).collect()}
+    got = {r.name: r.found for r in with_benchmark_items(docs, items, 0.6, "found").collect()}
     assert {n for n, f in got.items() if f} == {"verbatim", "decorated", "changed"}
     assert [(f.item_id, f.changed_values) for f in got["verbatim"]] == [(1, 0)]
     assert got["changed"][0].changed_values == 3
-    assert docs.select(benchmark_items(items.limit(0), F.col("text")).alias("f")).where("size(f) > 0").count() == 0
+    assert with_benchmark_items(docs, items.limit(0), name="f").where("size(f) > 0").count() == 0
 
 
 def test_names_that_start_sentences_are_placeholders(spark):
@@ -69,7 +69,7 @@ def test_names_that_start_sentences_are_placeholders(spark):
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     texts = [item, item.replace("Natalia", "Igor").replace("48", "62"), item.replace(" ", "\t"), item.replace("Natalia", "Igor", 1)]
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
-    got = {r.i: r.f for r in docs.select("i", benchmark_items(items, F.col("text")).alias("f")).collect()}
+    got = {r.i: r.f for r in with_benchmark_items(docs, items, name="f").collect()}
     assert [(f.coverage, f.changed_values) for i in range(3) for f in got[i]] == [(1.0, 0), (1.0, 2), (1.0, 0)]
     assert all(f.coverage < 1 for f in got[3])
 
@@ -80,7 +80,7 @@ def test_each_occurrence_of_an_item_has_its_own_values(spark):
     third = item.replace("Alice", "Carol").replace("12", "44").replace("5", "9")
     docs = spark.createDataFrame([(f"{item} {other}",), (f"{other} {item} {third}",), (f"{other} Then came rain. {third}",)], "text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
-    got = [[(f.coverage, f.changed_values) for f in r.f] for r in docs.select(benchmark_items(items, F.col("text")).alias("f")).collect()]
+    got = [[(f.coverage, f.changed_values) for f in r.f] for r in with_benchmark_items(docs, items, name="f").collect()]
     assert got == [[(1.0, 0)], [(1.0, 0)], [(1.0, 3)]]
 
 
@@ -89,10 +89,22 @@ def test_items_with_few_common_words_are_found_by_exact_copies(spark):
     texts = [f'First: "{i}" Then more.' for i in items] + ["What is 12 - 34?", "What is 12 + 35?", "Solve 3x + 5 = 21 for x", "1 2 3 4 5 6 7 8 9 10 11", "name the law", ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    got = {r.i: [f.item_id for f in r.f] for r in docs.select("i", benchmark_items(table, F.col("text")).alias("f")).collect()}
+    got = {r.i: [f.item_id for f in r.f] for r in with_benchmark_items(docs, table, name="f").collect()}
     assert got == {i: [i] if i < len(items) else [] for i in range(len(texts))}
 
 
+def test_short_items_shared_ids_and_articles(spark):
+    story = "the quiet river runs past seven old mills before it reaches the harbour of our town"
+    other = "nobody in the whole village could remember who had painted the little chapel blue"
+    items = spark.createDataFrame([(1, "Paris"), (2, story), (2, other), (2, "what is 7 + 8?"), (3, "one km loaf"), (4, "buy bread")], "item_id long, text string")
+    texts = ["A trip to Paris.", f"x {story} y", f"x {other} y", "so what is 7 + 8?", "one a loaf", "buy bread", f"{story} and {other}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    for block_chars in (16_000_000, 100):
+        got = {r.i: [tuple(f) for f in r.f] for r in with_benchmark_items(docs, items, name="f", block_chars=block_chars).collect()}
+        assert got == {0: [], 1: [(2, 1.0, 0)], 2: [(2, 1.0, 0)], 3: [(2, 1.0, 0)], 4: [], 5: [], 6: [(2, 1.0, 0)]}
+    assert {r.text for r in items_too_short(items).collect()} == {"Paris", "buy bread"}
+
+
 def test_license_notices(spark):
     texts = ["Hello.\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2.",
              "Licensed under CC BY-NC-SA 4.0.", "Get a driving licence soon.", "nothing", "", None]
@@ -178,6 +190,18 @@ def test_unquoted_and_unnamed_secrets_are_redacted(spark):
     assert harmless.where(redact(F.col("text"), judged(F.col("text"), forest)) != F.col("text")).count() == 0
 
 
+def test_short_and_digit_free_secrets_after_a_credential_name(spark, tmp_path):
+    """All credentials here are made up for the test."""
+    rng = random.Random(3)
+    rows = [(i, f"API_KEY={''.join(rng.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=24))}") for i in range(100)]
+    rows += [(i, f"paid with {rng.randrange(10**15, 10**16)} today") for i in range(100, 200)]
+    rows += [(200, "password=hunter2xyz99"), (201, "API_KEY=abcdefghijklmnopqrstuvwx"), (202, "my password: hunter2xyz99, twice: password=hunter2xyz99"),
+             (203, "The key: everything matters."), (204, None), (205, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r.doc_id, r.start, r.length) for r in secrets_in_documents(spark, str(tmp_path)).where("doc_id >= 200").collect())
+    assert got == [(200, 9, 12), (201, 8, 24), (202, 13, 12), (202, 43, 12)]
+
+
 def test_token_counts_match_the_tokenizer(spark):
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     tied = [("<unk>", 0.0), ("▁", -2.0), ("a", -1.0), ("b", -1.0), ("ab", -2.0), ("▁a", -3.0), ("ba", -2.0), ("aba", -3.0),
