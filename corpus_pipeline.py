@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.llm.common import stored
-from panelfx.llm.decontamination import benchmark_items
+from panelfx.llm.decontamination import with_benchmark_items
 from panelfx.llm.packing import pack_documents
 from panelfx.llm.secrets import CANDIDATE, forest_from, judged, redact
 from panelfx.llm.simhash import near_duplicate_groups
@@ -28,33 +28,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat an id count as copies: one of them stays.  Rows without an
-    id belong to no group and stay.
+    Rows that repeat an id but not its text are documents of their own; of such rows in
+    one group, a digest of the row decides.  Equal rows leave one.  Rows without an id
+    belong to no group and stay.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle_words=3, max_bits=2)
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    columns = docs.columns
+    keyed = docs.select(F.struct(*columns).alias("row"), F.struct(F.col("doc_id").alias("id"), F.xxhash64(*columns).alias("digest")).alias("key"))
+    texts = keyed.where("key.id is not null").select("key", F.col("row.text").alias("text"))
+    groups = stored(near_duplicate_groups(texts, shingle_words=3, max_bits=2, key="key"), "near-duplicates")
+    dropped = groups.where("key <> component_id").select("key").distinct()
+    repeated = groups.where("key = component_id").groupBy("key").count().where("count > 1").select("key")
+    kept = keyed.join(dropped, "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "key", "left_anti").union(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select(*[F.col("row")[c].alias(c) for c in columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return docs.where(F.size(benchmark_items(read_table(spark, data_dir, "benchmark"), F.col("text"))) <= 0)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    clean = with_benchmark_items(rows, read_table(spark, data_dir, "benchmark"), name="found").where(F.size("found") <= 0)
+    return clean.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
     text = F.col("text")
     clean = F.when(text.rlike(CANDIDATE), redact(text, judged(text, forest_from(docs)))).otherwise(text)
-    changed = docs.select(*[clean.alias(c) if c == "text" else F.col(c) for c in docs.columns], text.alias("_before"))
-    n_chars = F.when(F.col("text") == F.col("_before"), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    return changed.select(*[n_chars.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), clean.alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.when(F.col("row.text") == F.col("clean"), F.col("row.n_chars")).otherwise(F.length("clean").cast("long"))}
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,6 +43,16 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert packed.select("doc_id").distinct().count() == len(got) - 1
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    schema = SCHEMA + ", _before string, row int"
+    copy, own = "a calm letter about gardens and rain", "an old clock strikes nine in the empty hall"
+    rows = [(*_row(i, t), "x", 1) for i, t in [(3, copy), (5, copy), (5, own), (7, own), (9, "a third text about boats on the lake"), (9, "a third text about boats on the lake")]]
+    docs = spark.createDataFrame(rows, schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, copy), (5, own), (9, rows[-1][1])]
+    assert kept.columns == docs.columns == corpus_pipeline.redact_secrets(spark, docs, "").columns
+
+
 def test_stages_accept_an_empty_table(spark):
     folder = _folder(spark)
     empty = spark.createDataFrame([], SCHEMA)
