@@ -151,8 +151,9 @@ def cross_entropy_difference(docs: DataFrame, target_keys: DataFrame, *, size: i
     """
     words = None if size is None else frozenset(most_frequent_words(docs, size - 1, text))
     target = target_keys.select(F.col(target_keys.columns[0]).cast("long").alias("_key")).where("_key is not null").distinct()
-    marked = docs.join(target, F.col(key).cast("long") == target._key, "left").select(text, F.col("_key").isNotNull().alias("is_target"))
-    model = loss_differences(stored(pair_counts(marked, words, text), "pair-counts"), size)
+    texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("text"))
+    marked = texts.join(target, texts._id == target._key, "left").select("text", F.col("_key").isNotNull().alias("is_target"))
+    model = loss_differences(stored(pair_counts(marked, words), "pair-counts"), size)
 
     def own_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(words)
