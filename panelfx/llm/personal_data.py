@@ -84,7 +84,7 @@ def revealing_words(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     entity_docs = docs.where(F.size("found") > 0).select(F.explode(F.array_distinct(F.transform(
         "found", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))).alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    word_docs = words.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    word_docs = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     total = docs.agg(F.count(F.lit(1)).alias("n"))
     rated = together.join(entity_docs, "entity").join(word_docs, "word").crossJoin(F.broadcast(total))
     information = F.log(F.col("n") / F.col("n_entity"))
