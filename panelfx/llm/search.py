@@ -1,12 +1,13 @@
-"""Exact top-k search by BM25 with block-max dynamic pruning.
+"""Exact top-k search by BM25 with block-max WAND.
 
 Documents are indexed in shards: for each term, its postings, cut into blocks of
-neighbouring documents with the largest term weight of each block.  A query adds
-up these block maxima over its terms.  A block whose sum cannot reach the k-th
-best score so far is skipped for all lists at once; the others are scored
-exactly, most promising first, so the bar rises quickly and stays with the query
-from shard to shard.  Weights use document frequencies and lengths of the whole
-collection, so results of shards merge exactly.
+neighbouring documents with the largest term weight of each block.  A query's lists
+are taken by what they can add at most, greatest first.  The pivot is the list from
+which on all that is left cannot reach the k-th best score so far: a document that
+occurs only there is never looked at.  The others are scored on the lists before the
+pivot, and on the rest only where the block maxima still let them reach that score.
+The bar stays with the query from shard to shard.  Weights use document frequencies
+and lengths of the whole collection, so results of shards merge exactly.
 
 Terms are 64-bit hashes of lower-cased words.  Queries are taken in blocks of
 bounded size, each against all shards.
@@ -30,9 +31,7 @@ from panelfx.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, SHARD_POSTINGS = 8192, 2_000_000
-BLOCK = 128
-COMMON = 0.05
-QUERIES_AT_ONCE = 128
+BLOCK = 64
 DECIMALS = 6
 TIE = 10.0 ** -DECIMALS
 QUERY_BLOCK_TERMS = 250_000
@@ -75,9 +74,10 @@ def build_shards(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             counts = np.concatenate([c for _, c in found])
             where = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
             order = np.argsort(names, kind="stable")
-            own, starts = np.unique(names[order], return_index=True)
+            own, sizes = np.unique(names[order], return_counts=True)
             lengths = np.array([c.sum() for _, c in found], np.int64)
-            columns = [np.array(keys, np.int64), lengths, own, np.append(starts[1:], len(names)).astype(np.int64), where[order], counts[order]]
+            columns = [np.array(keys, np.int64), lengths, own, np.cumsum(sizes, dtype=np.int64),
+                       where[order].astype(np.uint16), counts[order].astype(np.min_scalar_type(counts.max(initial=0)))]
             return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns],
                                               ["keys", "lengths", "terms", "ends", "documents", "counts"])
 
@@ -130,63 +130,61 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Shard:
-    """One shard ready for search.
-
-    Lists of very common terms cannot rule out a block, so they are kept as rows of
-    a matrix.  Other lists keep their postings and the largest weight per block.
-    """
+    """One shard ready for search: each term's postings, and the largest weight per list and per block of it."""
 
     def __init__(self, row: list[bytes], mean_length: float):
         self.keys, lengths = np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int64)
         self.terms, ends = np.frombuffer(row[2], np.uint64), np.frombuffer(row[3], np.int64)
-        documents, counts = np.frombuffer(row[4], np.int32).astype(np.int64), np.frombuffer(row[5], np.int32)
-        weights = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[documents])
-        sizes = np.diff(ends, prepend=0)
-        term = np.repeat(np.arange(len(ends)), sizes)
-        common = sizes > COMMON * len(self.keys)
-        self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((int(common.sum()), len(self.keys)))
-        often = common[term]
-        self.matrix[self.row[term[often]], documents[often]] = weights[often]
-        term, self.documents, self.weights = term[~often], documents[~often], weights[~often]
+        self.documents = np.frombuffer(row[4], np.uint16)
+        counts = np.frombuffer(row[5], f"u{len(row[5]) // len(self.documents)}")
+        self.weights = (K1 * (1 - B + B * lengths / mean_length))[self.documents]
+        self.weights += counts
+        np.divide(counts * (K1 + 1), self.weights, out=self.weights)
+        self.first = np.concatenate([[0], ends])
         block = self.documents // BLOCK
-        self.run_starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        self.run_ends = np.append(self.run_starts[1:], len(term))
-        self.run_block = block[self.run_starts]
-        self.run_max = np.maximum.reduceat(self.weights, self.run_starts) if len(term) else self.weights
-        self.first_run = np.searchsorted(term[self.run_starts], np.arange(len(ends) + 1))
-        self.block_starts = np.arange(0, len(self.keys), BLOCK)
-
-    def search(self, at: np.ndarray, weights: np.ndarray, scores: np.ndarray, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
-        """The ``k`` best (-score, key) among ``best`` and this shard.
-
-        ``at`` are the places of the query's less common terms in this shard, and
-        ``scores`` what its common terms give each document.
-        """
-        runs, owner = _ranges(self.first_run[at], self.first_run[at + 1])
-        weight, block = weights[owner], self.run_block[runs]
-        bound = np.maximum.reduceat(scores, self.block_starts)
-        bound += np.bincount(block, weight * self.run_max[runs], len(bound)) + 2 * TIE
-        order = np.argsort(-bound, kind="stable")
-        start, step = 0, 12
-        while start < len(order):
-            bar = -best[-1][0] if len(best) == k else TIE
-            todo = order[start:start + step]
-            todo = todo[bound[todo] >= bar]
-            if not len(todo):
-                break
-            chosen = np.zeros(len(bound), bool)
-            chosen[todo] = True
-            use = np.flatnonzero(chosen[block])
-            places, run = _ranges(self.run_starts[runs[use]], self.run_ends[runs[use]])
-            rest = np.bincount(self.documents[places], weight[use][run] * self.weights[places], len(scores))
-            total = np.where(np.repeat(chosen, BLOCK)[:len(scores)], scores + rest, 0)
-            found = np.flatnonzero(total >= bar - TIE)
-            if len(found) > k:
-                found = found[total[found] >= np.partition(total[found], -k)[-k] - TIE]
-            best = sorted(best + list(zip((-np.round(total[found], DECIMALS)).tolist(), self.keys[found].tolist())))[:k]
-            start, step = start + step, step * 4
-        return best
+        new_run = np.diff(block, prepend=0) != 0
+        new_run[self.first[:-1]] = True
+        self.runs = np.append(np.flatnonzero(new_run), len(block))
+        self.run_block = block[self.runs[:-1]]
+        self.run_max = np.maximum.reduceat(self.weights, self.runs[:-1])
+        self.first_run = np.searchsorted(self.runs, self.first)
+        self.list_max = np.maximum.reduceat(self.run_max, self.first_run[:-1])
+
+    def _sums(self, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.documents[places], weights * self.weights[places], len(self.keys))
+
+    def search(self, at: np.ndarray, weights: np.ndarray, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
+        """The ``k`` best (-score, key) among ``best`` and this shard; ``at`` are the places of the query's terms."""
+        gain = weights * self.list_max[at]
+        order = np.argsort(-gain, kind="stable")
+        at, weights, gain = at[order], weights[order], gain[order]
+        left = np.append(np.cumsum(gain[::-1])[::-1], 0.0)
+        bar = -best[-1][0] if len(best) == k else 0.0
+        if left[0] < bar - TIE:
+            return best
+        scores, done = np.zeros(len(self.keys)), 0
+        # Sums over some lists are lower limits of scores, so the k-th best of them already raises the bar.
+        for share in (0.5, 0.0):
+            pivot = max(done, int(np.searchsorted(-left, -max(bar - 2 * TIE, share * left[0]))))
+            places, owner = _ranges(self.first[at[done:pivot]], self.first[at[done:pivot] + 1])
+            scores += self._sums(places, weights[done:pivot][owner])
+            done = pivot
+            if len(scores) >= k:
+                bar = max(bar, np.partition(scores, -k)[-k])
+        runs, owner = _ranges(self.first_run[at[done:]], self.first_run[at[done:] + 1])
+        rest = weights[done:][owner]
+        bound = np.bincount(self.run_block[runs], rest * self.run_max[runs], -(-len(scores) // BLOCK))
+        found = np.flatnonzero((scores > 0) & (scores + np.repeat(bound, BLOCK)[:len(scores)] >= bar - 2 * TIE))
+        open_blocks = np.zeros(len(bound), bool)
+        open_blocks[found // BLOCK] = True
+        use = open_blocks[self.run_block[runs]]
+        places, owner = _ranges(self.runs[runs[use]], self.runs[runs[use] + 1])
+        total = (scores + self._sums(places, rest[use][owner]))[found]
+        found, total = found[total >= bar - 2 * TIE], total[total >= bar - 2 * TIE]
+        if len(found) > k:
+            enough = total >= np.partition(total, -k)[-k] - 2 * TIE
+            found, total = found[enough], total[enough]
+        return sorted(best + list(zip((-np.round(total, DECIMALS)).tolist(), self.keys[found].tolist())))[:k]
 
 
 class QueryBlock:
@@ -201,24 +199,13 @@ class QueryBlock:
 
     def search(self, shard: Shard, k: int, best: list[list[tuple[float, int]]]) -> None:
         """Update the ``k`` best documents of every query with those of ``shard``."""
-        if not len(shard.terms):
-            return
         place = np.minimum(np.searchsorted(shard.terms, self.terms), len(shard.terms) - 1)
         place[shard.terms[place] != self.terms] = -1
         at = place[self.term]
-        row = np.where(at < 0, -1, shard.row[at])
-        for first in range(0, len(self.names), QUERIES_AT_ONCE):
-            last = min(first + QUERIES_AT_ONCE, len(self.names))
-            own = slice(self.starts[first], self.starts[last])
-            query = np.repeat(np.arange(last - first), np.diff(self.starts[first:last + 1]))
-            often = row[own] >= 0
-            common = np.zeros((last - first, len(shard.matrix)))
-            common[query[often], row[own][often]] = self.weights[own][often]
-            scores = common @ shard.matrix
-            for q in range(first, last):
-                own = slice(self.starts[q], self.starts[q + 1])
-                rare = (at[own] >= 0) & (row[own] < 0)
-                best[q] = shard.search(at[own][rare], self.weights[own][rare], scores[q - first], k, best[q])
+        for q, (start, end) in enumerate(zip(self.starts[:-1], self.starts[1:])):
+            here = at[start:end] >= 0
+            if here.any():
+                best[q] = shard.search(at[start:end][here], self.weights[start:end][here], k, best[q])
 
 
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,7 +256,7 @@ def _search_block(spark: SparkSession, shards: DataFrame, table: pd.DataFrame, m
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                           pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
 
-    return shards.mapInArrow(search, "query_id long, doc_id long, score double")
+    return shards.where("length(terms) > 0").mapInArrow(search, "query_id long, doc_id long, score double")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,19 @@ def test_top_k_matches_scores_of_all_documents(spark):
         assert all(got[q, n + 1].score == pytest.approx(-s) for n, (s, _) in enumerate(ranked))
         assert (q, len(ranked) + 1) not in got
     assert search.top_k(docs.limit(0), queries.limit(0)).count() == 0
+    assert search.top_k(docs.where("doc_id in (400, 401, 402)"), queries).count() == 0
+
+
+def test_every_shard_prunes_without_losing_matches(spark, monkeypatch):
+    """Small shards and blocks, frequent words and many equal texts; the result must not depend on them."""
+    rng = random.Random(16)
+    words = ["w%d" % i for i in range(300)]
+    texts = [" ".join(rng.choices(words, [1 / (j + 1) for j in range(300)], k=rng.randint(5, 120))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:40] * 3)), "doc_id long, text string").coalesce(1)
+    queries = docs.where("doc_id % 7 = 0")
+    whole = sorted(map(tuple, search.top_k(docs, queries, 10**6).where("rank <= 8").collect()))
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 50)
+    assert sorted(map(tuple, search.top_k(docs, queries, 8).collect())) == whole
 
 
 def test_benchmark_items_with_changed_values(spark):
