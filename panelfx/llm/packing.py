@@ -47,28 +47,39 @@ class WordTokenizer:
         # Words met lately and before; the older half is dropped when the newer one is full.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # Words to forget after their texts: a text without blanks is one long word, not worth keeping.
+        self.long: set[str] = set()
 
-    def _learn(self, chunks: set[str]) -> set[str]:
-        """Encode unknown chunks; returns everything that is known for it now.
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode unknown chunks.
 
         A comma or full stop after a letter is a token of its own, and ASCII letters
         are lower-cased by the tokenizer, so such variants share one encoding.  What
         counts is the letter after the tokenizer's normalization, which may end in a
         mark.  Special tokens are only recognised as written.
         """
-        parts = {}
+        variants, words = [], set()
         for c in chunks:
-            tail = c[-1:] if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha() else ""
-            word = c[:-1] if tail else c
-            parts[c] = word.lower() if word.isascii() and "<|" not in word else word, tail
-        needed = {p for pair in parts.values() for p in pair}
-        self.known.update((w, self.older[w]) for w in needed.difference(self.known) & self.older.keys())
-        new = needed.difference(self.known)
-        self._encode_words([w for w in new if SEPARATOR not in w])
-        for w in new.difference(self.known):
+            word, tail = c, ""
+            if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha():
+                word, tail = c[:-1], c[-1]
+            if word.isascii() and "<|" not in word:
+                word = word.lower()
+            words.add(word)
+            if tail or word != c:
+                variants.append((c, word, tail))
+        words.update({tail for _, _, tail in variants})
+        words = words.difference(self.known)
+        again = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        words -= again
+        self._encode_words([w for w in words if SEPARATOR not in w])
+        for w in words.difference(self.known):
             self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-        self.known.update((c, self.known[word] + self.known[tail]) for c, (word, tail) in parts.items())
-        return needed | chunks
+        known = self.known
+        known.update([(c, known[word] + known[tail]) for c, word, tail in variants])
+        self.long.update(w for w in words if len(w) > LONGEST_CACHED_WORD)
+        self.long.update(c for c, _, _ in variants if len(c) > LONGEST_CACHED_WORD)
 
     def _encode_words(self, words: list[str]) -> None:
         """Encode many words to a call, and split the ids at a separator of one token."""
@@ -90,13 +101,12 @@ class WordTokenizer:
         new = set().union(*chunks).difference(self.known)
         again = new & self.older.keys()
         self.known.update((w, self.older[w]) for w in again)
-        learned = self._learn(new - again)
+        self._learn(new - again)
         for c in chunks:
             yield b"".join(map(self.known.__getitem__, c))
-        # A text without blanks is one long word, not worth keeping.
-        for w in learned:
-            if len(w) > LONGEST_CACHED_WORD:
-                self.known.pop(w, None)
+        for w in self.long:
+            del self.known[w]
+        self.long.clear()
 
 
 @lru_cache(1)
