@@ -21,11 +21,13 @@ from panelfx.sources.tables import read_table
 
 # What follows the name of a credential and "=" or ":" (after ": " only with a digit); a run of 16 or more key characters
 # with a digit among them; or a quoted value that is assigned.  "=" ends a value as padding; elsewhere it assigns one, and
-# the name before it is no value.
-CANDIDATE = (r"(?:(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth)[=:])|(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth): )"
+# the name before it is no value.  No value starts within a word; short looks back come first, as they rule out most places.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:"
+             r"(?:(?<=[=:])(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth)[=:])"
+             r"|(?<=: )(?<=(?i:passw(?:or)?d|pwd|secret|token|key|credential|auth): )"
              r"(?=[^\s\"'<>&,;]{0,99}[0-9]))[^\s\"'<>&,;=]{8,}+(?![=\"'])"
-             r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-])|(?! ?=))"
-             r"|(?<=[=:] ?[\"'])[^\s\"']{8,}+(?=[\"'])")
+             r"|(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-])|(?! ?=))"
+             r"|(?<=[\"'])(?<=[=:] ?[\"'])[^\s\"']{8,}+(?=[\"']))")
 CREDENTIAL_WORDS = ["access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token"]
 PLACEHOLDER_WORDS = ["changeme", "demo", "dummy", "example", "fake", "placeholder", "sample", "test", "your", "xxxx"]
 DIGEST_WORDS = ["checksum", "commit", "digest", "etag", "integrity", "md5", "revision", "sha1", "sha256", "sha512", "uuid"]
