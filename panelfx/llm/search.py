@@ -1,13 +1,13 @@
 """Exact top-k search by BM25 with block-max WAND.
 
 Documents are indexed in shards: for each term, its postings, cut into blocks of
-neighbouring documents with the largest term weight of each block.  A query's lists
-are taken by what they can add at most, greatest first.  The pivot is the list from
+neighbouring documents with the largest term weight of each block.  A query's rare terms come
+first, by what they can add at most for each posting read.  The pivot is the list from
 which on all that is left cannot reach the k-th best score so far: a document that
-occurs only there is never looked at.  The others are scored on the lists before the
-pivot, and on the rest only where the block maxima still let them reach that score.
-The bar stays with the query from shard to shard.  Weights use document frequencies
-and lengths of the whole collection, so results of shards merge exactly.
+occurs only there is never looked at.  Frequent terms are added last, and only where
+the block maxima still let a document reach that score.  The bar stays with the query
+from shard to shard.  A shard is searched for many queries at once.  Weights use
+document frequencies and lengths of the whole collection, so results of shards merge exactly.
 
 Terms are 64-bit hashes of lower-cased words.  Queries are taken in blocks of
 bounded size, each against all shards.
@@ -31,14 +31,19 @@ from panelfx.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS, SHARD_POSTINGS = 8192, 2_000_000
-BLOCK = 64
+BLOCK, BLOCKS_AT_ONCE = 64, 16
+# Terms in more than one of this many documents are frequent.
+FREQUENT = 16
+QUERIES_AT_ONCE, POSTINGS_AT_ONCE = 128, 2_000_000
 DECIMALS = 6
 TIE = 10.0 ** -DECIMALS
-QUERY_BLOCK_TERMS = 250_000
+QUERY_BLOCK_TERMS = 400_000
 MAX_CACHED_WORDS = 300_000
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _INDEX = "keys binary, lengths binary, terms binary, ends binary, documents binary, counts binary"
 
+Best = list[tuple[float, int]]
+
 
 class _Terms:
     """Distinct terms of a text with their counts."""
@@ -51,7 +56,8 @@ class _Terms:
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
         for chunk in set(chunks).difference(self.known):
-            word = _EDGE.sub("", chunk).lower()
+            # Most words are bare, or end in one mark.
+            word = (chunk if chunk.isalnum() else chunk[:-1] if chunk[:-1].isalnum() else _EDGE.sub("", chunk)).lower()
             self.known[chunk] = xxhash.xxh3_64_intdigest(word) | 1 if word else 0
         terms = np.fromiter(map(self.known.__getitem__, chunks), np.uint64, len(chunks))
         counts = np.fromiter(chunks.values(), np.int64, len(chunks))
@@ -130,7 +136,11 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Shard:
-    """One shard ready for search: each term's postings, and the largest weight per list and per block of it."""
+    """One shard ready for search.
+
+    A rare term has postings and one maximum.  A frequent one has a row with its weight in
+    every document, so that many queries can add it at once, and a maximum per block.
+    """
 
     def __init__(self, row: list[bytes], mean_length: float):
         self.keys, lengths = np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int64)
@@ -141,50 +151,70 @@ class Shard:
         self.weights += counts
         np.divide(counts * (K1 + 1), self.weights, out=self.weights)
         self.first = np.concatenate([[0], ends])
-        block = self.documents // BLOCK
-        new_run = np.diff(block, prepend=0) != 0
-        new_run[self.first[:-1]] = True
-        self.runs = np.append(np.flatnonzero(new_run), len(block))
-        self.run_block = block[self.runs[:-1]]
-        self.run_max = np.maximum.reduceat(self.weights, self.runs[:-1])
-        self.first_run = np.searchsorted(self.runs, self.first)
-        self.list_max = np.maximum.reduceat(self.run_max, self.first_run[:-1])
-
-    def _sums(self, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.documents[places], weights * self.weights[places], len(self.keys))
-
-    def search(self, at: np.ndarray, weights: np.ndarray, k: int, best: list[tuple[float, int]]) -> list[tuple[float, int]]:
-        """The ``k`` best (-score, key) among ``best`` and this shard; ``at`` are the places of the query's terms."""
+        self.sizes = np.diff(self.first)
+        self.list_max = np.maximum.reduceat(self.weights, self.first[:-1])
+        frequent = np.flatnonzero(self.sizes * FREQUENT > len(self.keys))
+        self.row = np.full(len(self.terms), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        self.blocks = -(-len(self.keys) // BLOCK)
+        self.rows = np.zeros((len(frequent), self.blocks * BLOCK))
+        for i, term in enumerate(frequent.tolist()):
+            own = slice(self.first[term], self.first[term + 1])
+            self.rows[i, self.documents[own]] = self.weights[own]
+        self.block_max = self.rows.reshape(len(frequent), self.blocks, BLOCK).max(axis=2)
+
+    def _sums(self, query: np.ndarray, at: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """What the postings of rare terms add to the score of each of ``n`` queries and each document."""
+        width = self.blocks * BLOCK
+        places, owner = _ranges(self.first[at], self.first[at + 1])
+        cells = (query * width)[owner]
+        cells += self.documents[places]
+        return np.bincount(cells, weights[owner] * self.weights[places], n * width).reshape(n, width)
+
+    def search(self, query: np.ndarray, at: np.ndarray, weights: np.ndarray, k: int, best: list[Best]) -> list[Best]:
+        """The ``k`` best (-score, key) of each query among its ``best`` and this shard.
+
+        ``query``, ``at`` and ``weights`` tell each query term's query, place in this shard and weight.
+        """
+        n = len(best)
+        bar = np.array([-b[-1][0] - 2 * TIE if len(b) == k else 0.0 for b in best])
+        row = self.row[at]
+        frequent = row >= 0
+        factors = np.zeros((n, len(self.rows)))
+        factors[query[frequent], row[frequent]] = weights[frequent]
+        bound = factors @ self.block_max
+        most = bound.max(axis=1)
+
+        query, at, weights = query[~frequent], at[~frequent], weights[~frequent]
         gain = weights * self.list_max[at]
-        order = np.argsort(-gain, kind="stable")
-        at, weights, gain = at[order], weights[order], gain[order]
+        order = np.lexsort((-gain / self.sizes[at], query))
+        query, at, weights, gain = query[order], at[order], weights[order], gain[order]
         left = np.append(np.cumsum(gain[::-1])[::-1], 0.0)
-        bar = -best[-1][0] if len(best) == k else 0.0
-        if left[0] < bar - TIE:
-            return best
-        scores, done = np.zeros(len(self.keys)), 0
-        # Sums over some lists are lower limits of scores, so the k-th best of them already raises the bar.
-        for share in (0.5, 0.0):
-            pivot = max(done, int(np.searchsorted(-left, -max(bar - 2 * TIE, share * left[0]))))
-            places, owner = _ranges(self.first[at[done:pivot]], self.first[at[done:pivot] + 1])
-            scores += self._sums(places, weights[done:pivot][owner])
-            done = pivot
-            if len(scores) >= k:
-                bar = max(bar, np.partition(scores, -k)[-k])
-        runs, owner = _ranges(self.first_run[at[done:]], self.first_run[at[done:] + 1])
-        rest = weights[done:][owner]
-        bound = np.bincount(self.run_block[runs], rest * self.run_max[runs], -(-len(scores) // BLOCK))
-        found = np.flatnonzero((scores > 0) & (scores + np.repeat(bound, BLOCK)[:len(scores)] >= bar - 2 * TIE))
-        open_blocks = np.zeros(len(bound), bool)
-        open_blocks[found // BLOCK] = True
-        use = open_blocks[self.run_block[runs]]
-        places, owner = _ranges(self.runs[runs[use]], self.runs[runs[use] + 1])
-        total = (scores + self._sums(places, rest[use][owner]))[found]
-        found, total = found[total >= bar - 2 * TIE], total[total >= bar - 2 * TIE]
-        if len(found) > k:
-            enough = total >= np.partition(total, -k)[-k] - 2 * TIE
-            found, total = found[enough], total[enough]
-        return sorted(best + list(zip((-np.round(total, DECIMALS)).tolist(), self.keys[found].tolist())))[:k]
+        left = left[:-1] - left[np.searchsorted(query, query, "right")]
+        # The pivot: documents that occur only in later lists cannot reach the bar.
+        later = left + most[query] < bar[query]
+        scores = self._sums(query[~later], at[~later], weights[~later], n)
+        if later.any():
+            reach = scores.max(axis=1) + np.bincount(query[later], gain[later], n) + most
+            later &= (reach >= bar)[query]
+            scores += self._sums(query[later], at[later], weights[later], n)
+
+        open_blocks = scores.reshape(n, self.blocks, BLOCK).max(axis=2) + bound >= bar[:, None]
+        for start in range(0, self.blocks, BLOCKS_AT_ONCE):
+            some = np.flatnonzero(open_blocks[:, start:start + BLOCKS_AT_ONCE].any(axis=1))
+            if len(some):
+                documents = slice(start * BLOCK, (start + BLOCKS_AT_ONCE) * BLOCK)
+                scores[some, documents] += factors[some] @ self.rows[:, documents]
+
+        found = scores >= np.maximum(bar, TIE * TIE)[:, None]
+        for q in np.flatnonzero(found.any(axis=1)).tolist():
+            own = np.flatnonzero(found[q])
+            total = scores[q, own]
+            if len(own) > k:
+                enough = total >= np.partition(total, -k)[-k] - 2 * TIE
+                own, total = own[enough], total[enough]
+            best[q] = sorted(best[q] + list(zip((-np.round(total, DECIMALS)).tolist(), self.keys[own].tolist())))[:k]
+        return best
 
 
 class QueryBlock:
@@ -192,20 +222,26 @@ class QueryBlock:
 
     def __init__(self, names: np.ndarray, terms: np.ndarray, weights: np.ndarray):
         order = np.lexsort((terms, names))
-        self.names, starts = np.unique(names[order], return_index=True)
-        self.starts = np.append(starts, len(names))
+        self.names, self.query = np.unique(names[order], return_inverse=True)
         self.terms, self.term = np.unique(terms[order], return_inverse=True)
         self.weights = weights[order]
 
-    def search(self, shard: Shard, k: int, best: list[list[tuple[float, int]]]) -> None:
+    def search(self, shard: Shard, k: int, best: list[Best]) -> None:
         """Update the ``k`` best documents of every query with those of ``shard``."""
         place = np.minimum(np.searchsorted(shard.terms, self.terms), len(shard.terms) - 1)
         place[shard.terms[place] != self.terms] = -1
         at = place[self.term]
-        for q, (start, end) in enumerate(zip(self.starts[:-1], self.starts[1:])):
-            here = at[start:end] >= 0
-            if here.any():
-                best[q] = shard.search(at[start:end][here], self.weights[start:end][here], k, best[q])
+        here = at >= 0
+        query, at, weights = self.query[here], at[here], self.weights[here]
+        # Queries are taken together as far as their postings allow.
+        load = np.cumsum(np.bincount(query, np.where(shard.row[at] < 0, shard.sizes[at], 0), len(best)))
+        start = 0
+        while start < len(best):
+            fits = int(np.searchsorted(load, (load[start - 1] if start else 0) + POSTINGS_AT_ONCE, "right"))
+            end = min(max(fits, start + 1), start + QUERIES_AT_ONCE)
+            own = slice(*np.searchsorted(query, [start, end]))
+            best[start:end] = shard.search(query[own] - start, at[own], weights[own], k, best[start:end])
+            start = end
 
 
 def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,7 +284,7 @@ def _search_block(spark: SparkSession, shards: DataFrame, table: pd.DataFrame, m
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = shared.value
-        best: list[list[tuple[float, int]]] = [[] for _ in queries.names]
+        best: list[Best] = [[] for _ in queries.names]
         for batch in batches:
             for i in range(batch.num_rows):
                 queries.search(Shard([c[i].as_py() for c in batch.columns], mean_length), k, best)

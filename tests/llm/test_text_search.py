@@ -57,6 +57,25 @@ def test_every_shard_prunes_without_losing_matches(spark, monkeypatch):
     assert sorted(map(tuple, search.top_k(docs, queries, 8).collect())) == whole
 
 
+def test_queries_share_the_reading_of_a_shard(spark, monkeypatch):
+    """200 queries on one shard: the work is done for many at a time, and splitting them changes nothing."""
+    rng = random.Random(17)
+    words = ["w%d" % i for i in range(2000)]
+    texts = [" ".join(rng.choices(words, [1 / (j + 1) for j in range(2000)], k=60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    row = search.build_shards(docs).first()
+    terms = search.query_terms(docs, "doc_id").toPandas()
+    queries = search.QueryBlock(terms["query_id"].to_numpy(), terms["term"].to_numpy().view("uint64"), terms["count"].to_numpy(float))
+    calls, sums = [], search.Shard._sums
+    monkeypatch.setattr(search.Shard, "_sums", lambda *a: calls.append(1) or sums(*a))
+    together, apart = [[] for _ in texts], [[] for _ in texts]
+    queries.search(search.Shard(list(row), 60.0), 5, together)
+    assert len(calls) <= 4
+    monkeypatch.setattr(search, "POSTINGS_AT_ONCE", 1)
+    queries.search(search.Shard(list(row), 60.0), 5, apart)
+    assert together == apart and all(len(b) == 5 and b[0][1] == i for i, b in enumerate(together))
+
+
 def test_benchmark_items_with_changed_values(spark):
     item = "On Monday the farmer Alice sold 12 boxes of apples for 5 dollars each and Alice kept 12 boxes at home."
     items = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "every good cook knows his seven sharp knives by name")],
