@@ -24,6 +24,8 @@ from panelfx.sources.wide import read_wide_values
 
 # Least observed months of a series whose gaps are filled.
 MIN_OBSERVED = 3
+# Series filled together: smoothing holds some twenty numbers for each of their months.
+SERIES_AT_ONCE = 500
 
 
 def _finite(c: str) -> "F.Column":
@@ -45,9 +47,8 @@ def filled_values(spark: SparkSession, data_dir: str, stiffness: float = 1.0, ou
     cells = [_finite(columns[t]) if t in columns else F.lit(None).cast("double") for t in range(first, max(columns, default=0) + 1)]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        parts = (batch.slice(start, SERIES_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, SERIES_AT_ONCE))
+        for batch in parts:
             values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             seen = ~np.isnan(values)
             x, inverse, least = smooth_paths(seen.astype(float), np.where(seen, np.log(np.where(seen, values, 1.0)), 0.0), stiffness)

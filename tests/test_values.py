@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelfx.operators.curves import within
+from panelfx.operators.smoothing import smooth_paths
+from panelfx.plans import values
 from panelfx.plans.corridors import corridor_discovery
 from panelfx.plans.values import filled_values, source_reconciliation
 from panelfx.streaming.feed_stream import StreamJob
@@ -72,6 +74,24 @@ def test_fills_equal_a_dense_solution(spark, sf001):
     assert seen == got.keys() and seen
 
 
+def test_long_batches_are_filled_in_parts(spark, data_root, tmp_path, monkeypatch):
+    """3,000 zones in one batch: few series are smoothed at once, and all of them are."""
+    table = pq.read_table(f"{data_root}/sf0.001/zone_values_wide.parquet")
+    table = table.take(np.arange(3000) % table.num_rows)
+    pq.write_table(table.set_column(table.schema.get_field_index("zone_id"), table.schema.field("zone_id"),
+                                    [np.arange(3000).astype(table.schema.field("zone_id").type.to_pandas_dtype())]),
+                   f"{tmp_path}/zone_values_wide.parquet")
+    whole = sorted(map(tuple, filled_values(spark, str(tmp_path)).collect()))
+
+    def few(seen, y, stiffness):
+        assert len(seen) <= 1000
+        return smooth_paths(seen, y, stiffness)
+
+    monkeypatch.setattr(values, "smooth_paths", few)
+    assert sorted(map(tuple, filled_values(spark, str(tmp_path)).collect())) == whole
+    assert max(zone for zone, *_ in whole) > 2900
+
+
 def test_sources_compared(spark, data_root):
     folder = f"{data_root}/odd"
     lines = spark.read.parquet(f"{folder}/download_lines.parquet").where("file_name like 'values%'").collect()
