@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelfx.llm import language_model
 from panelfx.llm.language import document_languages, learn_prototypes, predict_language
 from panelfx.llm.language_model import DISCOUNT, cross_entropy_difference
 from panelfx.llm.toxicity import toxicity_scores, train_toxicity_chain
@@ -103,3 +105,22 @@ def test_scores_tell_rare_words_apart(spark):
     scores = {r.doc_id: r.score for r in got}
     assert len(got) == len(texts) + 2 and scores[6] is None
     assert scores[2] == scores[3] == scores[None] < scores[4] - 0.5
+
+
+def test_scores_need_little_disk_however_the_texts_are_cut(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [(i, " ".join("w%d" % rng.randrange(5000) for _ in range(500))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    keys = spark.createDataFrame([(i,) for i in range(0, 300, 3)], "k long")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    before = stored()
+    whole = {r.doc_id: r.score for r in cross_entropy_difference(docs, keys).collect()}
+    assert 0 < stored() - before < 10 * 300 * 500
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 20_000)
+    monkeypatch.setattr(language_model, "GROUP_HASHES", 30_000)
+    cut = {r.doc_id: r.score for r in cross_entropy_difference(docs, keys).collect()}
+    assert len(whole) == 300 and cut == pytest.approx(whole, abs=1e-12)
