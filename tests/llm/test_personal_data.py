@@ -53,6 +53,25 @@ def test_words_that_reveal_an_entity(spark):
     assert got[20].clean == rows[19][1]
 
 
+def test_rows_that_repeat_an_id_share_its_words(spark):
+    """A row without personal data gets the words of its id, other ids and rows without an id don't."""
+    phone = "+49 30 1234567"
+    rows = [(1, f"Call Zorro at {phone} today."), (2, f"Ask for Zorro, {phone}, before noon."), (3, f"Zorro has the number {phone} now."),
+            (2, "Zorro sends regards."), (2, None), (4, "Zorro is away."), (None, f"Near {phone} lives Zorro."), (None, "Zorro again.")]
+    rows += [(i, f"Call the office at noon, number {i}.") for i in range(5, 80)]
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.text, [s.kind for s in r.found]) for r in found.where("doc_id is null or doc_id < 5").collect())
+    assert got == [(0, f"Near {phone} lives Zorro.", ["phone"]), (0, "Zorro again.", []), (1, rows[0][1], ["term", "phone"]), (2, "", []),
+                   (2, rows[1][1], ["term", "phone"]), (2, "Zorro sends regards.", ["term"]), (3, rows[2][1], ["term", "phone"]), (4, "Zorro is away.", [])]
+    assert found.count() == len(rows)
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    rows = [(i, f"Write to user{i}@example.org." if i % 10 == 0 else f"Text {i}.") for i in range(200)]
+    plan = personal_data(spark.createDataFrame(rows, "doc_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_odd_documents(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     texts = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
