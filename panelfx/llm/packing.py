@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,22 +28,35 @@ from panelfx.sources.tables import read_table
 
 END_OF_TEXT = 1
 SEPARATOR = "\x01"
+# Latin letters that lower-casing and normalization change in no other way, and the ASCII punctuation behind them.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 MAX_CACHED_WORDS, LONGEST_CACHED_WORD = 900_000, 64
 ITEMS_PER_TASK = 50_000
 
 
+def _ids(tokenizer, lines: list[str]) -> np.ndarray:
+    return np.concatenate([np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+
+
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct white-space-free chunk once.
 
-    Right for tokenizers that ignore case, split letters from punctuation and
-    never merge across a blank or a line feed.
+    Right for byte-level tokenizers that ignore case but not accents, split letters
+    from punctuation, mark the end of words and never merge across a blank or a line feed.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        # The same model for lower-case plain words, which need no normalization and are only split at blanks.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.cut = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         # Words met lately and before; the older half is dropped when the newer one is full.
         self.known: dict[str, bytes] = {}
@@ -53,43 +67,63 @@ class WordTokenizer:
     def _learn(self, chunks: set[str]) -> None:
         """Encode unknown chunks.
 
-        A comma or full stop after a letter is a token of its own, and ASCII letters
-        are lower-cased by the tokenizer, so such variants share one encoding.  What
-        counts is the letter after the tokenizer's normalization, which may end in a
-        mark.  Special tokens are only recognised as written.
+        Punctuation after a letter has tokens of its own, and letters are lower-cased
+        by the tokenizer, so such variants share one encoding.  Outside plain words, this
+        is used for a comma or full stop and for ASCII letters only.  What counts there is
+        the letter after the tokenizer's normalization, which may end in a mark.  Special
+        tokens are only recognised as written.
         """
-        variants, words = [], set()
+        variants, plain, words = [], set(), set()
         for c in chunks:
-            word, tail = c, ""
-            if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha():
-                word, tail = c[:-1], c[-1]
-            if word.isascii() and "<|" not in word:
+            match = PLAIN_WORD.fullmatch(c)
+            if match:
+                word, tail = match.groups()
                 word = word.lower()
-            words.add(word)
+                plain.add(word)
+            else:
+                word, tail = c, ""
+                if c.endswith((",", ".")) and normalize("NFC", c[-2:-1]).lower().isalpha():
+                    word, tail = c[:-1], c[-1]
+                if word.isascii() and "<|" not in word:
+                    word = word.lower()
+                words.add(word)
             if tail or word != c:
                 variants.append((c, word, tail))
         words.update({tail for _, _, tail in variants})
-        words = words.difference(self.known)
-        again = words & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        words -= again
+        plain, words = self._unknown(plain), self._unknown(words)
+        self._encode_plain([*plain])
         self._encode_words([w for w in words if SEPARATOR not in w])
         for w in words.difference(self.known):
             self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
         known = self.known
         known.update([(c, known[word] + known[tail]) for c, word, tail in variants])
-        self.long.update(w for w in words if len(w) > LONGEST_CACHED_WORD)
+        self.long.update(w for w in plain | words if len(w) > LONGEST_CACHED_WORD)
         self.long.update(c for c, _, _ in variants if len(c) > LONGEST_CACHED_WORD)
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """The words that are new; those among the older ones become known again."""
+        words = words.difference(self.known)
+        again = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        return words - again
+
+    def _encode_plain(self, words: list[str]) -> None:
+        """Encode many lower-case plain words to a call, and split the ids behind each token that ends a word."""
+        if words:
+            ids = _ids(self.plain, [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)])
+            ends = np.flatnonzero(self.ends_word[ids]) * 4 + 4
+            self._keep(words, ids, np.concatenate([[0], ends[:-1]]), ends)
+
     def _encode_words(self, words: list[str]) -> None:
         """Encode many words to a call, and split the ids at a separator of one token."""
         if len(self.cut) != 1 or not words:
             return
         glue = f" {SEPARATOR} "
-        lines = [glue.join(words[i:i + 64]) + glue for i in range(0, len(words), 64)]
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ids = _ids(self.tokenizer, [glue.join(words[i:i + 64]) + glue for i in range(0, len(words), 64)])
         ends = np.flatnonzero(ids == self.cut[0]) * 4
-        starts = np.concatenate([[0], ends[:-1] + 4])
+        self._keep(words, ids, np.concatenate([[0], ends[:-1] + 4]), ends)
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = ids.tobytes()
         self.known.update(zip(words, [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], strict=True))
 

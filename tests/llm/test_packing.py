@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from panelfx.llm.packing import END_OF_TEXT, best_fit, pack_documents
+from panelfx.llm.packing import END_OF_TEXT, WordTokenizer, best_fit, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -21,6 +21,15 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert best_fit([], 10) == ([], [], [])
 
 
+def test_words_with_any_punctuation_share_one_encoding():
+    words, tokenizer = WordTokenizer(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    texts = ["Wörd!? wörd*** WÖRD", "don't' Don'T, rock'n'roll <|endoftext|>! a<| x|>", ""]
+    texts += [text for c in map(chr, range(1, 0x250)) for text in (c, f"x{c} {c}X", f"É{c}'s {c}?!", f"{c}{c}., <|{c}|>")]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)]
+    assert got == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert {"wörd", "!?", "***"} <= words.known.keys()
+
+
 def test_round_trip(spark):
     rng = random.Random(2)
     texts = [None, "", "a\x01b \x01", "Don't  STOP\tnow ok \x1c é é ΟΔΟΣ <|endoftext|>", "word " * 900]
