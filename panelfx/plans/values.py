@@ -105,12 +105,14 @@ def source_reconciliation(spark: SparkSession, data_dir: str, tolerance: float =
     feed = newest.select("zone_id", F.trunc("period", "month").alias("month"), "value", F.lit("feed").alias("source"))
     rows = long(wide, "wide", months).union(long(downloads, "download", downloaded_months)).union(feed)
     rows = rows.withColumn("value", _finite("value")).where("value is not null")
-    cells = save_table(rows.groupBy("zone_id", "month").agg(*[F.max(F.when(F.col("source") == s, F.col("value"))).alias(s) for s in SOURCES]),
-                       f"{out_dir}/zone_months")
+    cells = rows.groupBy("zone_id", "month").agg(*[F.max(F.when(F.col("source") == s, F.col("value"))).alias(s) for s in SOURCES])
     pairs = F.array(*[F.struct(F.lit(f"{a}-{b}").alias("pair"), F.col(a).alias("first"), F.col(b).alias("second")) for a, b in PAIRS])
     compared = cells.select("zone_id", "month", F.inline(pairs)).where("first is not null or second is not null")
     apart = F.coalesce(F.abs(F.col("first") - F.col("second")) > tolerance * F.col("first"), F.lit(False))
-    save_table(compared.where(apart), f"{out_dir}/apart")
-    return compared.groupBy("pair", "month").agg(
+    # Zone-months apart stay rows of their own, all others are only counted: one pass gives the list and the counts.
+    own = [F.when(apart, F.col(c)).alias(c) for c in ("zone_id", "first", "second")]
+    counted = save_table(compared.groupBy("pair", "month", apart.alias("apart"), *own).agg(
         F.count_if(F.col("first").isNotNull() & F.col("second").isNotNull()).alias("n_both"), F.count_if(F.col("second").isNull()).alias("n_first_only"),
-        F.count_if(F.col("first").isNull()).alias("n_second_only"), F.count_if(apart).alias("n_apart"))
+        F.count_if(F.col("first").isNull()).alias("n_second_only")), f"{out_dir}/counted")
+    save_table(counted.where("apart").select("zone_id", "month", "pair", "first", "second"), f"{out_dir}/apart")
+    return counted.groupBy("pair", "month").agg(*[F.sum(n).alias(n) for n in ("n_both", "n_first_only", "n_second_only")], F.count_if("apart").alias("n_apart"))

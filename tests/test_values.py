@@ -92,7 +92,7 @@ def test_long_batches_are_filled_in_parts(spark, data_root, tmp_path, monkeypatc
     assert max(zone for zone, *_ in whole) > 2900
 
 
-def test_sources_compared(spark, data_root):
+def test_sources_compared(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     lines = spark.read.parquet(f"{folder}/download_lines.parquet").where("file_name like 'values%'").collect()
     heads, cells = {r.file_name: [h.lower() for h in next(csv.reader([r.line]))] for r in lines if r.line_no == 1}, {}
@@ -116,8 +116,13 @@ def test_sources_compared(spark, data_root):
             n[1] += y is None
             n[2] += x is None
             n[3] += x is not None and y is not None and abs(x - y) > 0.01 * x
-    got = {(r.pair, r.month.strftime("%Y-%m")): [r.n_both, r.n_first_only, r.n_second_only, r.n_apart] for r in source_reconciliation(spark, folder).collect()}
-    assert got == want
+    result = source_reconciliation(spark, folder, out_dir=str(tmp_path))
+    assert {(r.pair, r.month.strftime("%Y-%m")): [r.n_both, r.n_first_only, r.n_second_only, r.n_apart] for r in result.collect()} == want
+    apart = {(r.pair, r.zone_id, r.month.strftime("%Y-%m"), r.first, r.second) for r in spark.read.parquet(f"{tmp_path}/apart").collect()}
+    assert apart == {(f"{a}-{b}", z, m, x, cells[b, z, m]) for a, b in (("wide", "download"), ("wide", "feed"), ("download", "feed"))
+                     for (s, z, m), x in cells.items() if s == a and (b, z, m) in cells and abs(x - cells[b, z, m]) > 0.01 * x}
+    # The counts come from one row for each zone-month apart and at most one more for each pair and month.
+    assert apart and spark.read.parquet(*result.inputFiles()).count() <= len(apart) + len(want)
 
 
 def _drift(a, b):
